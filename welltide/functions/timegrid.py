@@ -89,18 +89,20 @@ def grid_over(times: DataFrame, ts_col: str = "ts", step_s: int = 30,
               origin: dt.datetime | None = None) -> Grid:
     """Grid of ``step_s`` seconds from ``origin`` up to the latest ``ts_col`` of ``times``.
 
-    Without an explicit origin, the grid starts at the UTC midnight of the earliest time. Both
-    bounds are scalar subqueries, so the plan stays whole and no value passes through the driver.
+    Without an explicit origin, the grid starts at the UTC midnight of the earliest time. The
+    two bounds are found by one aggregate over the time column and become literals, so every
+    plan built on the grid folds them as constants.
     """
     step_us = int(step_s * US)
-    bounds = times.select(F.struct(F.min(micros(ts_col)).alias("lo"),
-                                   F.max(micros(ts_col)).alias("hi")).alias("b")).scalar()
+    row = times.select(F.min(micros(ts_col)).alias("lo"), F.max(micros(ts_col)).alias("hi")).first()
+    lo, hi = row["lo"], row["hi"]
     if origin is None:
-        origin_us = floor_div(bounds.getField("lo"), DAY_US) * F.lit(DAY_US)
+        origin_us = 0 if lo is None else (lo // DAY_US) * DAY_US
     else:
-        origin_us = F.lit(literal_micros(origin)).cast("long")
-    last_k = floor_div(bounds.getField("hi") - origin_us, step_us)
-    return Grid(origin_us=origin_us, step_us=step_us, last_k=last_k)
+        origin_us = literal_micros(origin)
+    last_k = -1 if hi is None else (hi - origin_us) // step_us
+    return Grid(origin_us=F.lit(origin_us).cast("long"), step_us=step_us,
+                last_k=F.lit(last_k).cast("long"))
 
 
 def grid_times(times: DataFrame, grid: Grid) -> DataFrame:

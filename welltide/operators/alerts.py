@@ -34,18 +34,17 @@ def alert_states(active: DataFrame, labels: Sequence[str], grid: Grid, hold_s: f
         "_start", F.when(F.col("_prev").isNull() | (us - F.col("_prev") != step), us))
     runs = starts.withColumn("_at", F.max("_start").over(upto))
     held = (us - F.col("_at")) >= F.lit(int(hold_s * US))
-    states = runs.select(
-        *labels, "eval_ts", "value", F.timestamp_micros(F.col("_at")).alias("active_at"),
-        F.when(held, F.lit("firing")).otherwise(F.lit("pending")).alias("state"),
-        (F.col("_next").isNull() | (F.col("_next") - us != step)).alias("_last"),
-        "_us")
-    resolved = (states
-                .where(F.col("_last") & (F.col("state") == "firing")
-                       & (F.col("_us") + F.lit(step) <= grid.end_us))
-                .select(*labels, F.timestamp_micros(F.col("_us") + F.lit(step)).alias("eval_ts"),
-                        F.lit(None).cast("double").alias("value"), "active_at",
-                        F.lit("resolved").alias("state")))
-    return states.drop("_last", "_us").unionByName(resolved)
+    last_fired = ((F.col("_next").isNull() | (F.col("_next") - us != step)) & held
+                  & (us + F.lit(step) <= grid.end_us))
+    at = F.timestamp_micros(F.col("_at"))
+    current = F.struct(F.col("eval_ts").alias("eval_ts"), F.col("value").alias("value"),
+                       F.when(held, F.lit("firing")).otherwise(F.lit("pending")).alias("state"))
+    resolved = F.struct(F.timestamp_micros(us + F.lit(step)).alias("eval_ts"),
+                        F.lit(None).cast("double").alias("value"), F.lit("resolved").alias("state"))
+    rows = F.when(last_fired, F.array(current, resolved)).otherwise(F.array(current))
+    return (runs.select(*labels, at.alias("active_at"), F.explode(rows).alias("_r"))
+            .select(*labels, F.col("_r.eval_ts").alias("eval_ts"), F.col("_r.value").alias("value"),
+                    "active_at", F.col("_r.state").alias("state")))
 
 
 def no_data(vector: DataFrame, grid_times: DataFrame) -> DataFrame:

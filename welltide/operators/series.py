@@ -181,18 +181,20 @@ def avg_over_time(samples: DataFrame, grid: Grid, width_s: float,
                 .withColumn("cnt", F.sum(F.when(F.col("_copy"), 0).otherwise(1)).over(upto))
                 .withColumn("sm", F.sum(F.when(F.col("_copy"), F.lit(0.0))
                                         .otherwise(F.col("value"))).over(upto)))
-    upper = prefixed.select(
-        *labels, "cnt", "sm", F.lit(0).alias("side"),
-        F.explode(grid.ks_between(
-            F.col("us"),
-            F.least(F.coalesce(F.col("_next") - 1, F.lit(BIG_US)),
-                    F.col("us") + F.lit(width_us)))).alias("k"))
-    lower = prefixed.where(F.col("_next").isNotNull()).select(
-        *labels, "cnt", "sm", F.lit(1).alias("side"),
-        F.explode(grid.ks_between(F.col("us") + F.lit(width_us + 1),
-                                  F.col("_next") + F.lit(width_us))).alias("k"))
+    upper_ks = grid.ks_between(
+        F.col("us"), F.least(F.coalesce(F.col("_next") - 1, F.lit(BIG_US)),
+                             F.col("us") + F.lit(width_us)))
+    lower_ks = F.when(F.col("_next").isNotNull(), grid.ks_between(
+        F.col("us") + F.lit(width_us + 1), F.col("_next") + F.lit(width_us)))
+    tagged = F.concat(
+        F.transform(F.coalesce(upper_ks, F.array().cast("array<long>")),
+                    lambda k: F.struct(k.alias("k"), F.lit(0).alias("side"))),
+        F.transform(F.coalesce(lower_ks, F.array().cast("array<long>")),
+                    lambda k: F.struct(k.alias("k"), F.lit(1).alias("side"))))
+    fanned = prefixed.select(*labels, "cnt", "sm", F.explode(tagged).alias("_e")).select(
+        *labels, "cnt", "sm", F.col("_e.k").alias("k"), F.col("_e.side").alias("side"))
     upper_side = F.col("side") == 0
-    edges = (upper.unionByName(lower).groupBy(*labels, "k")
+    edges = (fanned.groupBy(*labels, "k")
              .agg(F.max(F.when(upper_side, F.col("cnt"))).alias("c_up"),
                   F.max(F.when(upper_side, F.col("sm"))).alias("s_up"),
                   F.max(F.when(~upper_side, F.col("cnt"))).alias("c_lo"),
