@@ -29,9 +29,13 @@ def validate_forecast_requests(requests: DataFrame) -> DataFrame:
     failed check. The parsed dates are kept for 200 and 400. Repeated request rows are copies, so
     one row per ``request_id`` is kept (a shuffle on the uniformly spread request id).
     """
+    return classify_forecast_requests(requests.dropDuplicates(["request_id"]))
+
+
+def classify_forecast_requests(requests: DataFrame) -> DataFrame:
+    """Status, reason and parsed dates of each request row (no deduplication)."""
     start, end = strict_date(F.col("date_start")), strict_date(F.col("date_end"))
-    distinct = requests.dropDuplicates(["request_id"])
-    checked = distinct.select("*", start.alias("date_start_d"), end.alias("date_end_d"))
+    checked = requests.select("*", start.alias("date_start_d"), end.alias("date_end_d"))
     s, e = F.col("date_start_d"), F.col("date_end_d")
     status = (F.when(~F.col("key_ok"), F.lit(BAD_KEY))
               .when(F.col("id_well").isNull() | s.isNull() | e.isNull(), F.lit(INVALID))

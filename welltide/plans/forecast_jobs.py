@@ -70,3 +70,14 @@ def well_list_batch(spark: SparkSession, base: str, out: str | None = None) -> D
     write_table(validated.where(F.col("status") != fc.OK), f"{out}/rejects")
     write_table(well_list(spark, base), f"{out}/wells")
     return spark.read.parquet(f"{out}/wells")
+
+
+def forecast_stream(spark: SparkSession, base: str, out: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the streaming forecast job over the request files of ``base`` until they are all
+    processed (resuming from ``out``'s checkpoint if it exists); returns the forecast rows."""
+    from welltide.streaming.jobs import forecast_stream as run, table_stream
+    out = out or new_run_dir(spark, "forecast_stream")
+    run(table_stream(spark, base, "forecast_requests", max_files_per_trigger), out,
+        f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/forecast").drop("batch_id")

@@ -37,6 +37,10 @@ def _norm(value, digits: int):
         return value.isoformat()
     if isinstance(value, dt.date):
         return value.isoformat()
+    if isinstance(value, (list, tuple)) or (hasattr(value, "tolist") and not hasattr(value, "item")):
+        return tuple(_norm(v, digits) for v in list(value))
+    if hasattr(value, "tolist") and getattr(value, "ndim", 0) > 0:
+        return tuple(_norm(v, digits) for v in value.tolist())
     if hasattr(value, "item"):
         return _norm(value.item(), digits)
     return value
