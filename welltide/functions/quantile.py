@@ -21,29 +21,36 @@ def sorted_buckets(le: str = "le", value: str = "value") -> Column:
                                                 F.col(value).alias("value"))))
 
 
-def monotonic_counts(buckets: Column) -> Column:
-    return F.transform(buckets, lambda b, i: F.array_max(
-        F.transform(F.slice(buckets, 1, i + 1), lambda x: x.getField("value"))))
-
-
 def bucket_quantile(q: Column | float, buckets: Column) -> Column:
+    """Quantile ``q`` of ``buckets`` in one pass over the array.
+
+    The total is the largest count (the running maximum ends there). A fold then carries the
+    previous bound, the previous (non-decreasing) count and the answer once found.
+    """
     q = F.lit(q) if not isinstance(q, Column) else q
-    counts = monotonic_counts(buckets)
-    n = F.size(buckets)
-    total = F.element_at(counts, -1)
+    total = F.array_max(F.transform(buckets, lambda b: b.getField("value")))
     rank = q * total
-    idx = F.array_position(F.transform(counts, lambda c: c >= rank), True).cast("int")
-    upper = F.element_at(buckets, idx).getField("le")
-    count = F.element_at(counts, idx)
-    first = idx == 1
-    lower = F.when(first, F.lit(0.0)).otherwise(
-        F.element_at(buckets, F.greatest(idx - 1, F.lit(1))).getField("le"))
-    prev = F.when(first, F.lit(0.0)).otherwise(
-        F.element_at(counts, F.greatest(idx - 1, F.lit(1))))
+    start = F.struct(F.lit(0.0).alias("lo"), F.lit(0.0).alias("prev"),
+                     F.lit(None).cast("double").alias("le"),
+                     F.lit(None).cast("double").alias("res"))
+
+    def step(acc: Column, b: Column) -> Column:
+        count = F.greatest(acc.getField("prev"), b.getField("value"))
+        lo, prev = acc.getField("lo"), acc.getField("prev")
+        found = F.struct(lo.alias("lo"), prev.alias("prev"), b.getField("le").alias("le"),
+                         (lo + (b.getField("le") - lo) * F.try_divide(rank - prev, count - prev))
+                         .alias("res"))
+        carry = F.struct(b.getField("le").alias("lo"), count.alias("prev"),
+                         F.lit(None).cast("double").alias("le"),
+                         F.lit(None).cast("double").alias("res"))
+        return (F.when(acc.getField("le").isNotNull(), acc)
+                .when(count >= rank, found).otherwise(carry))
+
+    hit = F.aggregate(buckets, start, step)
+    n = F.size(buckets)
     defined = ((n >= 2) & (F.element_at(buckets, -1).getField("le") == F.lit(INF))
                & (total > 0))
-    interpolated = lower + (upper - lower) * F.try_divide(rank - prev, count - prev)
     return (F.when(~defined, F.lit(None).cast("double"))
-            .when(upper == F.lit(INF), F.element_at(buckets, F.greatest(n - 1, F.lit(1)))
-                  .getField("le"))
-            .otherwise(interpolated))
+            .when(hit.getField("le") == F.lit(INF),
+                  F.element_at(buckets, F.greatest(n - 1, F.lit(1))).getField("le"))
+            .otherwise(hit.getField("res")))

@@ -131,9 +131,16 @@ def route_alerts(spark: SparkSession, base: str) -> DataFrame:
     return nt.route_alerts(evaluated_alerts(spark, base))
 
 
-def notification_timeline(spark: SparkSession, base: str) -> DataFrame:
+def checkpointed_alerts(spark: SparkSession, base: str):
+    """All rules' alert rows, checkpointed: later steps read them more than once, and a lost
+    executor recomputes from the checkpoint, not from the samples."""
     samples, grid = samples_and_grid(spark, base)
-    routed = nt.route_alerts(rules.evaluate_rules(samples, grid))
+    return rules.evaluate_rules(samples, grid).checkpoint(), grid
+
+
+def notification_timeline(spark: SparkSession, base: str) -> DataFrame:
+    alerts, grid = checkpointed_alerts(spark, base)
+    routed = nt.route_alerts(alerts)
     return nt.notification_timeline(routed, grid.end_us).select(
         "receiver", "alertname", "component", "route", "notify_ts", "kind")
 
@@ -147,8 +154,8 @@ def notifications(alerts: DataFrame, horizon_us) -> DataFrame:
 
 
 def notification_digest(spark: SparkSession, base: str) -> DataFrame:
-    samples, grid = samples_and_grid(spark, base)
-    return notifications(rules.evaluate_rules(samples, grid), grid.end_us)
+    alerts, grid = checkpointed_alerts(spark, base)
+    return notifications(alerts, grid.end_us)
 
 
 def alert_notifications(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

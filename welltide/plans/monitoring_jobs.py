@@ -249,17 +249,22 @@ def samples_retention(spark: SparkSession, base: str, store: str | None = None,
 
 
 def exposition_render(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Metric text of every snapshot, written as text with one file per target and UTC hour."""
+    """Metric text of every snapshot, written as text with one file per target and UTC hour.
+
+    The lines are computed once into a parquet table; the text files and the result are read
+    from it.
+    """
     out = out or new_run_dir(spark, "exposition_render")
     lines = expo.render_exposition(read_table(spark, base, "samples"))
     hour = F.date_format(F.timestamp_micros(floor_div(micros("ts"), 3600 * US) * (3600 * US)),
                          "yyyy-MM-dd'T'HH")
-    staged = lines.withColumn("hour", hour)
+    write_table(lines.withColumn("hour", hour), f"{out}/lines")
+    staged = spark.read.parquet(f"{out}/lines")
     (staged.repartition("instance", "hour")
      .sortWithinPartitions("instance", "ts", "family", "order", "line")
      .select("instance", "hour", "line")
      .write.mode("overwrite").partitionBy("instance", "hour").text(f"{out}/text"))
-    return lines.select("instance", "ts", "line")
+    return staged.select("instance", "ts", "line")
 
 
 def exposition_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

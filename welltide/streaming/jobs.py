@@ -15,10 +15,13 @@ WATERMARK_DELAY = "1 minute"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The parquet files of table ``name`` in ``folder`` read as a stream."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+                 max_files_per_trigger: int | None = None, schema=None) -> DataFrame:
+    """The parquet files of table ``name`` in ``folder`` (``name.parquet``, ``name-*.parquet``)
+    read as a stream; files added later are picked up by later micro-batches."""
+    pattern = f"{name}*.parquet"
+    if schema is None:
+        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
