@@ -49,6 +49,26 @@ def _by_series(labels: Sequence[str]) -> Window:
     return Window.partitionBy(*labels).orderBy("ts")
 
 
+def _text_keys(samples: DataFrame, labels: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Floating-point labels (``le``) as their exact text, while they serve as keys.
+
+    Spark normalizes floating-point keys (NaN, -0.0) differently in windows and aggregates, which
+    hides that a window's partitioning already groups an aggregate's keys and costs a second
+    shuffle. Text keys keep one shuffle per operator; ``_restore`` casts them back.
+    """
+    floats = [f.name for f in samples.schema.fields
+              if f.name in labels and f.dataType.typeName() in ("double", "float")]
+    for name in floats:
+        samples = samples.withColumn(name, F.col(name).cast("string"))
+    return samples, floats
+
+
+def _restore(df: DataFrame, floats: list[str]) -> DataFrame:
+    for name in floats:
+        df = df.withColumn(name, F.col(name).cast("double"))
+    return df
+
+
 def instant(samples: DataFrame, grid: Grid, lookback_s: float = 300,
             labels: Sequence[str] = SERIES_LABELS) -> DataFrame:
     """As-of join of each series to the grid: the latest sample in ``[t - lookback, t]``.
@@ -60,14 +80,17 @@ def instant(samples: DataFrame, grid: Grid, lookback_s: float = 300,
     Returns ``labels``, ``eval_ts``, ``sample_ts``, ``value``.
     """
     labels = list(labels)
+    samples, floats = _text_keys(samples, labels)
     w = _by_series(labels)
     us = micros("ts")
     next_us = F.lead(us).over(w)
     hi = F.least(us + F.lit(int(lookback_s * US)), F.coalesce(next_us - 1, F.lit(BIG_US)))
-    return (samples
-            .select(*labels, "ts", "value", grid.ks_between(us, hi).alias("ks"))
-            .select(*labels, F.explode("ks").alias("k"), F.col("ts").alias("sample_ts"), "value")
-            .select(*labels, grid.time(F.col("k")).alias("eval_ts"), "sample_ts", "value"))
+    return _restore(samples
+                    .select(*labels, "ts", "value", grid.ks_between(us, hi).alias("ks"))
+                    .select(*labels, F.explode("ks").alias("k"), F.col("ts").alias("sample_ts"),
+                            "value")
+                    .select(*labels, grid.time(F.col("k")).alias("eval_ts"), "sample_ts",
+                            "value"), floats)
 
 
 def _without_copies(samples: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -87,12 +110,14 @@ def range_window(samples: DataFrame, grid: Grid, width_s: float,
     Returns ``labels``, ``eval_ts``, ``ts``, ``value``.
     """
     labels = list(labels)
+    samples, floats = _text_keys(samples, labels)
     us = micros("ts")
-    return (_without_copies(samples, labels)
-            .select(*labels, "ts", "value",
-                    grid.ks_between(us, us + F.lit(int(width_s * US))).alias("ks"))
-            .select(*labels, F.explode("ks").alias("k"), "ts", "value")
-            .select(*labels, grid.time(F.col("k")).alias("eval_ts"), "ts", "value"))
+    return _restore(_without_copies(samples, labels)
+                    .select(*labels, "ts", "value",
+                            grid.ks_between(us, us + F.lit(int(width_s * US))).alias("ks"))
+                    .select(*labels, F.explode("ks").alias("k"), "ts", "value")
+                    .select(*labels, grid.time(F.col("k")).alias("eval_ts"), "ts", "value"),
+                    floats)
 
 
 def counter_resets(samples: DataFrame, labels: Sequence[str] = SERIES_LABELS) -> DataFrame:
@@ -129,6 +154,7 @@ def rate(samples: DataFrame, grid: Grid, width_s: float,
     Returns ``labels``, ``eval_ts``, ``value``.
     """
     labels = list(labels)
+    samples, floats = _text_keys(samples, labels)
     width_us = int(width_s * US)
     us = micros("ts")
     fanned = (counter_resets(samples, labels)
@@ -153,9 +179,9 @@ def rate(samples: DataFrame, grid: Grid, width_s: float,
                   to_zero).otherwise(head)
     tail = F.when(tail >= threshold, avg_gap / 2).otherwise(tail)
     factor = ((span + head) + tail) / span / F.lit(float(width_s))
-    return (agg.withColumn("delta", delta)
-            .select(*labels, grid.time(F.col("k")).alias("eval_ts"),
-                    (F.col("delta") * factor).alias("value")))
+    return _restore(agg.withColumn("delta", delta)
+                    .select(*labels, grid.time(F.col("k")).alias("eval_ts"),
+                            (F.col("delta") * factor).alias("value")), floats)
 
 
 def avg_over_time(samples: DataFrame, grid: Grid, width_s: float,
@@ -170,6 +196,7 @@ def avg_over_time(samples: DataFrame, grid: Grid, width_s: float,
     Returns ``labels``, ``eval_ts``, ``value``.
     """
     labels = list(labels)
+    samples, floats = _text_keys(samples, labels)
     width_us = int(width_s * US)
     w = Window.partitionBy(*labels).orderBy("us")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -200,6 +227,7 @@ def avg_over_time(samples: DataFrame, grid: Grid, width_s: float,
                   F.max(F.when(~upper_side, F.col("cnt"))).alias("c_lo"),
                   F.max(F.when(~upper_side, F.col("sm"))).alias("s_lo")))
     n = F.col("c_up") - F.coalesce(F.col("c_lo"), F.lit(0))
-    return (edges.where(F.col("c_up").isNotNull() & (n > 0))
-            .select(*labels, grid.time(F.col("k")).alias("eval_ts"),
-                    ((F.col("s_up") - F.coalesce(F.col("s_lo"), F.lit(0.0))) / n).alias("value")))
+    return _restore(edges.where(F.col("c_up").isNotNull() & (n > 0))
+                    .select(*labels, grid.time(F.col("k")).alias("eval_ts"),
+                            ((F.col("s_up") - F.coalesce(F.col("s_lo"), F.lit(0.0))) / n)
+                            .alias("value")), floats)
