@@ -15,12 +15,25 @@ def _strip_zeros(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
 
 
+def let(value: Column, body) -> Column:
+    """``body(x)`` with ``x`` bound to ``value`` once.
+
+    A lambda variable is a reference, so a body that uses ``x`` many times does not copy (and
+    re-evaluate) the expression behind it.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def format_g(value: Column, digits: int = 4) -> Column:
     """``printf("%.<digits>g")`` without trailing zeros: fixed or scientific notation.
 
     Scientific notation is used when the exponent of the rounded value is below -4 or at least
     ``digits``, with a signed exponent of at least two digits (``1.235e+04``).
     """
+    return let(value, lambda v: _format_g(v, digits))
+
+
+def _format_g(value: Column, digits: int) -> Column:
     a = F.abs(value)
     x = F.floor(F.log10(a)).cast("int")
     scaled = F.round(a / F.pow(F.lit(10.0), x - (digits - 1)))
@@ -48,6 +61,10 @@ def humanize(value: Column) -> Column:
     Values of at least 1 are divided by 1000 while they stay at or above 1000; smaller ones are
     multiplied by 1000 while they stay below 1, at most eight times each way.
     """
+    return let(value, _humanize)
+
+
+def _humanize(value: Column) -> Column:
     start = F.struct(value.alias("v"), F.lit("").alias("p"))
     up = F.aggregate(F.array(*[F.lit(p) for p in SI_UP]), start,
                      lambda acc, p: F.when(F.abs(acc.getField("v")) >= 1000,
@@ -60,7 +77,8 @@ def humanize(value: Column) -> Column:
     scaled = F.when(F.abs(value) >= 1, up).otherwise(down)
     return (F.when(value.isNull(), F.lit(None).cast("string"))
             .when((value == 0) | F.isnan(value) | F.abs(value).isin(float("inf")), format_g(value))
-            .otherwise(F.concat(format_g(scaled.getField("v")), scaled.getField("p"))))
+            .otherwise(let(scaled, lambda s: F.concat(format_g(s.getField("v")),
+                                                      s.getField("p")))))
 
 
 def humanize_percentage(value: Column) -> Column:
@@ -75,6 +93,10 @@ def exposition_number(value: Column) -> Column:
     least two exponent digits. Starts from Spark's round-trip text of the double (``8.3E7``) and
     moves the decimal point.
     """
+    return let(value, _exposition_number)
+
+
+def _exposition_number(value: Column) -> Column:
     text = F.abs(value).cast("string")
     sign = F.when(value < 0, F.lit("-")).otherwise(F.lit(""))
     parts = F.split(text, "E")

@@ -29,7 +29,12 @@ def bucket_quantile(q: Column | float, buckets: Column) -> Column:
     """
     q = F.lit(q) if not isinstance(q, Column) else q
     total = F.array_max(F.transform(buckets, lambda b: b.getField("value")))
-    rank = q * total
+    bound = F.struct(buckets.alias("b"), total.alias("t"), (q * total).alias("r"))
+    return F.element_at(F.transform(F.array(bound), lambda x: _quantile(
+        x.getField("b"), x.getField("t"), x.getField("r"))), 1)
+
+
+def _quantile(buckets: Column, total: Column, rank: Column) -> Column:
     start = F.struct(F.lit(0.0).alias("lo"), F.lit(0.0).alias("prev"),
                      F.lit(None).cast("double").alias("le"),
                      F.lit(None).cast("double").alias("res"))
@@ -50,7 +55,8 @@ def bucket_quantile(q: Column | float, buckets: Column) -> Column:
     n = F.size(buckets)
     defined = ((n >= 2) & (F.element_at(buckets, -1).getField("le") == F.lit(INF))
                & (total > 0))
-    return (F.when(~defined, F.lit(None).cast("double"))
-            .when(hit.getField("le") == F.lit(INF),
-                  F.element_at(buckets, F.greatest(n - 1, F.lit(1))).getField("le"))
-            .otherwise(hit.getField("res")))
+    last_finite = F.element_at(buckets, F.greatest(n - 1, F.lit(1))).getField("le")
+    return F.element_at(F.transform(F.array(hit), lambda h: (
+        F.when(~defined, F.lit(None).cast("double"))
+        .when(h.getField("le") == F.lit(INF), last_finite)
+        .otherwise(h.getField("res")))), 1)

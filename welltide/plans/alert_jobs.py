@@ -115,9 +115,12 @@ def kpi_dashboard(spark: SparkSession, base: str, out: str | None = None) -> Dat
     return spark.read.parquet(f"{out}/panels")
 
 
-def evaluated_alerts(spark: SparkSession, base: str) -> DataFrame:
+def evaluated_alerts(spark: SparkSession, base: str, names: tuple[str, ...] | None = None
+                     ) -> DataFrame:
+    """Alert rows of all rules, or of the rules ``names``."""
     samples, grid = samples_and_grid(spark, base)
-    return rules.evaluate_rules(samples, grid).select(*ALERT_TABLE_COLUMNS)
+    chosen = rules.RULES if names is None else tuple(rules.RULES_BY_NAME[n] for n in names)
+    return rules.evaluate_rules(samples, grid, chosen).select(*ALERT_TABLE_COLUMNS)
 
 
 def alert_evaluation(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -169,15 +172,16 @@ def alert_notifications(spark: SparkSession, base: str, out: str | None = None)
 
 
 def render_annotations(spark: SparkSession, base: str) -> DataFrame:
-    alerts = evaluated_alerts(spark, base).where(
-        F.col("rule").isin("alert_scrape_failed", "alert_service_down"))
-    return render_annotations_op(alerts, rules.RULES).select(
+    names = ("alert_scrape_failed", "alert_service_down")
+    alerts = evaluated_alerts(spark, base, names)
+    chosen = [rules.RULES_BY_NAME[n] for n in names]
+    return render_annotations_op(alerts, chosen).select(
         "rule", "job", "instance", "eval_ts", "summary", "description")
 
 
 def humanize(spark: SparkSession, base: str) -> DataFrame:
-    alerts = evaluated_alerts(spark, base).where(
-        F.col("rule").isin("alert_high_cpu", "alert_high_error_rate") & F.col("value").isNotNull())
+    alerts = evaluated_alerts(spark, base, ("alert_high_cpu", "alert_high_error_rate")).where(
+        F.col("value").isNotNull())
     text = (F.when(F.col("rule") == "alert_high_error_rate", humanize_percentage(F.col("value")))
             .otherwise(humanize_value(F.col("value"))))
     return alerts.select("rule", "instance", "eval_ts", "value", text.alias("value_text"))

@@ -18,6 +18,18 @@ from welltide.sources.tables import read_table
 WELLS_PER_BUCKET = 4096
 
 
+def spread(requests: DataFrame) -> DataFrame:
+    """Requests hash-spread over at least the cluster's default parallelism.
+
+    Expansion multiplies each request into one row per day, so a validated table read back as
+    a few large partitions would expand in a few tasks; the shuffle moves one row per request.
+    """
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    if requests.rdd.getNumPartitions() < cores:
+        return requests.repartition(cores, "request_id")
+    return requests
+
+
 def validate_forecast_requests(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct forecast request with its status, reason and parsed dates."""
     v = fc.validate_forecast_requests(read_table(spark, base, "forecast_requests"))
@@ -46,7 +58,7 @@ def forecast_batch(spark: SparkSession, base: str, out: str | None = None) -> Da
     out = out or new_run_dir(spark, "forecast_batch")
     validated = fc.validate_forecast_requests(read_table(spark, base, "forecast_requests"))
     write_table(validated, f"{out}/validated")
-    validated = spark.read.parquet(f"{out}/validated")
+    validated = spread(spark.read.parquet(f"{out}/validated"))
     write_table(validated.where(F.col("status") != fc.OK), f"{out}/rejects")
     write_table(fc.linear_forecast(validated), f"{out}/forecast")
     docs = fc.forecast_documents(validated)
