@@ -1,19 +1,19 @@
 """Reference SQL (DuckDB dialect) for the KPI and alert-rule jobs, written the direct way."""
 
-from welltide.plans.monitoring_sql import GRID_CTE, TS, _instant, _quantiles, _rate, _states
+from welltide.plans.monitoring_sql import GRID_CTE, TS, instant_cte, quantiles_cte, rate_cte, states_sql
 
 _REQ = "metric = 'api_requests_total'"
 _BUCKET = "metric = 'api_request_latency_seconds_bucket'"
 _FIVE = "regexp_full_match(status_code, '5..')"
 
 SERVICE_STATUS_SQL = f"""
-WITH {GRID_CTE}, {_instant('inst', "metric = 'up' AND job = 'forecast-api'")}
+WITH {GRID_CTE}, {instant_cte('inst', "metric = 'up' AND job = 'forecast-api'")}
 SELECT {TS}, instance, value,
        CASE WHEN value = 1 THEN 'ACTIVO' WHEN value = 0 THEN 'CAÍDO' END AS text FROM inst
 """
 
 SERVICE_STATUS_COLOR_SQL = f"""
-WITH {GRID_CTE}, {_instant('inst', "metric = 'up' AND job = 'forecast-api'")}
+WITH {GRID_CTE}, {instant_cte('inst', "metric = 'up' AND job = 'forecast-api'")}
 SELECT {TS}, instance, value,
        CASE WHEN value = 1 THEN 'ACTIVO' WHEN value = 0 THEN 'CAÍDO' END AS text,
        CASE WHEN value IS NULL OR isnan(value) THEN NULL WHEN value >= 1 THEN 'green'
@@ -28,7 +28,7 @@ FROM grid g JOIN s ON s.us BETWEEN g.t - 86400000000 AND g.t GROUP BY g.t, s.ins
 """
 
 _ERROR_SUMS = f"""
-WITH {GRID_CTE}, {_rate('r', _REQ, 300)},
+WITH {GRID_CTE}, {rate_cte('r', _REQ, 300)},
 sums AS (SELECT t, coalesce(sum(value) FILTER (WHERE {_FIVE}), 0.0) AS num, sum(value) AS den
          FROM r GROUP BY t)
 """
@@ -45,48 +45,48 @@ FROM x
 """
 
 THROUGHPUT_SQL = f"""
-WITH {GRID_CTE}, {_rate('r', _REQ, 60)}
+WITH {GRID_CTE}, {rate_cte('r', _REQ, 60)}
 SELECT {TS}, sum(value) AS value FROM r GROUP BY t
 """
 
 ENDPOINT_THROUGHPUT_SQL = f"""
-WITH {GRID_CTE}, {_rate('r', _REQ, 300)}
+WITH {GRID_CTE}, {rate_cte('r', _REQ, 300)}
 SELECT {TS}, endpoint, sum(value) AS value FROM r GROUP BY t, endpoint
 """
 
 _BUCKET_SUMS = f"""
-WITH {GRID_CTE}, {_rate('r', _BUCKET, 300)},
+WITH {GRID_CTE}, {rate_cte('r', _BUCKET, 300)},
 bk AS (SELECT t, le, sum(value) AS v FROM r GROUP BY t, le)
 """
 
 LATENCY_P99_SQL = _BUCKET_SUMS + f"""
-, {_quantiles('hq', 'bk', '', '[0.99]')}
+, {quantiles_cte('hq', 'bk', '', '[0.99]')}
 SELECT {TS}, value FROM hq
 """
 
 LATENCY_QUANTILES_SQL = _BUCKET_SUMS + f"""
-, {_quantiles('hq', 'bk', '', '[0.5, 0.95, 0.99]')}
+, {quantiles_cte('hq', 'bk', '', '[0.5, 0.95, 0.99]')}
 SELECT {TS}, q, value FROM hq
 """
 
 ENDPOINT_LATENCY_SQL = f"""
-WITH {GRID_CTE}, {_rate('r', _BUCKET, 300)},
+WITH {GRID_CTE}, {rate_cte('r', _BUCKET, 300)},
 bk AS (SELECT t, endpoint, le, sum(value) AS v FROM r GROUP BY t, endpoint, le),
-{_quantiles('hq', 'bk', 'endpoint', '[0.5, 0.95]')}
+{quantiles_cte('hq', 'bk', 'endpoint', '[0.5, 0.95]')}
 SELECT {TS}, endpoint, q, value, 'p' || CAST(round(q * 100) AS INTEGER) || ' ' || endpoint AS name
 FROM hq
 """
 
 _CPU = f"""
-WITH {GRID_CTE}, {_rate('r', "metric = 'node_cpu_seconds_total' AND job = 'node' AND mode = 'idle'", 300)},
+WITH {GRID_CTE}, {rate_cte('r', "metric = 'node_cpu_seconds_total' AND job = 'node' AND mode = 'idle'", 300)},
 cpu AS (SELECT t, instance, 100.0 - avg(value) * 100 AS value FROM r GROUP BY t, instance)
 """
 
 CPU_PERCENT_SQL = _CPU + f"SELECT {TS}, instance, value FROM cpu"
 
 _MEM = f"""
-WITH {GRID_CTE}, {_instant('tot', "metric = 'node_memory_MemTotal_bytes' AND job = 'node'")},
-{_instant('av', "metric = 'node_memory_MemAvailable_bytes' AND job = 'node'")},
+WITH {GRID_CTE}, {instant_cte('tot', "metric = 'node_memory_MemTotal_bytes' AND job = 'node'")},
+{instant_cte('av', "metric = 'node_memory_MemAvailable_bytes' AND job = 'node'")},
 mem AS (SELECT a.t, a.instance,
                CASE WHEN isnan(a.value) OR isnan(b.value) OR a.value = 0 THEN NULL
                     ELSE (a.value - b.value) / a.value * 100 END AS value
@@ -109,11 +109,11 @@ def _alert(active_sql: str, hold_s: int, alertname: str, severity: str, componen
     cols = (f"'{alertname}' AS alertname, job, instance, '{severity}' AS severity, "
             f"'{component}' AS component, make_timestamp(t) AS eval_ts, value, "
             "make_timestamp(at_t) AS active_at, state")
-    return active_sql + ", " + _states("act", hold_s * 1_000_000, cols)
+    return active_sql + ", " + states_sql("act", hold_s * 1_000_000, cols)
 
 
 SERVICE_DOWN_SQL = _alert(f"""
-WITH {GRID_CTE}, {_instant('inst', "metric = 'up' AND job = 'forecast-api'")},
+WITH {GRID_CTE}, {instant_cte('inst', "metric = 'up' AND job = 'forecast-api'")},
 act AS (SELECT job, instance, t, value FROM inst WHERE value = 0)""",
                           60, "ServicioCaido", "critical", "api")
 
@@ -126,15 +126,15 @@ act AS (SELECT job, instance, t, value FROM m WHERE value < 0.995)""",
                         300, "UptimeBajo", "warning", "api")
 
 HIGH_LATENCY_SQL = _alert(f"""
-WITH {GRID_CTE}, {_rate('r', _BUCKET + " AND endpoint = '/api/v1/forecast'", 300)},
+WITH {GRID_CTE}, {rate_cte('r', _BUCKET + " AND endpoint = '/api/v1/forecast'", 300)},
 bk AS (SELECT t, le, sum(value) AS v FROM r GROUP BY t, le),
-{_quantiles('hq', 'bk', '', '[0.99]')},
+{quantiles_cte('hq', 'bk', '', '[0.99]')},
 act AS (SELECT '' AS job, '' AS instance, t, value FROM hq
         WHERE value IS NOT NULL AND NOT isnan(value) AND value > 5)""",
                           120, "LatenciaForecastAlta", "warning", "api")
 
 HIGH_ERROR_RATE_SQL = _alert(f"""
-WITH {GRID_CTE}, {_rate('r', _REQ, 300)},
+WITH {GRID_CTE}, {rate_cte('r', _REQ, 300)},
 sums AS (SELECT t, sum(value) FILTER (WHERE {_FIVE}) AS num, sum(value) AS den FROM r GROUP BY t),
 x AS (SELECT t, num / den AS value FROM sums WHERE num IS NOT NULL AND den <> 0),
 act AS (SELECT '' AS job, '' AS instance, t, value FROM x WHERE NOT isnan(value) AND value > 0.01)""",
@@ -150,12 +150,12 @@ act AS (SELECT 'node' AS job, instance, t, value FROM mem
                          300, "MemoriaHostAlta", "warning", "host")
 
 SCRAPE_FAILED_SQL = _alert(f"""
-WITH {GRID_CTE}, {_instant('inst', "metric = 'up'")},
+WITH {GRID_CTE}, {instant_cte('inst', "metric = 'up'")},
 act AS (SELECT job, instance, t, value FROM inst WHERE value = 0)""",
                            120, "PrometheusScrapeFallo", "warning", "prometheus")
 
 SERVICE_DOWN_OR_SILENT_SQL = _alert(f"""
-WITH {GRID_CTE}, {_instant('inst', "metric = 'up' AND job = 'forecast-api'")},
+WITH {GRID_CTE}, {instant_cte('inst', "metric = 'up' AND job = 'forecast-api'")},
 act AS (SELECT job, instance, t, value FROM inst WHERE NOT isnan(value) AND value < 0.5
         UNION ALL
         SELECT 'forecast-api', '', t, NULL::DOUBLE FROM grid WHERE t NOT IN (SELECT t FROM inst))""",

@@ -16,25 +16,25 @@ grid AS (SELECT o + k * 30000000 AS t
 """
 
 
-def _distinct_samples(where: str) -> str:
+def distinct_samples_cte(where: str) -> str:
     return (f"SELECT DISTINCT {SERIES}, epoch_us(ts) AS us, value FROM samples WHERE {where}")
 
 
-def _instant(name: str, where: str, lookback_us: int = 300_000_000) -> str:
+def instant_cte(name: str, where: str, lookback_us: int = 300_000_000) -> str:
     """CTE ``name``: the latest sample of each series in ``[t - lookback, t]``."""
     return f"""
-{name}_s AS ({_distinct_samples(where)}),
+{name}_s AS ({distinct_samples_cte(where)}),
 {name} AS (SELECT {SERIES}, g.t, arg_max(s.value, s.us) AS value, max(s.us) AS sus
            FROM grid g JOIN {name}_s s ON s.us BETWEEN g.t - {lookback_us} AND g.t
            GROUP BY {SERIES}, g.t)
 """
 
 
-def _rate(name: str, where: str, width_s: int) -> str:
+def rate_cte(name: str, where: str, width_s: int) -> str:
     """CTE ``name``: per-series extrapolated rate over ``[t - width, t]``."""
     w = width_s * 1_000_000
     return f"""
-{name}_s AS ({_distinct_samples(where)}),
+{name}_s AS ({distinct_samples_cte(where)}),
 {name}_w AS (SELECT s.*, g.t,
                     lag(s.value) OVER (PARTITION BY {SERIES}, g.t ORDER BY s.us) AS prev
              FROM grid g JOIN {name}_s s ON s.us BETWEEN g.t - {w} AND g.t),
@@ -55,7 +55,7 @@ def _rate(name: str, where: str, width_s: int) -> str:
 """
 
 
-def _quantiles(name: str, source: str, groups: str, qs: str) -> str:
+def quantiles_cte(name: str, source: str, groups: str, qs: str) -> str:
     """CTE ``name``: quantiles ``qs`` of cumulative buckets ``source(t, <groups>, le, v)``."""
     part = f"t{', ' + groups if groups else ''}"
     return f"""
@@ -85,7 +85,7 @@ def _quantiles(name: str, source: str, groups: str, qs: str) -> str:
 """
 
 
-def _states(active: str, hold_us: int, columns: str) -> str:
+def states_sql(active: str, hold_us: int, columns: str) -> str:
     """Alert states from CTE ``active(job, instance, t, value)`` (gaps and islands).
 
     ``columns`` may use ``t``, ``value``, ``at_t`` (the run start) and ``state``.
@@ -108,48 +108,48 @@ SELECT {columns} FROM states
 TS = "make_timestamp(t) AS eval_ts"
 
 UP_INSTANT_SQL = f"""
-WITH {GRID_CTE}, {_instant('inst', "metric = 'up'")}
+WITH {GRID_CTE}, {instant_cte('inst', "metric = 'up'")}
 SELECT job, instance, {TS}, make_timestamp(sus) AS sample_ts, value FROM inst
 """
 
 UP_RANGE_WINDOW_SQL = f"""
-WITH {GRID_CTE}, s AS ({_distinct_samples("metric = 'up'")})
+WITH {GRID_CTE}, s AS ({distinct_samples_cte("metric = 'up'")})
 SELECT s.job, s.instance, make_timestamp(g.t) AS eval_ts, make_timestamp(s.us) AS ts, s.value
 FROM grid g JOIN s ON s.us BETWEEN g.t - 60000000 AND g.t
 """
 
 REQUEST_RATE_SQL = f"""
-WITH {GRID_CTE}, {_rate('r', "metric = 'api_requests_total'", 300)}
+WITH {GRID_CTE}, {rate_cte('r', "metric = 'api_requests_total'", 300)}
 SELECT job, instance, method, endpoint, status_code, {TS}, value FROM r
 """
 
 UP_AVG_OVER_DAY_SQL = f"""
-WITH {GRID_CTE}, s AS ({_distinct_samples("metric = 'up'")})
+WITH {GRID_CTE}, s AS ({distinct_samples_cte("metric = 'up'")})
 SELECT s.job, s.instance, make_timestamp(g.t) AS eval_ts, avg(s.value) AS value
 FROM grid g JOIN s ON s.us BETWEEN g.t - 86400000000 AND g.t
 GROUP BY {', '.join('s.' + c for c in SERIES.split(', '))}, g.t
 """
 
 TARGETS_UP_PER_JOB_SQL = f"""
-WITH {GRID_CTE}, {_instant('inst', "metric = 'up'")}
+WITH {GRID_CTE}, {instant_cte('inst', "metric = 'up'")}
 SELECT {TS}, job, sum(value) AS value FROM inst GROUP BY t, job
 """
 
 CPU_MODE_RATE_MEAN_SQL = f"""
-WITH {GRID_CTE}, {_rate('r', "metric = 'node_cpu_seconds_total'", 300)}
+WITH {GRID_CTE}, {rate_cte('r', "metric = 'node_cpu_seconds_total'", 300)}
 SELECT {TS}, instance, mode, avg(value) AS value FROM r GROUP BY t, instance, mode
 """
 
 LIFETIME_LATENCY_QUANTILES_SQL = f"""
-WITH {GRID_CTE}, {_instant('inst', "metric = 'api_request_latency_seconds_bucket'")},
+WITH {GRID_CTE}, {instant_cte('inst', "metric = 'api_request_latency_seconds_bucket'")},
 bk AS (SELECT t, instance, endpoint, le, sum(value) AS v FROM inst GROUP BY t, instance, endpoint, le),
-{_quantiles('hq', 'bk', 'instance, endpoint', '[0.5, 0.95, 0.99]')}
+{quantiles_cte('hq', 'bk', 'instance, endpoint', '[0.5, 0.95, 0.99]')}
 SELECT {TS}, instance, endpoint, q, value FROM hq
 """
 
 USED_MEMORY_BYTES_SQL = f"""
-WITH {GRID_CTE}, {_instant('tot', "metric = 'node_memory_MemTotal_bytes'")},
-{_instant('av', "metric = 'node_memory_MemAvailable_bytes'")}
+WITH {GRID_CTE}, {instant_cte('tot', "metric = 'node_memory_MemTotal_bytes'")},
+{instant_cte('av', "metric = 'node_memory_MemAvailable_bytes'")}
 SELECT make_timestamp(a.t) AS eval_ts, a.job, a.instance, a.value - b.value AS value
 FROM tot a JOIN av b ON a.t = b.t AND a.job IS NOT DISTINCT FROM b.job
   AND a.instance IS NOT DISTINCT FROM b.instance AND a.method IS NOT DISTINCT FROM b.method
@@ -160,41 +160,41 @@ FROM tot a JOIN av b ON a.t = b.t AND a.job IS NOT DISTINCT FROM b.job
 
 DEBUG_ERRORS_OR_ZERO_SQL = f"""
 WITH {GRID_CTE},
-{_instant('inst', "metric = 'api_request_errors_total' AND endpoint = '/api/v1/_debug/error'")},
+{instant_cte('inst', "metric = 'api_request_errors_total' AND endpoint = '/api/v1/_debug/error'")},
 x AS (SELECT t, sum(value) AS v FROM inst GROUP BY t)
 SELECT make_timestamp(g.t) AS eval_ts, coalesce(x.v, 0.0) AS value, x.v IS NULL AS defaulted
 FROM grid g LEFT JOIN x ON g.t = x.t
 """
 
 LOW_MEMORY_HOSTS_SQL = f"""
-WITH {GRID_CTE}, {_instant('inst', "metric = 'node_memory_MemAvailable_bytes'")}
+WITH {GRID_CTE}, {instant_cte('inst', "metric = 'node_memory_MemAvailable_bytes'")}
 SELECT {TS}, job, instance, value FROM inst WHERE NOT isnan(value) AND value < 157286400
 """
 
 LOW_MEMORY_STATES_SQL = f"""
-WITH {GRID_CTE}, {_instant('inst', "metric = 'node_memory_MemAvailable_bytes'")},
+WITH {GRID_CTE}, {instant_cte('inst', "metric = 'node_memory_MemAvailable_bytes'")},
 act AS (SELECT job, instance, t, value FROM inst WHERE NOT isnan(value) AND value < 157286400),
-{_states('act', 60_000_000, "job, instance, make_timestamp(t) AS eval_ts, value, "
+{states_sql('act', 60_000_000, "job, instance, make_timestamp(t) AS eval_ts, value, "
          "make_timestamp(at_t) AS active_at, state")}
 """
 
 API_NO_DATA_SQL = f"""
-WITH {GRID_CTE}, {_instant('inst', "metric = 'up' AND job = 'forecast-api'")}
+WITH {GRID_CTE}, {instant_cte('inst', "metric = 'up' AND job = 'forecast-api'")}
 SELECT make_timestamp(g.t) AS eval_ts FROM grid g WHERE g.t NOT IN (SELECT t FROM inst)
 """
 
 UP_SCALED_SQL = f"""
-WITH {GRID_CTE}, {_instant('inst', "metric = 'up'")}
+WITH {GRID_CTE}, {instant_cte('inst', "metric = 'up'")}
 SELECT {TS}, job, instance, value * 100 AS times_100, 100 - value AS hundred_minus FROM inst
 """
 
 REQUEST_RATE_FLOORED_SQL = f"""
-WITH {GRID_CTE}, {_rate('r', "metric = 'api_requests_total'", 300)}
+WITH {GRID_CTE}, {rate_cte('r', "metric = 'api_requests_total'", 300)}
 SELECT {TS}, CASE WHEN sum(value) < 1.0 THEN 1.0 ELSE sum(value) END AS value FROM r GROUP BY t
 """
 
 UP_REDUCERS_SQL = f"""
-WITH {GRID_CTE}, {_instant('inst', "metric = 'up'")}
+WITH {GRID_CTE}, {instant_cte('inst', "metric = 'up'")}
 SELECT job, instance,
        arg_max(value, t) FILTER (WHERE NOT isnan(value)) AS last_not_null,
        max(value) FILTER (WHERE t = (SELECT max(t) FROM grid)) AS last,

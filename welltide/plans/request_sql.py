@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the request-log jobs."""
 
-_NORMALIZED = """
+NORMALIZED_CTE = """
 raw AS (SELECT DISTINCT * FROM request_log WHERE scope_type = 'http'),
 res AS (SELECT raw.*, coalesce(r.template, '<unmatched>') AS endpoint
         FROM raw LEFT JOIN (SELECT DISTINCT template FROM routes) r
@@ -10,30 +10,30 @@ n AS (SELECT make_timestamp(epoch_us(ts)) AS ts, instance, method, endpoint,
       FROM res WHERE endpoint <> '/metrics')
 """
 
-NORMALIZED_REQUESTS_SQL = f"WITH {_NORMALIZED} SELECT * FROM n"
+NORMALIZED_REQUESTS_SQL = f"WITH {NORMALIZED_CTE} SELECT * FROM n"
 
-_MINUTE = "make_timestamp((epoch_us(ts) // 60000000) * 60000000)"
+MINUTE_START = "make_timestamp((epoch_us(ts) // 60000000) * 60000000)"
 
 REQUESTS_PER_MINUTE_SQL = f"""
-WITH {_NORMALIZED}
-SELECT instance, method, endpoint, status_code, {_MINUTE} AS minute, count(*) AS requests
+WITH {NORMALIZED_CTE}
+SELECT instance, method, endpoint, status_code, {MINUTE_START} AS minute, count(*) AS requests
 FROM n GROUP BY ALL
 """
 
 ERRORS_PER_MINUTE_SQL = f"""
-WITH {_NORMALIZED}
-SELECT instance, method, endpoint, status_code, {_MINUTE} AS minute, count(*) AS errors
+WITH {NORMALIZED_CTE}
+SELECT instance, method, endpoint, status_code, {MINUTE_START} AS minute, count(*) AS errors
 FROM n WHERE CAST(status_code AS INTEGER) >= 400 GROUP BY ALL
 """
 
-_LES = "[0.05, 0.1, 0.25, 0.5, 1.0, 2.5, 5.0, 10.0, 'inf'::DOUBLE]"
+BUCKET_BOUNDS = "[0.05, 0.1, 0.25, 0.5, 1.0, 2.5, 5.0, 10.0, 'inf'::DOUBLE]"
 
 LATENCY_HISTOGRAM_SQL = f"""
-WITH {_NORMALIZED},
-g AS (SELECT instance, method, endpoint, {_MINUTE} AS minute, sum(latency_s) AS latency_sum,
+WITH {NORMALIZED_CTE},
+g AS (SELECT instance, method, endpoint, {MINUTE_START} AS minute, sum(latency_s) AS latency_sum,
              count(*) AS request_count, list(latency_s) AS lat
       FROM n GROUP BY ALL),
-b AS (SELECT g.*, unnest({_LES}) AS le FROM g)
+b AS (SELECT g.*, unnest({BUCKET_BOUNDS}) AS le FROM g)
 SELECT instance, method, endpoint, minute, le,
        CAST(len(list_filter(lat, lambda x: x <= le)) AS BIGINT) AS bucket_count, latency_sum,
        request_count
@@ -41,7 +41,7 @@ FROM b
 """
 
 CUMULATIVE_REQUEST_SAMPLES_SQL = f"""
-WITH {_NORMALIZED},
+WITH {NORMALIZED_CTE},
 s AS (SELECT *, CAST(ceil(epoch_us(ts) / 15000000.0) AS BIGINT) AS slot FROM n),
 last AS (SELECT max(slot) AS l FROM s),
 inc AS (
@@ -54,7 +54,7 @@ inc AS (
   UNION ALL
   SELECT 'api_request_latency_seconds_bucket', instance, coalesce(method, ''), endpoint, '',
          le, slot, count(*) FILTER (WHERE latency_s <= le)::DOUBLE
-  FROM s, (SELECT unnest({_LES}) AS le) GROUP BY ALL
+  FROM s, (SELECT unnest({BUCKET_BOUNDS}) AS le) GROUP BY ALL
   UNION ALL
   SELECT 'api_request_latency_seconds_sum', instance, coalesce(method, ''), endpoint, '',
          NULL::DOUBLE, slot, sum(latency_s) FROM s GROUP BY ALL
