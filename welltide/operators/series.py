@@ -231,3 +231,24 @@ def avg_over_time(samples: DataFrame, grid: Grid, width_s: float,
                     .select(*labels, grid.time(F.col("k")).alias("eval_ts"),
                             ((F.col("s_up") - F.coalesce(F.col("s_lo"), F.lit(0.0))) / n)
                             .alias("value")), floats)
+
+
+def counter_total(samples: DataFrame, metric: str, endpoints: Sequence[str]) -> DataFrame:
+    """Total of counter ``metric`` per endpoint in each snapshot (distinct ``instance, ts``),
+    0 where the snapshot has none, and the change since the instance's previous snapshot.
+
+    Rows are partitioned by snapshot once; removing copies and the per-snapshot totals (one
+    conditional sum per endpoint) reuse that partitioning. The change is a lag over each
+    instance's snapshots. Returns ``instance``, ``ts``, ``endpoint``, ``total``, ``change``.
+    """
+    by_snapshot = samples.repartition("instance", "ts").dropDuplicates(SERIES_LABELS + ["ts"])
+    counter = F.col("metric") == metric
+    totals = by_snapshot.groupBy("instance", "ts").agg(*[
+        F.coalesce(F.sum(F.when(counter & (F.col("endpoint") == e), F.col("value"))),
+                   F.lit(0.0)).alias(f"_e{i}") for i, e in enumerate(endpoints)])
+    long = totals.select("instance", "ts", F.explode(F.array(*[
+        F.struct(F.lit(e).alias("endpoint"), F.col(f"_e{i}").alias("total"))
+        for i, e in enumerate(endpoints)])).alias("_t")).select(
+        "instance", "ts", F.col("_t.endpoint").alias("endpoint"), F.col("_t.total").alias("total"))
+    w = Window.partitionBy("instance", "endpoint").orderBy("ts")
+    return long.withColumn("change", F.col("total") - F.lag("total").over(w))

@@ -91,3 +91,23 @@ def scalar_op(value: Column, op: str, k: float, reverse: bool = False) -> Column
 def clamp_min(value: Column, floor: float) -> Column:
     """Raise values below ``floor`` to it; NULL stays NULL (unlike ``greatest``)."""
     return F.when(value < F.lit(floor), F.lit(floor)).otherwise(value)
+
+
+REDUCERS = ("lastNotNull", "last", "mean", "max", "sum")
+
+
+def reduce_series(vector: DataFrame, labels: Sequence[str],
+                  end_ts: Column | None = None) -> DataFrame:
+    """Each series of ``vector`` reduced over its whole range, one aggregate per series.
+
+    ``lastNotNull`` is the value at the latest time whose value is neither NULL nor NaN; ``last``
+    the value at the latest time with a row, or, given ``end_ts``, the value at ``end_ts`` (NULL
+    when the series has none there); ``mean``, ``max`` and ``sum`` run over the values.
+    """
+    v = F.col("value")
+    good = v.isNotNull() & ~F.isnan(v)
+    last = (F.max_by(v, F.col("eval_ts")) if end_ts is None
+            else F.max(F.when(F.col("eval_ts") == end_ts, v)))
+    return vector.groupBy(*labels).agg(
+        F.max_by(v, F.when(good, F.col("eval_ts"))).alias("lastNotNull"), last.alias("last"),
+        F.avg(v).alias("mean"), F.max(v).alias("max"), F.sum(v).alias("sum"))

@@ -10,6 +10,7 @@ from welltide.functions.format import humanize as humanize_value
 from welltide.functions.format import humanize_percentage
 from welltide.operators.annotations import render_annotations as render_annotations_op
 from welltide.operators import notifications as nt
+from welltide.operators.vectors import reduce_series
 from welltide.plans import kpis, rules
 from welltide.plans.monitoring_jobs import samples_and_grid
 from welltide.session import new_run_dir
@@ -87,12 +88,8 @@ def dashboard(samples: DataFrame, grid) -> DataFrame:
                              "value")
         parts = part if parts is None else parts.unionByName(part)
     v = F.col("value")
-    good = v.isNotNull() & ~F.isnan(v)
-    gv = F.when(good, v)
-    reduced = parts.groupBy("panel", "series").agg(
-        F.max_by(v, F.when(good, F.col("eval_ts"))).alias("lastNotNull"),
-        F.max_by(v, F.col("eval_ts")).alias("last"),
-        F.avg(gv).alias("mean"), F.max(gv).alias("max"), F.sum(gv).alias("sum"))
+    cleaned = parts.withColumn("value", F.when(v.isNotNull() & ~F.isnan(v), v))
+    reduced = reduce_series(cleaned, ("panel", "series"))
     rows = None
     for panel, _, reducers, steps in PANELS:
         picked = reduced.where(F.col("panel") == panel).select(

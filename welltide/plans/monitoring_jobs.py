@@ -5,12 +5,13 @@ The grid runs from the UTC midnight of the first sample, every 30 s, up to the l
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welltide.functions.bands import MEMORY_STEPS, SERVICE_STATUS_STEPS, threshold_band
 from welltide.functions.timegrid import US, Grid, floor_div, grid_over, grid_times, micros
 from welltide.operators import series as ts_ops
+from welltide.operators import targets as targets_op
 from welltide.operators import vectors as vec
 from welltide.operators.alerts import alert_states as alert_states_op
 from welltide.operators.alerts import no_data as no_data_op
@@ -150,13 +151,9 @@ def reduce_series(spark: SparkSession, base: str) -> DataFrame:
     """Reducers of instant ``up`` per target over the whole grid."""
     samples, grid = samples_and_grid(spark, base)
     up = kpis.up_instant(samples, grid, job=None)
-    v = F.col("value")
-    good = v.isNotNull() & ~F.isnan(v)
-    at_end = F.col("eval_ts") == grid.time(grid.last_k)
-    return (up.groupBy("job", "instance")
-            .agg(F.max_by(v, F.when(good, F.col("eval_ts"))).alias("last_not_null"),
-                 F.max(F.when(at_end, v)).alias("last"),
-                 F.avg(v).alias("mean"), F.max(v).alias("max"), F.sum(v).alias("sum")))
+    reduced = vec.reduce_series(up, ("job", "instance"), end_ts=grid.time(grid.last_k))
+    return reduced.select("job", "instance", F.col("lastNotNull").alias("last_not_null"),
+                          "last", "mean", "max", "sum")
 
 
 def threshold_band_query(spark: SparkSession, base: str) -> DataFrame:
@@ -174,60 +171,23 @@ def map_values_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scrape_health(spark: SparkSession, base: str) -> DataFrame:
-    """``up`` per target and 15-second slot from the probe's attempts.
-
-    Every target gets a row per slot: targets are expanded over the slot range (no join), the
-    successful attempts are reduced to one row per instance and slot, and a union with a single
-    aggregate combines both, so attempts of unknown instances drop out without a join.
-    """
+    """``up`` per target and 15-second slot from the probe's attempts."""
     scrapes = read_table(spark, base, "scrapes")
-    targets = read_table(spark, base, "targets").dropDuplicates(["instance"])
-    grid = grid_over(scrapes, "ts", 15)
-    slots = targets.select("job", "instance",
-                           F.explode(F.sequence(F.lit(0).cast("long"), grid.last_k)).alias("k"),
-                           F.lit(True).alias("_target"), F.lit(0).alias("_ok"))
-    oks = (scrapes.where(F.col("ok"))
-           .select(F.lit(None).cast("string").alias("job"), "instance",
-                   floor_div(micros("ts") - grid.origin_us, grid.step_us).alias("k"),
-                   F.lit(False).alias("_target"), F.lit(1).alias("_ok"))
-           .where((F.col("k") >= 0) & (F.col("k") <= grid.last_k)))
-    both = slots.unionByName(oks).groupBy("instance", "k").agg(
-        F.max("job").alias("job"), F.max("_target").alias("_target"), F.max("_ok").alias("up"))
-    return both.where(F.col("_target")).select("job", "instance",
-                                               grid.time(F.col("k")).alias("slot_start"), "up")
+    return targets_op.scrape_health(scrapes, read_table(spark, base, "targets"),
+                                    grid_over(scrapes, "ts", 15))
 
 
 def attach_target_labels(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct samples with the static labels of their target (AQE broadcasts the targets
-    when they are small; they grow with the number of monitored endpoints)."""
+    """Distinct samples with the static labels of their target."""
     samples = read_table(spark, base, "samples").dropDuplicates()
-    targets = (read_table(spark, base, "targets").dropDuplicates(["instance"])
-               .select("instance", "service", "env", "component"))
-    return samples.join(targets, "instance", "left").select(*SAMPLE_COLUMNS, "service", "env",
-                                                            "component")
+    return targets_op.attach_target_labels(samples, read_table(spark, base, "targets"))
 
 
 def counter_total(spark: SparkSession, base: str,
                   endpoints: tuple[str, ...] = COUNTED_ENDPOINTS) -> DataFrame:
-    """Request counter total per endpoint in each API snapshot, and its change.
-
-    A snapshot is one ``(instance, ts)``. Rows are partitioned by snapshot once; the copy removal
-    and the per-snapshot totals (one conditional sum per endpoint, so absent endpoints get 0) reuse
-    that partitioning. The change is a lag over each instance's snapshots.
-    """
+    """Request counter total per endpoint in each API snapshot, and its change."""
     samples = read_table(spark, base, "samples").where(F.col("job") == kpis.API_JOB)
-    by_snapshot = samples.repartition("instance", "ts").dropDuplicates(
-        ts_ops.SERIES_LABELS + ["ts"])
-    counter = F.col("metric") == "api_requests_total"
-    totals = by_snapshot.groupBy("instance", "ts").agg(*[
-        F.coalesce(F.sum(F.when(counter & (F.col("endpoint") == e), F.col("value"))),
-                   F.lit(0.0)).alias(f"_e{i}") for i, e in enumerate(endpoints)])
-    long = totals.select("instance", "ts", F.explode(F.array(*[
-        F.struct(F.lit(e).alias("endpoint"), F.col(f"_e{i}").alias("total"))
-        for i, e in enumerate(endpoints)])).alias("_t")).select(
-        "instance", "ts", F.col("_t.endpoint").alias("endpoint"), F.col("_t.total").alias("total"))
-    w = Window.partitionBy("instance", "endpoint").orderBy("ts")
-    return long.withColumn("change", F.col("total") - F.lag("total").over(w))
+    return ts_ops.counter_total(samples, "api_requests_total", endpoints)
 
 
 def samples_merge(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
@@ -276,17 +236,14 @@ def exposition_ingest(spark: SparkSession, base: str, out: str | None = None) ->
     """
     out = out or new_run_dir(spark, "exposition_ingest")
     lines = read_table(spark, base, "exposition_lines").dropDuplicates(["instance", "ts", "line"])
-    classified = expo.classify_lines(lines)
-    write_table(classified.where(F.col("kind") == "malformed").select("instance", "ts", "line"),
-                f"{out}/quarantine")
-    parsed = expo.parse_samples(classified)
+    parsed, malformed = expo.parse_exposition(lines)
+    write_table(malformed.select("instance", "ts", "line"), f"{out}/quarantine")
     key = ["instance", "ts", "metric", "labels"]
     best = (parsed.groupBy(*key)
             .agg(F.max_by("value", F.struct(F.length("line"), F.col("line"))).alias("value")))
-    targets = (read_table(spark, base, "targets").dropDuplicates(["instance"])
-               .select("instance", "job", "service", "env", "component"))
-    rows = best.join(targets, "instance", "left").select(*key, "value", "job", "service", "env",
-                                                         "component")
+    rows = targets_op.attach_target_labels(
+        best, read_table(spark, base, "targets"), ("job", "service", "env", "component")).select(
+        *key, "value", "job", "service", "env", "component")
     merge_into_store(spark, rows, f"{out}/store", key)
     return read_store(spark, f"{out}/store").select(*key, "value", "job", "service", "env",
                                                     "component")

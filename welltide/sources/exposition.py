@@ -57,6 +57,12 @@ def parse_samples(lines: DataFrame) -> DataFrame:
                           F.array_sort(pairs).alias("labels"), value.alias("value"))
 
 
+def parse_exposition(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parsed sample rows and malformed lines of a table of metric text lines."""
+    classified = classify_lines(lines)
+    return parse_samples(classified), classified.where(F.col("kind") == "malformed").drop("kind")
+
+
 # Labels written for stored samples, in this order, when not empty; then le.
 RENDER_LABELS = ("method", "endpoint", "status_code", "cpu", "mode")
 HISTOGRAM_SUFFIXES = ("_bucket", "_sum", "_count")

@@ -60,6 +60,14 @@ def merge_into_store(spark: SparkSession, updates: DataFrame, store: str, key: S
     write_table(merged, store, [DAY_COLUMN])
 
 
+def retain(samples: DataFrame, as_of: Column, keep_days: int = 15,
+           ts_column: str = "ts") -> DataFrame:
+    """Rows with ``as_of - keep_days <= ts <= as_of``. A filter on ``ts``, so it prunes day
+    partitions and row groups of the scan."""
+    cutoff = as_of - F.expr(f"INTERVAL {int(keep_days)} DAYS")
+    return samples.where((F.col(ts_column) >= cutoff) & (F.col(ts_column) <= as_of))
+
+
 def apply_retention(spark: SparkSession, store: str, as_of: Column | None = None,
                     keep_days: int = 15, ts_column: str = "ts") -> None:
     """Keep only rows with ``as_of - keep_days <= ts <= as_of`` in the store.
@@ -70,8 +78,7 @@ def apply_retention(spark: SparkSession, store: str, as_of: Column | None = None
     current = spark.read.parquet(store)
     if as_of is None:
         as_of = current.select(F.max(ts_column)).scalar()
-    cutoff = as_of - F.expr(f"INTERVAL {int(keep_days)} DAYS")
-    kept = current.where((F.col(ts_column) >= cutoff) & (F.col(ts_column) <= as_of)).checkpoint()
+    kept = retain(current, as_of, keep_days, ts_column).checkpoint()
     write_table(kept, store, [DAY_COLUMN], mode="overwrite", partitions="static")
 
 
