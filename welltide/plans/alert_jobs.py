@@ -14,7 +14,7 @@ from welltide.operators.vectors import reduce_series
 from welltide.plans import kpis, rules
 from welltide.plans.monitoring_jobs import samples_and_grid
 from welltide.session import new_run_dir
-from welltide.sources.store import write_table
+from welltide.sources.store import materialize, write_table
 
 ALERT_TABLE_COLUMNS = ["rule"] + rules.ALERT_COLUMNS
 
@@ -132,10 +132,10 @@ def route_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def checkpointed_alerts(spark: SparkSession, base: str):
-    """All rules' alert rows, checkpointed: later steps read them more than once, and a lost
-    executor recomputes from the checkpoint, not from the samples."""
+    """All rules' alert rows, written once to the checkpoint folder: later steps read them more
+    than once, and a lost executor recomputes from those files, not from the samples."""
     samples, grid = samples_and_grid(spark, base)
-    return rules.evaluate_rules(samples, grid).checkpoint(), grid
+    return materialize(rules.evaluate_rules(samples, grid), "alerts"), grid
 
 
 def notification_timeline(spark: SparkSession, base: str) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from welltide.session import new_run_dir
+
 DAY_COLUMN = "dt"
 
 
@@ -32,6 +34,15 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.parquet(path)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a parquet table in a fresh folder of the checkpoint folder, and read
+    back: later steps start from files instead of lineage (a lost executor recomputes nothing
+    before it), and unlike an eager ``checkpoint()`` the plan runs only once."""
+    path = f"{new_run_dir(df.sparkSession, name)}/table"
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _key_match(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
     cond = F.lit(True)
     for k in key:
@@ -44,8 +55,8 @@ def merge_into_store(spark: SparkSession, updates: DataFrame, store: str, key: S
     """Upsert ``updates`` into the store at ``store``, keyed by ``key``; the update wins.
 
     Only the days present in the updates are rewritten (dynamic partition overwrite). The merged
-    rows of those days are checkpointed first, so the write does not read the files it replaces
-    and a lost executor recomputes from the checkpoint. Merging the same rows again changes
+    rows of those days are materialized first, so the write does not read the files it replaces
+    and a lost executor recomputes from those files. Merging the same rows again changes
     nothing.
     """
     key = list(key)
@@ -56,7 +67,7 @@ def merge_into_store(spark: SparkSession, updates: DataFrame, store: str, key: S
     days = [r[0] for r in fresh.select(DAY_COLUMN).distinct().collect()]
     current = spark.read.parquet(store).where(F.col(DAY_COLUMN).isin(days))
     kept = current.join(fresh, _key_match(current, fresh, key), "left_anti")
-    merged = kept.unionByName(fresh.select(*current.columns)).checkpoint()
+    merged = materialize(kept.unionByName(fresh.select(*current.columns)), "store-merge")
     write_table(merged, store, [DAY_COLUMN])
 
 
@@ -72,13 +83,13 @@ def apply_retention(spark: SparkSession, store: str, as_of: Column | None = None
                     keep_days: int = 15, ts_column: str = "ts") -> None:
     """Keep only rows with ``as_of - keep_days <= ts <= as_of`` in the store.
 
-    ``as_of`` defaults to the latest time in the store. The kept rows are checkpointed and the
+    ``as_of`` defaults to the latest time in the store. The kept rows are materialized and the
     store is rewritten from them, which removes the older days.
     """
     current = spark.read.parquet(store)
     if as_of is None:
         as_of = current.select(F.max(ts_column)).scalar()
-    kept = retain(current, as_of, keep_days, ts_column).checkpoint()
+    kept = materialize(retain(current, as_of, keep_days, ts_column), "store-retention")
     write_table(kept, store, [DAY_COLUMN], mode="overwrite", partitions="static")
 
 
