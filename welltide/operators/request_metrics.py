@@ -179,7 +179,3 @@ def cumulative_samples(increments: DataFrame, last_slot: Column, step_s: int = 1
             .select(*series, F.timestamp_micros(F.col("_slot") * F.lit(step_us)).alias("ts"),
                     "value"))
 
-
-def for_endpoint_labels(df: DataFrame) -> DataFrame:
-    """Replace NULL methods by the empty label, as absent labels are written."""
-    return df.withColumn("method", F.coalesce(F.col("method"), F.lit("")))

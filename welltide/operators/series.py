@@ -40,11 +40,6 @@ def select_series(samples: DataFrame, metric: str | None = None,
     return samples.where(cond)
 
 
-def distinct_samples(samples: DataFrame) -> DataFrame:
-    """One row per series and ``ts``."""
-    return samples.dropDuplicates(SERIES_LABELS + ["ts"])
-
-
 def _by_series(labels: Sequence[str]) -> Window:
     return Window.partitionBy(*labels).orderBy("ts")
 
