@@ -127,6 +127,7 @@ def test_humanize(spark, value, plain, percent):
 
 
 def test_annotations_fill_labels_unchanged(spark):
+    # Made-up labels for the test, with a quote and padding spaces.
     from welltide.operators.annotations import render_annotations
     rows = [("alert_scrape_failed", "PrometheusScrapeFallo", 'n"ode', " x:1 ", "warning",
              "prometheus", at(0), 0.0, at(0), "pending")]

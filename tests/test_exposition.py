@@ -5,6 +5,7 @@ from welltide.sources import exposition as expo
 
 
 def test_parse_lines(spark):
+    # Made-up metric lines for the test; the last three are deliberately broken.
     lines = ["# HELP x_total something", "", "x_total 3.0",
              'api_requests_total{endpoint="/a",method="GET",status_code="500"} 2.0',
              'b_bucket{le="+Inf",note="quote \\" slash \\\\ nl \\n, end",} 8.3e+07 1700000000',

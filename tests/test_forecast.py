@@ -29,6 +29,7 @@ def test_forecast_of_four_days(spark):
 
 
 def test_status_checks_in_order(spark):
+    # Made-up requests for the test, most with deliberately malformed dates.
     got = statuses(spark, [
         ("WELL-001", "2026-04-02", "2026-03-30", True),   # reversed dates
         ("WELL-001", "2026/03/30", "2026-04-02", True),   # slashes

@@ -19,6 +19,7 @@ def log(spark, rows):
 
 
 def test_normalize(spark):
+    # Made-up log rows for the test, with unknown, scraped and case-variant paths.
     rows = [(at(0), "i", "http", "GET", "/api/v1/forecast?id_well=X", 200, 0.1),
             (at(1), "i", "http", "GET", "/nope", 404, 0.1),
             (at(2), "i", "http", "GET", "/metrics", 200, 0.1),
