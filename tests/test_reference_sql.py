@@ -44,6 +44,7 @@ CASES = [
     (mj.threshold_band_query, asql.MEMORY_BAND_SQL),
     (mj.map_values_query, asql.SERVICE_STATUS_COLOR_SQL),
     (mj.scrape_health, msql.SCRAPE_UP_SQL),
+    (mj.probe_uptime, msql.PROBE_UPTIME_SQL),
     (mj.attach_target_labels, msql.SAMPLES_WITH_TARGET_LABELS_SQL),
     (mj.counter_total, msql.API_SNAPSHOT_TOTALS_SQL),
     (mj.samples_merge, msql.DISTINCT_SAMPLES_SQL),

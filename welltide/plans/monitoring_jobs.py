@@ -177,6 +177,24 @@ def scrape_health(spark: SparkSession, base: str) -> DataFrame:
                                     grid_over(scrapes, "ts", 15))
 
 
+def probe_uptime(spark: SparkSession, base: str, window_s: float = 86_400) -> DataFrame:
+    """Percentage of 15-second slots in the trailing window in which the probe reached each
+    target, at every 30-second grid time of the scrape log.
+
+    The probe's record is independent of the stored ``up`` samples, so this uptime can be set
+    beside the KPI computed from the samples. Each slot's health is a sample at the slot start;
+    the mean over ``[t - window, t]`` uses the same prefix-sum plan as the 24-hour KPI.
+    """
+    scrapes = read_table(spark, base, "scrapes")
+    health = targets_op.scrape_health(scrapes, read_table(spark, base, "targets"),
+                                      grid_over(scrapes, "ts", 15))
+    as_samples = health.select("job", "instance", F.col("slot_start").alias("ts"),
+                               F.col("up").cast("double").alias("value"))
+    mean = ts_ops.avg_over_time(as_samples, grid_over(scrapes, "ts", EVAL_STEP_S), window_s,
+                                ["job", "instance"])
+    return mean.select("eval_ts", "job", "instance", (F.lit(100.0) * F.col("value")).alias("value"))
+
+
 def attach_target_labels(spark: SparkSession, base: str) -> DataFrame:
     """Distinct samples with the static labels of their target."""
     samples = read_table(spark, base, "samples").dropDuplicates()

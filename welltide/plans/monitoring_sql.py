@@ -251,3 +251,21 @@ FROM samples WHERE metric = 'api_requests_total' AND regexp_full_match(status_co
 EVAL_GRID_SQL = f"""
 WITH {GRID_CTE} SELECT {TS} FROM grid
 """
+
+PROBE_UPTIME_SQL = """
+WITH b AS (SELECT (epoch_us(min(ts)) // 86400000000) * 86400000000 AS o, epoch_us(max(ts)) AS hi
+           FROM scrapes),
+slots AS (SELECT o + k * 15000000 AS s
+          FROM (SELECT o, unnest(generate_series(0, (hi - o) // 15000000)) AS k FROM b)),
+grid AS (SELECT o + k * 30000000 AS t
+         FROM (SELECT o, unnest(generate_series(0, (hi - o) // 30000000)) AS k FROM b)),
+tg AS (SELECT DISTINCT job, instance FROM targets),
+health AS (SELECT tg.job, tg.instance, sl.s,
+                  CASE WHEN EXISTS (SELECT 1 FROM scrapes x WHERE x.instance = tg.instance AND x.ok
+                                    AND epoch_us(x.ts) >= sl.s AND epoch_us(x.ts) < sl.s + 15000000)
+                       THEN 1.0 ELSE 0.0 END AS up
+           FROM tg, slots sl)
+SELECT make_timestamp(g.t) AS eval_ts, h.job, h.instance, 100.0 * avg(h.up) AS value
+FROM grid g JOIN health h ON h.s BETWEEN g.t - 86400000000 AND g.t
+GROUP BY g.t, h.job, h.instance
+"""
