@@ -160,3 +160,37 @@ act AS (SELECT job, instance, t, value FROM inst WHERE NOT isnan(value) AND valu
         UNION ALL
         SELECT 'forecast-api', '', t, NULL::DOUBLE FROM grid WHERE t NOT IN (SELECT t FROM inst))""",
                                     60, "ServicioCaido", "critical", "api")
+
+_RULE_SQL = (
+    ("alert_service_down", SERVICE_DOWN_SQL), ("alert_low_uptime", LOW_UPTIME_SQL),
+    ("alert_high_latency", HIGH_LATENCY_SQL), ("alert_high_error_rate", HIGH_ERROR_RATE_SQL),
+    ("alert_high_cpu", HIGH_CPU_SQL), ("alert_high_memory", HIGH_MEMORY_SQL),
+    ("alert_scrape_failed", SCRAPE_FAILED_SQL),
+    ("alert_service_down_or_silent", SERVICE_DOWN_OR_SILENT_SQL),
+)
+
+ALERT_HISTORY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS rule, * FROM ({sql})" for name, sql in _RULE_SQL)
+
+ROUTED_ALERTS_SQL = f"""
+SELECT a.*,
+       CASE WHEN severity = 'critical' THEN 1 WHEN component = 'host' THEN 2
+            WHEN component = 'prometheus' THEN 3 ELSE 0 END AS route,
+       CASE WHEN severity = 'critical' THEN 'email-ops' ELSE 'webhook-demo' END AS receiver,
+       CASE WHEN severity = 'critical' THEN 0 WHEN component = 'host' THEN 30
+            WHEN component = 'prometheus' THEN 60 ELSE 10 END AS group_wait_s,
+       300 AS group_interval_s,
+       CASE WHEN severity = 'critical' THEN 3600 WHEN component IN ('host', 'prometheus')
+            THEN 7200 ELSE 14400 END AS repeat_interval_s
+FROM ({ALERT_HISTORY_SQL}) a
+"""
+
+ANNOTATED_ALERTS_SQL = f"""
+SELECT rule, job, instance, eval_ts,
+       CASE WHEN rule = 'alert_scrape_failed' THEN 'Prometheus no puede scrapear ' || instance
+       END AS summary,
+       CASE WHEN rule = 'alert_scrape_failed' THEN 'Job ' || job || ' no responde.'
+            ELSE 'El servicio en ' || instance || ' no responde.' END AS description
+FROM ({ALERT_HISTORY_SQL}) a
+WHERE rule IN ('alert_scrape_failed', 'alert_service_down')
+"""
