@@ -68,6 +68,7 @@ CASES = [
     (aj.alert_high_memory, asql.HIGH_MEMORY_SQL),
     (aj.alert_scrape_failed, asql.SCRAPE_FAILED_SQL),
     (aj.alert_service_down_or_silent, asql.SERVICE_DOWN_OR_SILENT_SQL),
+    (aj.kpi_dashboard, asql.DASHBOARD_PANELS_SQL),
     (aj.alert_evaluation, asql.ALERT_HISTORY_SQL),
     (aj.route_alerts, asql.ROUTED_ALERTS_SQL),
     (aj.render_annotations, asql.ANNOTATED_ALERTS_SQL),

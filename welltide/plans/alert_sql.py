@@ -194,3 +194,54 @@ SELECT rule, job, instance, eval_ts,
 FROM ({ALERT_HISTORY_SQL}) a
 WHERE rule IN ('alert_scrape_failed', 'alert_service_down')
 """
+
+_PANELS = (
+    ("kpi_service_status", "'instance=' || instance", SERVICE_STATUS_SQL),
+    ("kpi_uptime", "'instance=' || instance", UPTIME_PERCENT_SQL),
+    ("kpi_error_percent", "''", ERROR_PERCENT_SQL),
+    ("kpi_latency_p99", "''", LATENCY_P99_SQL),
+    ("kpi_throughput", "''", THROUGHPUT_SQL),
+    ("kpi_latency_quantiles", "'q=' || CAST(q AS VARCHAR)", LATENCY_QUANTILES_SQL),
+    ("kpi_endpoint_throughput", "'endpoint=' || endpoint", ENDPOINT_THROUGHPUT_SQL),
+    ("kpi_cpu_percent", "'instance=' || instance", CPU_PERCENT_SQL),
+    ("kpi_memory_percent", "'instance=' || instance", MEMORY_PERCENT_SQL),
+)
+_REDUCERS = (
+    ("lastNotNull", ("kpi_service_status", "kpi_uptime", "kpi_error_percent", "kpi_latency_p99")),
+    ("last", ("kpi_throughput", "kpi_latency_quantiles", "kpi_endpoint_throughput")),
+    ("mean", ("kpi_throughput", "kpi_endpoint_throughput", "kpi_cpu_percent",
+              "kpi_memory_percent")),
+    ("max", ("kpi_latency_quantiles", "kpi_cpu_percent", "kpi_memory_percent")),
+    ("sum", ("kpi_endpoint_throughput",)),
+)
+_BANDS = """
+CASE WHEN value IS NULL OR isnan(value) THEN NULL
+     WHEN panel = 'kpi_service_status' THEN CASE WHEN value >= 1 THEN 'green' ELSE 'red' END
+     WHEN panel = 'kpi_uptime' THEN CASE WHEN value >= 99.95 THEN 'green'
+                                         WHEN value >= 99.5 THEN 'yellow' ELSE 'red' END
+     WHEN panel = 'kpi_error_percent' THEN CASE WHEN value >= 1 THEN 'red'
+                                                WHEN value >= 0.5 THEN 'yellow' ELSE 'green' END
+     WHEN panel = 'kpi_latency_p99' THEN CASE WHEN value >= 5 THEN 'red'
+                                              WHEN value >= 3 THEN 'yellow' ELSE 'green' END
+     WHEN panel = 'kpi_cpu_percent' THEN CASE WHEN value >= 85 THEN 'red'
+                                              WHEN value >= 70 THEN 'yellow' ELSE 'green' END
+     WHEN panel = 'kpi_memory_percent' THEN CASE WHEN value >= 90 THEN 'red'
+                                                 WHEN value >= 75 THEN 'yellow' ELSE 'green' END
+END"""
+
+DASHBOARD_PANELS_SQL = "WITH parts AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{panel}' AS panel, {series} AS series, eval_ts, value FROM ({sql})"
+    for panel, series, sql in _PANELS) + """),
+clean AS (SELECT panel, series, eval_ts,
+                 CASE WHEN value IS NULL OR isnan(value) THEN NULL ELSE value END AS value
+          FROM parts),
+red AS (SELECT panel, series,
+               arg_max(value, eval_ts) FILTER (WHERE value IS NOT NULL) AS "lastNotNull",
+               arg_max_null(value, eval_ts) AS "last", avg(value) AS "mean",
+               max(value) AS "max", sum(value) AS "sum"
+        FROM clean GROUP BY panel, series),
+picked AS (""" + "\nUNION ALL\n".join(
+    f"SELECT panel, series, '{r}' AS reducer, \"{r}\" AS value FROM red "
+    f"WHERE panel IN ({', '.join(repr(p) for p in panels)})" for r, panels in _REDUCERS) + f""")
+SELECT panel, series, reducer, value, {_BANDS} AS band FROM picked
+"""

@@ -72,7 +72,7 @@ def quantiles_cte(name: str, source: str, groups: str, qs: str) -> str:
 {name}_hit AS (SELECT m.*, q.q, q.q * m.total AS rnk,
                       row_number() OVER (PARTITION BY {part.replace('t', 'm.t', 1)}, q.q
                                          ORDER BY m.le) AS rn
-               FROM {name}_m2 m, (SELECT unnest({qs}) AS q) q WHERE m.c >= q.q * m.total),
+               FROM {name}_m2 m, (SELECT unnest({qs}::DOUBLE[]) AS q) q WHERE m.c >= q.q * m.total),
 {name}_top2 AS (SELECT {part}, le AS last_finite FROM {name}_m2 WHERE rdesc = 2),
 {name} AS (SELECT h.{part.replace(', ', ', h.')}, h.q,
                   CASE WHEN h.nb < 2 OR h.top <> 'inf'::DOUBLE OR h.total <= 0 THEN NULL
