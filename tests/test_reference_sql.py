@@ -72,6 +72,7 @@ CASES = [
     (aj.alert_evaluation, asql.ALERT_HISTORY_SQL),
     (aj.route_alerts, asql.ROUTED_ALERTS_SQL),
     (aj.render_annotations, asql.ANNOTATED_ALERTS_SQL),
+    (aj.humanize, asql.HUMANIZED_VALUES_SQL),
 ]
 
 

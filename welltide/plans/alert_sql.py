@@ -245,3 +245,27 @@ picked AS (""" + "\nUNION ALL\n".join(
     f"WHERE panel IN ({', '.join(repr(p) for p in panels)})" for r, panels in _REDUCERS) + f""")
 SELECT panel, series, reducer, value, {_BANDS} AS band FROM picked
 """
+
+
+def _si_scaled(source: str) -> str:
+    """``source`` with ``u`` and ``p``: the value divided (or multiplied) by 1000 while it stays
+    at or above 1000 (or below 1), and the SI prefix of the steps taken, one layer per step."""
+    sql = f"SELECT *, value AS u, '' AS p FROM ({source})"
+    for up, down in zip(("k", "M", "G", "T", "P", "E", "Z", "Y"),
+                        ("m", "µ", "n", "p", "f", "a", "z", "y")):
+        sql = (f"SELECT * REPLACE ("
+               f"CASE WHEN abs(value) >= 1 AND abs(u) >= 1000 THEN u / 1000 "
+               f"WHEN abs(value) < 1 AND abs(u) < 1 THEN u * 1000 ELSE u END AS u, "
+               f"CASE WHEN abs(value) >= 1 AND abs(u) >= 1000 THEN '{up}' "
+               f"WHEN abs(value) < 1 AND abs(u) < 1 THEN '{down}' ELSE p END AS p) FROM ({sql})")
+    return sql
+
+
+HUMANIZED_VALUES_SQL = f"""
+SELECT rule, instance, eval_ts, value,
+       CASE WHEN rule = 'alert_high_error_rate' THEN printf('%.4g', value * 100) || '%'
+            WHEN value = 0 THEN '0'
+            ELSE printf('%.4g', u) || p END AS value_text
+FROM ({_si_scaled(f"SELECT * FROM ({ALERT_HISTORY_SQL}) WHERE rule IN "
+                  "('alert_high_cpu', 'alert_high_error_rate') AND value IS NOT NULL")})
+"""
