@@ -73,6 +73,7 @@ CASES = [
     (aj.route_alerts, asql.ROUTED_ALERTS_SQL),
     (aj.render_annotations, asql.ANNOTATED_ALERTS_SQL),
     (aj.humanize, asql.HUMANIZED_VALUES_SQL),
+    (aj.notification_timeline, asql.NOTIFICATION_TIMELINE_SQL),
 ]
 
 

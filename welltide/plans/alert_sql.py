@@ -269,3 +269,66 @@ SELECT rule, instance, eval_ts, value,
 FROM ({_si_scaled(f"SELECT * FROM ({ALERT_HISTORY_SQL}) WHERE rule IN "
                   "('alert_high_cpu', 'alert_high_error_rate') AND value IS NOT NULL")})
 """
+
+NOTIFICATION_TIMELINE_SQL = f"""
+WITH RECURSIVE routed AS ({ROUTED_ALERTS_SQL}),
+runs AS (SELECT route, alertname, component, receiver, group_wait_s, repeat_interval_s,
+                epoch_us(min(eval_ts) FILTER (WHERE state = 'firing')) AS fired,
+                epoch_us(min(eval_ts) FILTER (WHERE state = 'resolved')) AS resolved
+         FROM routed GROUP BY route, alertname, component, receiver, group_wait_s,
+                               repeat_interval_s, rule, job, instance, active_at),
+ev AS (SELECT route, alertname, component, fired AS t, 1 AS fires, 0 AS resolves FROM runs
+       WHERE fired IS NOT NULL
+       UNION ALL
+       SELECT route, alertname, component, resolved, 0, 1 FROM runs
+       WHERE fired IS NOT NULL AND resolved IS NOT NULL),
+grp AS (SELECT DISTINCT route, alertname, component, receiver,
+               group_wait_s::BIGINT * 1000000 AS wait, repeat_interval_s::BIGINT * 1000000 AS rep
+        FROM runs WHERE fired IS NOT NULL),
+bounds AS (SELECT (epoch_us(min(ts)) // 86400000000) * 86400000000 AS o, epoch_us(max(ts)) AS hi
+           FROM samples),
+horizon AS (SELECT o + ((hi - o) // 30000000) * 30000000 AS h FROM bounds),
+flush(route, alertname, component, f, prev, lastn, kind, open_after) AS (
+  SELECT g.route, g.alertname, g.component, s.t0 + g.wait, NULL::BIGINT, NULL::BIGINT,
+         'firing',
+         (SELECT sum(fires) - sum(resolves) FROM ev e WHERE e.route = g.route
+            AND e.alertname = g.alertname AND e.component = g.component AND e.t <= s.t0 + g.wait)
+  FROM grp g, (SELECT route, alertname, component, min(t) AS t0 FROM ev WHERE fires = 1
+               GROUP BY ALL) s
+  WHERE s.route = g.route AND s.alertname = g.alertname AND s.component = g.component
+  UNION ALL
+  SELECT n.route, n.alertname, n.component, n.f, n.prev, n.lastn,
+         CASE WHEN n.fired > 0 THEN 'firing' WHEN n.resolved > 0 THEN 'resolved'
+              WHEN n.f - n.lastn >= n.rep THEN 'repeat' END,
+         n.open_after
+  FROM (
+    SELECT x.*, g.rep,
+           (SELECT coalesce(sum(fires), 0) FROM ev e WHERE e.route = x.route
+              AND e.alertname = x.alertname AND e.component = x.component
+              AND e.t > x.prev AND e.t <= x.f) AS fired,
+           (SELECT coalesce(sum(resolves), 0) FROM ev e WHERE e.route = x.route
+              AND e.alertname = x.alertname AND e.component = x.component
+              AND e.t > x.prev AND e.t <= x.f) AS resolved,
+           (SELECT coalesce(sum(fires) - sum(resolves), 0) FROM ev e WHERE e.route = x.route
+              AND e.alertname = x.alertname AND e.component = x.component
+              AND e.t <= x.f) AS open_after
+    FROM (
+      SELECT p.route, p.alertname, p.component, p.f AS prev,
+             CASE WHEN p.kind IS NOT NULL THEN p.f ELSE p.lastn END AS lastn,
+             CASE WHEN p.open_after > 0 THEN p.f + 300000000
+                  ELSE (SELECT min(t) FROM ev e WHERE e.route = p.route
+                          AND e.alertname = p.alertname AND e.component = p.component
+                          AND e.fires = 1 AND e.t > p.f) + g.wait END AS f,
+             p.open_after AS was_open
+      FROM flush p JOIN grp g USING (route, alertname, component)
+    ) x JOIN grp g USING (route, alertname, component)
+    WHERE x.f IS NOT NULL
+      AND (x.f <= (SELECT h FROM horizon)
+           OR EXISTS (SELECT 1 FROM ev e WHERE e.route = x.route AND e.alertname = x.alertname
+                        AND e.component = x.component AND e.t > x.prev))
+  ) n
+)
+SELECT g.receiver, f.alertname, f.component, f.route, make_timestamp(f.f) AS notify_ts, f.kind
+FROM flush f JOIN grp g USING (route, alertname, component)
+WHERE f.kind IS NOT NULL
+"""
