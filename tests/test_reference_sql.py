@@ -74,6 +74,8 @@ CASES = [
     (aj.render_annotations, asql.ANNOTATED_ALERTS_SQL),
     (aj.humanize, asql.HUMANIZED_VALUES_SQL),
     (aj.notification_timeline, asql.NOTIFICATION_TIMELINE_SQL),
+    (aj.notification_digest, asql.NOTIFICATION_OUTBOX_SQL),
+    (aj.alert_notifications, asql.NOTIFICATION_OUTBOX_SQL),
 ]
 
 

@@ -332,3 +332,44 @@ SELECT g.receiver, f.alertname, f.component, f.route, make_timestamp(f.f) AS not
 FROM flush f JOIN grp g USING (route, alertname, component)
 WHERE f.kind IS NOT NULL
 """
+
+_DESCRIPTIONS = """
+CASE rule
+  WHEN 'alert_service_down' THEN 'El servicio en ' || instance || ' no responde.'
+  WHEN 'alert_low_uptime' THEN 'Uptime actual: ' || pct || '. KPI objetivo: ≥ 99.5%'
+  WHEN 'alert_high_latency' THEN 'p99 = ' || hum || 's. KPI objetivo: < 5s durante 2+ minutos'
+  WHEN 'alert_high_error_rate' THEN 'Tasa de errores: ' || pct || '. KPI objetivo: < 1%'
+  WHEN 'alert_high_cpu' THEN 'CPU actual: ' || hum || '%.'
+  WHEN 'alert_high_memory' THEN 'Memoria usada: ' || hum || '%.'
+  WHEN 'alert_scrape_failed' THEN 'Job ' || job || ' no responde.'
+  WHEN 'alert_service_down_or_silent'
+    THEN 'El servicio en ' || instance || ' no responde durante al menos 1 minuto.'
+END"""
+
+_RUNS = f"""
+SELECT route, alertname, component, receiver, rule, job, instance,
+       min(eval_ts) FILTER (WHERE state = 'firing') AS fired,
+       min(eval_ts) FILTER (WHERE state = 'resolved') AS resolved,
+       arg_min(value, eval_ts) FILTER (WHERE state = 'firing') AS value
+FROM ({ROUTED_ALERTS_SQL})
+GROUP BY route, alertname, component, receiver, rule, job, instance, active_at
+"""
+
+NOTIFICATION_OUTBOX_SQL = f"""
+WITH tl AS ({NOTIFICATION_TIMELINE_SQL}),
+notes AS (SELECT *, lag(notify_ts) OVER (PARTITION BY route, alertname, component
+                                          ORDER BY notify_ts) AS prev FROM tl),
+scaled AS ({_si_scaled(f"SELECT * FROM ({_RUNS}) WHERE fired IS NOT NULL")}),
+runs AS (SELECT *, printf('%.4g', value * 100) || '%' AS pct,
+                CASE WHEN value = 0 THEN '0' ELSE printf('%.4g', u) || p END AS hum
+         FROM scaled),
+described AS (SELECT *, {_DESCRIPTIONS} AS description FROM runs)
+SELECT n.receiver, n.alertname, n.component, n.notify_ts, n.kind, n.alertname AS title,
+       coalesce(string_agg(d.description || chr(10), ''
+                           ORDER BY d.instance, d.rule, d.job, d.description), '') AS text
+FROM notes n LEFT JOIN described d
+  ON d.route = n.route AND d.alertname = n.alertname AND d.component = n.component
+ AND d.fired <= n.notify_ts
+ AND (d.resolved IS NULL OR n.prev IS NULL OR d.resolved > n.prev)
+GROUP BY n.receiver, n.alertname, n.component, n.notify_ts, n.kind
+"""
