@@ -47,6 +47,7 @@ CASES = [
     (mj.probe_uptime, msql.PROBE_UPTIME_SQL),
     (mj.attach_target_labels, msql.SAMPLES_WITH_TARGET_LABELS_SQL),
     (mj.counter_total, msql.API_SNAPSHOT_TOTALS_SQL),
+    (mj.exposition_render, msql.METRIC_TEXT_SQL),
     (mj.samples_merge, msql.DISTINCT_SAMPLES_SQL),
     (mj.samples_retention, msql.DISTINCT_SAMPLES_SQL),
     (aj.kpi_service_status, asql.SERVICE_STATUS_SQL),

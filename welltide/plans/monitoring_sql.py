@@ -269,3 +269,38 @@ SELECT make_timestamp(g.t) AS eval_ts, h.job, h.instance, 100.0 * avg(h.up) AS v
 FROM grid g JOIN health h ON h.s BETWEEN g.t - 86400000000 AND g.t
 GROUP BY g.t, h.job, h.instance
 """
+
+
+def _number(x: str) -> str:
+    return (f"CASE WHEN isnan({x}) THEN 'NaN' WHEN {x} = 'inf'::DOUBLE THEN '+Inf' "
+            f"WHEN {x} = '-inf'::DOUBLE THEN '-Inf' ELSE CAST({x} AS VARCHAR) END")
+
+
+def _escaped(x: str) -> str:
+    return f"replace(replace(replace({x}, '\\\\', '\\\\\\\\'), '\"', '\\\\\"'), chr(10), '\\\\n')"
+
+
+_LABEL_PARTS = ", ".join(
+    f"CASE WHEN {c} <> '' THEN '{c}=\"' || {_escaped(c)} || '\"' END"
+    for c in ("method", "endpoint", "status_code", "cpu", "mode"))
+
+METRIC_TEXT_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM samples),
+labelled AS (SELECT *, concat_ws(',', {_LABEL_PARTS},
+                                 CASE WHEN le IS NOT NULL THEN 'le="' || {_number('le')} || '"' END)
+                       AS lbl,
+                    regexp_replace(metric, '_(bucket|sum|count)$', '') AS family,
+                    CASE WHEN regexp_matches(metric, '_(bucket|sum|count)$') THEN 'histogram'
+                         WHEN suffix(metric, '_total') THEN 'counter' ELSE 'gauge' END AS type
+             FROM d),
+fam AS (SELECT instance, ts, family, max(type) AS type FROM labelled GROUP BY ALL)
+SELECT instance, make_timestamp(epoch_us(ts)) AS ts,
+       metric || CASE WHEN lbl <> '' THEN '{{' || lbl || '}}' ELSE '' END || ' '
+              || {_number('value')} AS line
+FROM labelled
+UNION ALL
+SELECT instance, make_timestamp(epoch_us(ts)), '# HELP ' || family || ' ' || family
+       || ' (archived sample)' FROM fam
+UNION ALL
+SELECT instance, make_timestamp(epoch_us(ts)), '# TYPE ' || family || ' ' || type FROM fam
+"""
