@@ -58,6 +58,16 @@ def _text_keys(samples: DataFrame, labels: Sequence[str]) -> tuple[DataFrame, li
     return samples, floats
 
 
+def _collapse_copies(samples: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """One row per series and ``ts`` before any window.
+
+    The aggregate collapses copies map-side, before its shuffle, so even a sample repeated a
+    huge number of times reaches its series' window as a handful of rows rather than filling
+    one task.
+    """
+    return samples.dropDuplicates([*labels, "ts"])
+
+
 def _restore(df: DataFrame, floats: list[str]) -> DataFrame:
     for name in floats:
         df = df.withColumn(name, F.col(name).cast("double"))
@@ -76,6 +86,7 @@ def instant(samples: DataFrame, grid: Grid, lookback_s: float = 300,
     """
     labels = list(labels)
     samples, floats = _text_keys(samples, labels)
+    samples = _collapse_copies(samples, labels)
     w = _by_series(labels)
     us = micros("ts")
     next_us = F.lead(us).over(w)
@@ -106,6 +117,7 @@ def range_window(samples: DataFrame, grid: Grid, width_s: float,
     """
     labels = list(labels)
     samples, floats = _text_keys(samples, labels)
+    samples = _collapse_copies(samples, labels)
     us = micros("ts")
     return _restore(_without_copies(samples, labels)
                     .select(*labels, "ts", "value",
@@ -150,6 +162,7 @@ def rate(samples: DataFrame, grid: Grid, width_s: float,
     """
     labels = list(labels)
     samples, floats = _text_keys(samples, labels)
+    samples = _collapse_copies(samples, labels)
     width_us = int(width_s * US)
     us = micros("ts")
     fanned = (counter_resets(samples, labels)
@@ -192,6 +205,7 @@ def avg_over_time(samples: DataFrame, grid: Grid, width_s: float,
     """
     labels = list(labels)
     samples, floats = _text_keys(samples, labels)
+    samples = _collapse_copies(samples, labels)
     width_us = int(width_s * US)
     w = Window.partitionBy(*labels).orderBy("us")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
