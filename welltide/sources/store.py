@@ -17,7 +17,7 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -61,7 +61,7 @@ def merge_into_store(spark: SparkSession, updates: DataFrame, store: str, key: S
     """
     key = list(key)
     fresh = updates.dropDuplicates(key).withColumn(DAY_COLUMN, utc_day(F.col(ts_column)))
-    if not _exists(spark, store):
+    if not path_exists(spark, store):
         write_table(fresh, store, [DAY_COLUMN])
         return
     days = [r[0] for r in fresh.select(DAY_COLUMN).distinct().collect()]
