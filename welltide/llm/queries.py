@@ -8,7 +8,7 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from welltide.llm import benchmark_matches, language, pieces, token_counts, token_files, warc
+from welltide.llm import benchmark_matches, language, pieces, repeated_passages, token_counts, token_files, warc
 from welltide.session import new_run_dir
 from welltide.sources.tables import read_table
 
@@ -44,6 +44,13 @@ def token_shards(spark: SparkSession, base: str, tokenizers: str | None = None,
             .withColumnRenamed("value", "ids_crc32"))
 
 
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Documents without the passages of 20 words or more that occur earlier, as counts and a digest."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return (repeated_passages.remove_repeats(docs)
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")))
+
+
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Predicted language of every document, by a model that has not seen the held-out fold."""
     docs = read_table(spark, base, "documents")
