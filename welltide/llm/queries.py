@@ -8,7 +8,8 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from welltide.llm import benchmark_matches, language, pieces, repeated_passages, token_counts, token_files, warc
+from welltide.llm import (benchmark_matches, language, pieces, repeated_passages, similar_documents, token_counts,
+                          token_files, warc)
 from welltide.session import new_run_dir
 from welltide.sources.tables import read_table
 
@@ -59,6 +60,11 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
                              model).drop("text")
 
 
+def similar_document_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return similar_documents.similar_groups(read_table(spark, base, "documents"), width=4, percent=85)
+
+
 def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and the number of edits."""
     return benchmark_matches.find_passages(read_table(spark, base, "documents"),
