@@ -8,7 +8,7 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from welltide.llm import (benchmark_matches, language, pieces, repeated_passages, similar_documents, token_counts,
+from welltide.llm import (benchmark_matches, katz, language, pieces, repeated_passages, similar_documents, token_counts,
                           token_files, warc)
 from welltide.session import new_run_dir
 from welltide.sources.tables import read_table
@@ -45,6 +45,13 @@ def token_shards(spark: SparkSession, base: str, tokenizers: str | None = None,
             .withColumnRenamed("value", "ids_crc32"))
 
 
+def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """Log probability of every document under a language model that has not seen the held-out fold."""
+    scored = katz.score_texts(read_table(spark, base, "documents"), _fold("doc_id", 7) != 2)
+    return scored.select("doc_id", (_fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """Documents without the passages of 20 words or more that occur earlier, as counts and a digest."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
