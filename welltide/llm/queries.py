@@ -8,8 +8,8 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from welltide.llm import (benchmark_matches, katz, language, pieces, repeated_passages, similar_documents, token_counts,
-                          token_files, warc)
+from welltide.llm import (benchmark_matches, katz, language, pieces, repeated_passages,
+                          similar_documents, similar_vectors, token_counts, token_files, warc)
 from welltide.session import new_run_dir
 from welltide.sources.tables import read_table
 
@@ -23,6 +23,11 @@ def _fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string")) % folds
 
 
+def similar_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.98 or more between neighbours."""
+    return similar_vectors.similar_vectors(read_table(spark, base, "embeddings"))
+
+
 def archived_pages(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Pages written to archives at ``out`` and read back: payload size and digest, and whether the
     record is stored in full or refers to another one."""
