@@ -65,7 +65,17 @@ class Bands:
             top.append(max(top[-1] + 1, top[-1] * 5 // 4))
         self.percent, self.top = percent, np.array(top)
         self.differ = 2 * self.top * (100 - percent) // (100 + percent)
-        self.blocks = self.differ + 2 + self.differ // 32
+        smallest = np.append(1, percent * (self.top[:-1] + 1) // 100)
+        self.blocks = np.array([self._enough(int(d), int(n)) for d, n in zip(self.differ, smallest)])
+
+    @staticmethod
+    def _enough(differ: int, size: int) -> int:
+        """Least number of blocks of which a set of ``size`` nearly always fills more than
+        ``differ``."""
+        blocks = (differ + 1) * np.linspace(1, 3, 201)
+        empty = blocks * np.exp(-size / blocks)
+        good = np.flatnonzero(blocks - empty - 3 * np.sqrt(empty) >= differ + 1)
+        return int(np.ceil(blocks[good[0] if len(good) else -1]))
 
     def of(self, size: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """Texts and their bands: each set's own, and the next one if that can hold a larger set
