@@ -213,19 +213,22 @@ def _distinct(values: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.nda
     return values[new], names[new]
 
 
-def _distance(a: str, b: str) -> Column:
-    """Hamming distance of two sketches."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+def _may_link(percent: int) -> Column:
+    """Whether sets ``a`` and ``b`` can be similar, by their sizes and the distance of their
+    sketches."""
+    distance = sum(F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(SKETCH_WORDS))
+    return ((100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+            & ((100 + percent) * distance <= (100 - percent) * (F.col("size_a") + F.col("size_b"))))
 
 
-def _verified(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _side(table: DataFrame, n: str, *columns: str) -> DataFrame:
+    """A table of sets as side ``n`` of a pair."""
+    return table.select(F.col("name").alias(n), *[F.col(c).alias(f"{c}_{n}") for c in columns])
+
+
+def _verified(close: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of set names whose similarity reaches ``percent``."""
-    side = lambda table, n, value: table.select(F.col("name").alias(n), *[F.col(v).alias(f"{v}_{n}") for v in value])
-    close = (pairs.join(side(sketches, "a", ["size", "sketch"]), "a").join(side(sketches, "b", ["size", "sketch"]), "b")
-             .where((100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-                    & ((100 + percent) * _distance("sketch_a", "sketch_b") <= (100 - percent) * (F.col("size_a") + F.col("size_b"))))
-             .select("a", "b"))
-    both = (close.join(side(sets, "a", ["shingles"]), "a").join(side(sets, "b", ["shingles"]), "b")
+    both = (close.join(_side(sets, "a", "shingles"), "a").join(_side(sets, "b", "shingles"), "b")
             .select("a", "b", F.size(F.array_intersect("shingles_a", "shingles_b")).alias("common"),
                     (F.size("shingles_a") + F.size("shingles_b")).alias("sizes")))
     return materialize(both.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common")))
@@ -241,9 +244,10 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     to. No link is missed. Texts without words link with nothing; a null key counts as larger than
     any other; rows with equal sets are one node of the graph, so copies cost nothing further.
 
-    Candidates are checked in two steps. First every set is compared with the least and greatest
-    set that share a block value with it. Then, for values whose sets still lie in different
-    components, the remaining pairs across those components.
+    Candidates are checked in two steps. First every set is compared with the most connected set
+    of each block value it has. Then, for values whose sets still lie in different components, the
+    remaining pairs across those components are compared by their sketches, and what passes by
+    their sets.
     """
     rows = docs.select(F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(int(NO_KEY))).alias("key"), F.col(f"`{text}`").alias("text"))
     profiles = materialize(_profiles(rows, width), "set-profiles")
@@ -263,20 +267,28 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     sets = materialize(rows.join(sketches.select("key").distinct(), "key", "left_semi").select("text")
                        .mapInArrow(sets_of, "name bigint, shingles array<bigint>")
                        .join(nodes, "name", "left_semi").dropDuplicates(["name"]), "shingle-sets")
-    ends = shared.groupBy("value").agg(F.min("name").alias("low"), F.max("name").alias("high"))
-    ends = materialize(ends, "block-ends")
-    stars = (shared.join(ends, "value").select("name", F.explode(F.array("low", "high")).alias("end"))
-             .where("name != end").select(F.least("name", "end").alias("a"), F.greatest("name", "end").alias("b")).distinct())
-    links = _verified(stars, sketches, sets, percent)
+    # An original shares more blocks with its altered copies than they share with each other, so the
+    # set with the most company is the one to compare the others with.
+    sizes = materialize(shared.groupBy("value").agg(F.count("*").alias("sharing")), "block-sizes")
+    company = materialize(shared.join(sizes, "value").groupBy("name").agg(F.sum("sharing").alias("company")), "set-company")
+    ranked = materialize(shared.join(company, "name"), "ranked-blocks")
+    centres = materialize(ranked.groupBy("value").agg(F.max(F.struct("company", "name")).alias("top"))
+                          .select("value", F.col("top.name").alias("centre")), "block-centres")
+    stars = (shared.join(centres, "value").where("name != centre")
+             .select(F.least("name", "centre").alias("a"), F.greatest("name", "centre").alias("b")).distinct())
+    close = (stars.join(_side(sketches, "a", "size", "sketch"), "a").join(_side(sketches, "b", "size", "sketch"), "b")
+             .where(_may_link(percent)).select("a", "b"))
+    links = _verified(close, sets, percent)
     roots = component_roots(links)
     placed = materialize(shared.join(roots, F.col("name") == F.col("node"), "left")
                          .select("value", "name", F.coalesce("root", "name").alias("root")), "placed-blocks")
     mixed = materialize(placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                         .where("low != high").select("value"), "mixed-blocks")
-    open_ = materialize(placed.join(mixed, "value"), "open-blocks")
-    left, right = (open_.select("value", F.col("name").alias(n), F.col("root").alias(f"root_{n}")) for n in "ab")
-    rest = left.join(right, "value").where("a < b and root_a != root_b").select("a", "b").distinct()
-    more = _verified(rest, sketches, sets, percent)
+    open_ = materialize(placed.join(mixed, "value").join(sketches.select("name", "size", "sketch"), "name"), "open-blocks")
+    left, right = (_side(open_, n, "value", "root", "size", "sketch") for n in "ab")
+    rest = (left.join(right, (F.col("value_a") == F.col("value_b")) & (F.col("a") < F.col("b"))
+                      & (F.col("root_a") != F.col("root_b")) & _may_link(percent)).select("a", "b").distinct())
+    more = _verified(rest, sets, percent)
     roots = component_roots(links.unionByName(more))
     members = profiles.join(roots, F.col("name") == F.col("node"), "left").select("key", "size", F.coalesce("root", "name").alias("root"))
     least = materialize(members.where("root is not null").groupBy("root").agg(F.min("key").alias("least")), "least-keys")
