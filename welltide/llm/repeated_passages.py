@@ -177,7 +177,8 @@ def repeated_ranges(docs: DataFrame, width: int = 20) -> DataFrame:
             identity = mix(wide.view(np.uint64).ravel() ^ mix(np.repeat(anchor[kept], n)))
             k, v, s = np.repeat(key[kept], n), np.repeat(version[kept], n), np.repeat(start[kept], n) + offset
             later, _ = _later(identity, k, s)
-            out.append(_ranges(k[later], v[later], s[later]))
+            if len(later):
+                out.append(_ranges(k[later], v[later], s[later]))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [[]] * 4
         return pa.Table.from_batches([batch_of(RANGE_NAMES, RANGE_KINDS, columns)])
 
