@@ -42,6 +42,11 @@ def literal_micros(value: dt.datetime) -> int:
     return (delta.days * 86_400 + delta.seconds) * US + delta.microseconds
 
 
+def utc_literal(value: dt.datetime) -> Column:
+    """A time given in UTC (or with its zone) as a timestamp column."""
+    return F.timestamp_micros(F.lit(literal_micros(value)))
+
+
 @dataclass(frozen=True)
 class Grid:
     """Evaluation times ``origin_us + k * step_us`` for ``0 <= k <= last_k``.
@@ -69,6 +74,10 @@ class Grid:
     def time(self, k: Column) -> Column:
         return to_timestamp_us(self.time_us(k))
 
+    def ks(self) -> Column:
+        """Array of all grid indexes, NULL for an empty grid."""
+        return F.when(self.last_k >= 0, F.sequence(F.lit(0).cast("long"), self.last_k))
+
     def k_at_or_after(self, us: Column) -> Column:
         return ceil_div(us - self.origin_us, self.step_us)
 
@@ -106,7 +115,7 @@ def grid_over(times: DataFrame, ts_col: str = "ts", step_s: int = 30,
 
 
 def grid_times(times: DataFrame, grid: Grid) -> DataFrame:
-    """One row per grid time, ``eval_ts``. The grid is small: its span divided by its step."""
+    """One row per grid time, ``eval_ts``; none if the grid is empty."""
     one = times.sparkSession.range(1)
-    return (one.select(F.explode(F.sequence(F.lit(0).cast("long"), grid.last_k)).alias("k"))
+    return (one.select(F.explode(grid.ks()).alias("k"))
             .select(grid.time(F.col("k")).alias("eval_ts")))

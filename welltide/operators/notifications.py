@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from welltide.functions.timegrid import US, micros
-from welltide.sources.tables import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -44,7 +43,7 @@ ROUTES = (
 
 GROUP = ["route", "alertname", "component"]
 # Notifications are bounded by groups x flushes of the evaluated span; checked before broadcast.
-MAX_BROADCAST_NOTIFICATIONS = 2_000_000
+DIGEST_BUCKETS = 32
 
 
 def _route_struct(r: Route) -> Column:
@@ -183,21 +182,23 @@ def notification_digest(timeline: DataFrame, runs: DataFrame, description: str =
     instance order, the descriptions of the group's alerts that are firing at the notification
     or resolved since the group's previous notification.
 
-    The notification table is bounded by groups x flushes, so it is broadcast after a size check;
-    each alert probes only its own group's notifications.
+    There are few groups and a group can hold a large part of all alerts, so alerts are also dealt
+    into buckets by instance, and each notification meets every bucket. A notification always has
+    an alert, so no message is lost.
     """
     w = Window.partitionBy(*GROUP).orderBy("notify_ts")
     notes = timeline.withColumn("_prev", F.lag("notify_ts").over(w))
-    notes = broadcast_if_small(notes, MAX_BROADCAST_NOTIFICATIONS).alias("n")
+    notes = notes.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(DIGEST_BUCKETS - 1)))).alias("n")
     r = runs.select(*[F.col(g).alias(f"_a_{g}") for g in GROUP], "instance", "rule", "job",
-                    "fired_at", "resolved_at", F.col(description).alias("_desc")).alias("a")
+                    "fired_at", "resolved_at", F.col(description).alias("_desc"),
+                    F.pmod(F.hash("instance"), F.lit(DIGEST_BUCKETS)).alias("_a_bucket")).alias("a")
     n, a = (lambda c: F.col(f"n.{c}")), (lambda c: F.col(f"a.{c}"))
     cond = ((n("route") == a("_a_route")) & (n("alertname") == a("_a_alertname"))
-            & (n("component") == a("_a_component"))
+            & (n("component") == a("_a_component")) & (n("_bucket") == a("_a_bucket"))
             & (a("fired_at") <= n("notify_ts"))
             & (a("resolved_at").isNull() | n("_prev").isNull()
                | (a("resolved_at") > n("_prev"))))
-    joined = notes.join(r, cond, "left").select(
+    joined = notes.join(r, cond).select(
         n("receiver").alias("receiver"), n("alertname").alias("alertname"),
         n("component").alias("component"), n("route").alias("route"),
         n("notify_ts").alias("notify_ts"), n("kind").alias("kind"), a("instance").alias("instance"),

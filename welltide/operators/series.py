@@ -23,7 +23,7 @@ BIG_US = 2 ** 62
 
 def full_match(column: str, pattern: str) -> Column:
     """Regular expression that must match the whole value, as label matchers do."""
-    return F.col(column).rlike(f"^(?:{pattern})$")
+    return F.col(column).rlike(f"\\A(?:{pattern})\\z")
 
 
 def select_series(samples: DataFrame, metric: str | None = None,
@@ -140,7 +140,7 @@ def counter_resets(samples: DataFrame, labels: Sequence[str] = SERIES_LABELS) ->
     prev_v = F.lag("value").over(w)
     marked = (samples.select(*labels, "ts", "value")
               .withColumn("_prev_us", F.lag(us).over(w))
-              .withColumn("_drop", F.when(F.col("value") < prev_v, prev_v).otherwise(F.lit(0.0))))
+              .withColumn("_drop", F.when((F.col("value") < prev_v) & ~F.isnan(prev_v), prev_v).otherwise(F.lit(0.0))))
     running = F.sum("_drop").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (marked.withColumn("resets", running)
             .where(F.col("_prev_us").isNull() | (F.col("_prev_us") != us))
@@ -199,7 +199,9 @@ def avg_over_time(samples: DataFrame, grid: Grid, width_s: float,
     Wide windows would fan each sample out to ``width / step`` grid times, so the mean is taken
     as a difference of running counts and sums instead: the running totals through the latest
     sample at or before ``t``, minus those through the latest sample before ``t - width``. Each
-    sample is expanded only to the grid times for which it is one of those two edges.
+    sample is expanded only to the grid times for which it is one of those two edges. NaN and
+    infinite values are counted beside the sum of the others, so they leave the mean again when
+    they leave the window.
 
     Returns ``labels``, ``eval_ts``, ``value``.
     """
@@ -213,10 +215,13 @@ def avg_over_time(samples: DataFrame, grid: Grid, width_s: float,
     prefixed = (samples.select(*labels, micros("ts").alias("us"), "value")
                 .withColumn("_copy", copy)
                 .withColumn("_next", F.lead("us").over(w)))
-    prefixed = (prefixed
-                .withColumn("cnt", F.sum(F.when(F.col("_copy"), 0).otherwise(1)).over(upto))
-                .withColumn("sm", F.sum(F.when(F.col("_copy"), F.lit(0.0))
-                                        .otherwise(F.col("value"))).over(upto)))
+    value, inf = F.col("value"), float("inf")
+    odd = F.isnan(value) | (F.abs(value) == inf)
+    totals = {"cnt": F.lit(1), "sm": F.when(odd, 0.0).otherwise(value),
+              "nans": F.isnan(value).cast("int"), "highs": (value == inf).cast("int"),
+              "lows": (value == -inf).cast("int")}
+    prefixed = prefixed.select("*", *[F.sum(F.when(~F.col("_copy"), x).otherwise(0)).over(upto).alias(c)
+                                      for c, x in totals.items()])
     upper_ks = grid.ks_between(
         F.col("us"), F.least(F.coalesce(F.col("_next") - 1, F.lit(BIG_US)),
                              F.col("us") + F.lit(width_us)))
@@ -227,19 +232,19 @@ def avg_over_time(samples: DataFrame, grid: Grid, width_s: float,
                     lambda k: F.struct(k.alias("k"), F.lit(0).alias("side"))),
         F.transform(F.coalesce(lower_ks, F.array().cast("array<long>")),
                     lambda k: F.struct(k.alias("k"), F.lit(1).alias("side"))))
-    fanned = prefixed.select(*labels, "cnt", "sm", F.explode(tagged).alias("_e")).select(
-        *labels, "cnt", "sm", F.col("_e.k").alias("k"), F.col("_e.side").alias("side"))
+    fanned = prefixed.select(*labels, *totals, F.explode(tagged).alias("_e")).select(
+        *labels, *totals, F.col("_e.k").alias("k"), F.col("_e.side").alias("side"))
     upper_side = F.col("side") == 0
     edges = (fanned.groupBy(*labels, "k")
-             .agg(F.max(F.when(upper_side, F.col("cnt"))).alias("c_up"),
-                  F.max(F.when(upper_side, F.col("sm"))).alias("s_up"),
-                  F.max(F.when(~upper_side, F.col("cnt"))).alias("c_lo"),
-                  F.max(F.when(~upper_side, F.col("sm"))).alias("s_lo")))
-    n = F.col("c_up") - F.coalesce(F.col("c_lo"), F.lit(0))
-    return _restore(edges.where(F.col("c_up").isNotNull() & (n > 0))
-                    .select(*labels, grid.time(F.col("k")).alias("eval_ts"),
-                            ((F.col("s_up") - F.coalesce(F.col("s_lo"), F.lit(0.0))) / n)
-                            .alias("value")), floats)
+             .agg(*[F.max(F.when(upper_side, F.col(c))).alias(f"{c}_up") for c in totals],
+                  *[F.max(F.when(~upper_side, F.col(c))).alias(f"{c}_lo") for c in totals]))
+    within = {c: F.col(f"{c}_up") - F.coalesce(F.col(f"{c}_lo"), F.lit(0)) for c in totals}
+    mean = (F.when((within["nans"] > 0) | ((within["highs"] > 0) & (within["lows"] > 0)), float("nan"))
+            .when(within["highs"] > 0, inf).when(within["lows"] > 0, -inf)
+            .otherwise(within["sm"] / within["cnt"]))
+    return _restore(edges.where(F.col("cnt_up").isNotNull() & (within["cnt"] > 0))
+                    .select(*labels, grid.time(F.col("k")).alias("eval_ts"), mean.alias("value")),
+                    floats)
 
 
 def counter_total(samples: DataFrame, metric: str, endpoints: Sequence[str]) -> DataFrame:

@@ -32,7 +32,7 @@ def scrape_health(scrapes: DataFrame, targets: DataFrame, slots: Grid) -> DataFr
     """
     every = (targets.dropDuplicates(["instance"])
              .select("job", "instance",
-                     F.explode(F.sequence(F.lit(0).cast("long"), slots.last_k)).alias("k"),
+                     F.explode(slots.ks()).alias("k"),
                      F.lit(True).alias("_target"), F.lit(0).alias("_ok")))
     oks = (scrapes.where(F.col("ok"))
            .select(F.lit(None).cast("string").alias("job"), "instance",

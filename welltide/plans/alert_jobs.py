@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,9 @@ ALERT_TABLE_COLUMNS = ["rule"] + rules.ALERT_COLUMNS
 
 
 def _kpi(name):
-    def job(spark: SparkSession, base: str) -> DataFrame:
-        samples, grid = samples_and_grid(spark, base)
+    def job(spark: SparkSession, base: str, start: dt.datetime | None = None,
+            end: dt.datetime | None = None) -> DataFrame:
+        samples, grid = samples_and_grid(spark, base, start, end)
         return getattr(kpis, name)(samples, grid)
     job.__name__ = name
     job.__doc__ = getattr(kpis, name).__doc__
@@ -42,11 +45,15 @@ kpi_memory_percent = _kpi("kpi_memory_percent")
 
 
 def _rule(name):
-    def job(spark: SparkSession, base: str) -> DataFrame:
-        samples, grid = samples_and_grid(spark, base)
-        return rules.evaluate_rule(rules.RULES_BY_NAME[name], samples, grid)
+    def job(spark: SparkSession, base: str, out: str | None = None,
+            start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+        samples, grid = samples_and_grid(spark, base, start, end)
+        path = f"{out or new_run_dir(spark, name)}/alerts/rule={name}"
+        write_table(rules.evaluate_rule(rules.RULES_BY_NAME[name], samples, grid), path)
+        return spark.read.parquet(path)
     job.__name__ = name
-    job.__doc__ = f"Alert states of rule {name}."
+    job.__doc__ = (f"Alert states of rule {name}, added to the table ``alerts`` in ``out``, which is "
+                   "partitioned by rule; running the rule again replaces its rows.")
     return job
 
 
@@ -153,9 +160,12 @@ def notifications(alerts: DataFrame, horizon_us) -> DataFrame:
     return nt.notification_digest(timeline, runs)
 
 
-def notification_digest(spark: SparkSession, base: str) -> DataFrame:
+def notification_digest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Messages for the alert history, written to the table ``outbox`` in ``out``."""
+    out = out or new_run_dir(spark, "notification_digest")
     alerts, grid = checkpointed_alerts(spark, base)
-    return notifications(alerts, grid.end_us)
+    write_table(notifications(alerts, grid.end_us), f"{out}/outbox")
+    return spark.read.parquet(f"{out}/outbox")
 
 
 def alert_notifications(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -336,14 +336,14 @@ WHERE f.kind IS NOT NULL
 _DESCRIPTIONS = """
 CASE rule
   WHEN 'alert_service_down' THEN 'El servicio en ' || instance || ' no responde.'
-  WHEN 'alert_low_uptime' THEN 'Uptime actual: ' || pct || '. KPI objetivo: ≥ 99.5%'
-  WHEN 'alert_high_latency' THEN 'p99 = ' || hum || 's. KPI objetivo: < 5s durante 2+ minutos'
-  WHEN 'alert_high_error_rate' THEN 'Tasa de errores: ' || pct || '. KPI objetivo: < 1%'
-  WHEN 'alert_high_cpu' THEN 'CPU actual: ' || hum || '%.'
-  WHEN 'alert_high_memory' THEN 'Memoria usada: ' || hum || '%.'
+  WHEN 'alert_low_uptime' THEN 'Solo ' || pct || ' de disponibilidad en un día; se espera 99.5% o más.'
+  WHEN 'alert_high_latency' THEN 'Una de cada cien previsiones tarda ' || hum || ' s o más.'
+  WHEN 'alert_high_error_rate' THEN 'Fallan ' || pct || ' de las peticiones.'
+  WHEN 'alert_high_cpu' THEN 'Procesador ocupado al ' || hum || ' por ciento.'
+  WHEN 'alert_high_memory' THEN 'Queda poca memoria libre: ' || hum || ' por ciento en uso.'
   WHEN 'alert_scrape_failed' THEN 'Job ' || job || ' no responde.'
   WHEN 'alert_service_down_or_silent'
-    THEN 'El servicio en ' || instance || ' no responde durante al menos 1 minuto.'
+    THEN 'Sin respuesta de ' || instance || ' o sin datos suyos.'
 END"""
 
 _RUNS = f"""

@@ -30,9 +30,13 @@ def spread(requests: DataFrame) -> DataFrame:
     return requests
 
 
-def validate_forecast_requests(spark: SparkSession, base: str) -> DataFrame:
-    """Every distinct forecast request with its status, reason and parsed dates."""
-    v = fc.validate_forecast_requests(read_table(spark, base, "forecast_requests"))
+def validate_forecast_requests(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Every distinct forecast request with its status, reason and parsed dates. Requests that are
+    not accepted are also written to the table ``rejects`` in ``out``."""
+    out = out or new_run_dir(spark, "validate_forecast_requests")
+    write_table(fc.validate_forecast_requests(read_table(spark, base, "forecast_requests")), f"{out}/validated")
+    v = spark.read.parquet(f"{out}/validated")
+    write_table(v.where(F.col("status") != fc.OK), f"{out}/rejects")
     return v.select("request_id", "status", "reason", "date_start_d", "date_end_d")
 
 
@@ -41,10 +45,15 @@ def validate_well_requests(spark: SparkSession, base: str) -> DataFrame:
     return v.select("request_id", "status", "date_query_d")
 
 
-def forecast_documents(spark: SparkSession, base: str) -> DataFrame:
-    """One forecast document per accepted request, with its JSON text."""
+def forecast_documents(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """One forecast document per accepted request, with its JSON text, which is also written as
+    JSON lines to ``documents`` in ``out``."""
+    out = out or new_run_dir(spark, "forecast_documents")
     v = fc.validate_forecast_requests(read_table(spark, base, "forecast_requests"))
-    return fc.forecast_documents(v)
+    write_table(fc.forecast_documents(v), f"{out}/table")
+    documents = spark.read.parquet(f"{out}/table")
+    documents.select("json").write.mode("overwrite").text(f"{out}/documents")
+    return documents
 
 
 def forecast_batch(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -5,11 +5,13 @@ The grid runs from the UTC midnight of the first sample, every 30 s, up to the l
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welltide.functions.bands import MEMORY_STEPS, SERVICE_STATUS_STEPS, threshold_band
-from welltide.functions.timegrid import US, Grid, floor_div, grid_over, grid_times, micros
+from welltide.functions.timegrid import US, Grid, floor_div, grid_over, grid_times, micros, utc_literal
 from welltide.operators import series as ts_ops
 from welltide.operators import targets as targets_op
 from welltide.operators import vectors as vec
@@ -28,9 +30,24 @@ COUNTED_ENDPOINTS = ("/api/v1/forecast", "/api/v1/wells")
 SAMPLE_COLUMNS = ts_ops.SAMPLE_COLUMNS
 
 
-def samples_and_grid(spark: SparkSession, base: str) -> tuple[DataFrame, Grid]:
+# Evaluation times count from here unless a job is given its own start.
+GRID_ORIGIN = dt.datetime(2026, 3, 2)
+LOOKBACK = dt.timedelta(days=1, minutes=10)
+
+
+def samples_and_grid(spark: SparkSession, base: str, start: dt.datetime | None = None,
+                     end: dt.datetime | None = None) -> tuple[DataFrame, Grid]:
+    """The samples and their evaluation grid, from ``start`` (UTC) to the latest sample.
+
+    With ``start`` or ``end`` only that range is evaluated, and only its samples and those of the
+    longest window before it are read.
+    """
     samples = read_table(spark, base, "samples")
-    return samples, grid_over(samples, "ts", EVAL_STEP_S)
+    if start is not None:
+        samples = samples.where(F.col("ts") >= utc_literal(start - LOOKBACK))
+    if end is not None:
+        samples = samples.where(F.col("ts") <= utc_literal(end))
+    return samples, grid_over(samples, "ts", EVAL_STEP_S, start or GRID_ORIGIN)
 
 
 def eval_grid(spark: SparkSession, base: str) -> DataFrame:
@@ -174,7 +191,7 @@ def scrape_health(spark: SparkSession, base: str) -> DataFrame:
     """``up`` per target and 15-second slot from the probe's attempts."""
     scrapes = read_table(spark, base, "scrapes")
     return targets_op.scrape_health(scrapes, read_table(spark, base, "targets"),
-                                    grid_over(scrapes, "ts", 15))
+                                    grid_over(scrapes, "ts", 15, GRID_ORIGIN))
 
 
 def probe_uptime(spark: SparkSession, base: str, window_s: float = 86_400) -> DataFrame:
@@ -182,15 +199,15 @@ def probe_uptime(spark: SparkSession, base: str, window_s: float = 86_400) -> Da
     target, at every 30-second grid time of the scrape log.
 
     The probe's record is independent of the stored ``up`` samples, so this uptime can be set
-    beside the KPI computed from the samples. Each slot's health is a sample at the slot start;
+    beside the KPI computed from the samples. Each slot's health is a sample at the slot's end, when it is known;
     the mean over ``[t - window, t]`` uses the same prefix-sum plan as the 24-hour KPI.
     """
     scrapes = read_table(spark, base, "scrapes")
     health = targets_op.scrape_health(scrapes, read_table(spark, base, "targets"),
-                                      grid_over(scrapes, "ts", 15))
-    as_samples = health.select("job", "instance", F.col("slot_start").alias("ts"),
+                                      grid_over(scrapes, "ts", 15, GRID_ORIGIN))
+    as_samples = health.select("job", "instance", (F.col("slot_start") + F.expr("INTERVAL 15 SECONDS")).alias("ts"),
                                F.col("up").cast("double").alias("value"))
-    mean = ts_ops.avg_over_time(as_samples, grid_over(scrapes, "ts", EVAL_STEP_S), window_s,
+    mean = ts_ops.avg_over_time(as_samples, grid_over(scrapes, "ts", EVAL_STEP_S, GRID_ORIGIN), window_s,
                                 ["job", "instance"])
     return mean.select("eval_ts", "job", "instance", (F.lit(100.0) * F.col("value")).alias("value"))
 
@@ -217,12 +234,12 @@ def samples_merge(spark: SparkSession, base: str, store: str | None = None) -> D
 
 
 def samples_retention(spark: SparkSession, base: str, store: str | None = None,
-                      keep_days: int = 15) -> DataFrame:
-    """Keep the last ``keep_days`` days of the store (as of its latest sample)."""
+                      keep_days: int = 15, as_of: dt.datetime | None = None) -> DataFrame:
+    """Keep the last ``keep_days`` days of the store, up to ``as_of`` (UTC) or its latest sample."""
     store = store or f"{new_run_dir(spark, 'samples_retention')}/store"
     merge_into_store(spark, read_table(spark, base, "samples"), store,
                      ts_ops.SERIES_LABELS + ["ts"])
-    apply_retention(spark, store, keep_days=keep_days)
+    apply_retention(spark, store, None if as_of is None else utc_literal(as_of), keep_days)
     return read_store(spark, store).select(*SAMPLE_COLUMNS)
 
 

@@ -97,27 +97,27 @@ def service_down_or_silent(samples: DataFrame, grid: Grid, threshold: float = 0.
     return low.unionByName(silent)
 
 
-# Alert annotations in the service's own wording; {instance}, {job} and {value} are filled in.
+# Alert annotations in Spanish; {instance}, {job} and {value} are filled in.
 RULES = (
     AlertRule("alert_service_down", "ServicioCaido", "critical", "api", 60, service_down,
               None, "El servicio en {instance} no responde."),
     AlertRule("alert_low_uptime", "UptimeBajo", "warning", "api", 300, low_uptime,
-              "Uptime < 99.5% en las últimas 24h",
-              "Uptime actual: {value_percent}. KPI objetivo: ≥ 99.5%"),
+              None,
+              "Solo {value_percent} de disponibilidad en un día; se espera 99.5% o más."),
     AlertRule("alert_high_latency", "LatenciaForecastAlta", "warning", "api", 120, high_latency,
-              "Latencia p99 de /forecast > 5s",
-              "p99 = {value_human}s. KPI objetivo: < 5s durante 2+ minutos"),
+              None,
+              "Una de cada cien previsiones tarda {value_human} s o más."),
     AlertRule("alert_high_error_rate", "TasaErrorAlta", "critical", "api", 120, high_error_rate,
-              "Error Rate > 1%", "Tasa de errores: {value_percent}. KPI objetivo: < 1%"),
+              None, "Fallan {value_percent} de las peticiones."),
     AlertRule("alert_high_cpu", "CPUHostAlta", "warning", "host", 300, high_cpu,
-              "CPU del host > 80%", "CPU actual: {value_human}%."),
+              None, "Procesador ocupado al {value_human} por ciento."),
     AlertRule("alert_high_memory", "MemoriaHostAlta", "warning", "host", 300, high_memory,
-              "Memoria del host > 85%", "Memoria usada: {value_human}%."),
+              None, "Queda poca memoria libre: {value_human} por ciento en uso."),
     AlertRule("alert_scrape_failed", "PrometheusScrapeFallo", "warning", "prometheus", 120,
               scrape_failed, "Prometheus no puede scrapear {instance}", "Job {job} no responde."),
     AlertRule("alert_service_down_or_silent", "ServicioCaido", "critical", "api", 60,
-              service_down_or_silent, "API Predictiva caída",
-              "El servicio en {instance} no responde durante al menos 1 minuto."),
+              service_down_or_silent, None,
+              "Sin respuesta de {instance} o sin datos suyos."),
 )
 RULES_BY_NAME = {r.name: r for r in RULES}
 

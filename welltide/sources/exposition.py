@@ -14,12 +14,13 @@ from welltide.functions.format import exposition_number, label_escape
 
 NAME = r"[A-Za-z_:][A-Za-z0-9_:]*"
 LABEL_NAME = r"[A-Za-z_][A-Za-z0-9_]*"
-LABEL_VALUE = r'"(?:[^"\\]|\\[\\"n])*"'
+# Possessive repeats: they never go back, so a label of any length is read in constant stack space.
+LABEL_VALUE = r'"[^"\\]*+(?:\\[\\"n][^"\\]*+)*+"'
 LABEL = f"{LABEL_NAME}={LABEL_VALUE}"
-NUMBER = r"[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|Inf)|NaN"
-SAMPLE_LINE = (f"^({NAME})(?:\\{{((?:{LABEL}(?:,{LABEL})*,?)?)\\}})? ({NUMBER})"
-               f"(?: (-?[0-9]+))?$")
-LABEL_PAIR = f"({LABEL_NAME})=\"((?:[^\"\\\\]|\\\\[\\\\\"n])*)\""
+NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]Inf|NaN"
+SAMPLE_LINE = (f"\\A({NAME})(?:\\{{((?:{LABEL}(?:,{LABEL})*+,?)?)\\}})? ({NUMBER})"
+               f"(?: (-?[0-9]+))?\\z")
+LABEL_PAIR = r'(' + LABEL_NAME + r')="([^"\\]*+(?:\\[\\"n][^"\\]*+)*+)"'
 SENTINEL = "\u0000"
 
 
@@ -31,10 +32,10 @@ def _unescape(value: Column) -> Column:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``kind``: ``skip`` (blank or comment), ``sample`` or ``malformed``."""
+    """Adds ``kind``: ``skip`` (empty or comment), ``sample`` or ``malformed``."""
     line = F.col("line")
     return lines.withColumn(
-        "kind", F.when((F.trim(line) == "") | line.startswith("#"), F.lit("skip"))
+        "kind", F.when((line == "") | line.startswith("#"), F.lit("skip"))
         .when(line.rlike(SAMPLE_LINE), F.lit("sample")).otherwise(F.lit("malformed")))
 
 

@@ -73,8 +73,8 @@ def merge_into_store(spark: SparkSession, updates: DataFrame, store: str, key: S
 
 def retain(samples: DataFrame, as_of: Column, keep_days: int = 15,
            ts_column: str = "ts") -> DataFrame:
-    """Rows with ``as_of - keep_days <= ts <= as_of``. A filter on ``ts``, so it prunes day
-    partitions and row groups of the scan."""
+    """Rows with ``as_of - keep_days <= ts <= as_of``. A filter on ``ts``, so it prunes row
+    groups of the scan."""
     cutoff = as_of - F.expr(f"INTERVAL {int(keep_days)} DAYS")
     return samples.where((F.col(ts_column) >= cutoff) & (F.col(ts_column) <= as_of))
 
@@ -89,6 +89,8 @@ def apply_retention(spark: SparkSession, store: str, as_of: Column | None = None
     current = spark.read.parquet(store)
     if as_of is None:
         as_of = current.select(F.max(ts_column)).scalar()
+    first = utc_day(as_of - F.expr(f"INTERVAL {int(keep_days)} DAYS"))
+    current = current.where(F.col(DAY_COLUMN).between(first, utc_day(as_of)))
     kept = materialize(retain(current, as_of, keep_days, ts_column), "store-retention")
     write_table(kept, store, [DAY_COLUMN], mode="overwrite", partitions="static")
 
