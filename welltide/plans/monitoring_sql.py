@@ -266,7 +266,7 @@ health AS (SELECT tg.job, tg.instance, sl.s,
                        THEN 1.0 ELSE 0.0 END AS up
            FROM tg, slots sl)
 SELECT make_timestamp(g.t) AS eval_ts, h.job, h.instance, 100.0 * avg(h.up) AS value
-FROM grid g JOIN health h ON h.s BETWEEN g.t - 86400000000 AND g.t
+FROM grid g JOIN health h ON h.s + 15000000 BETWEEN g.t - 86400000000 AND g.t
 GROUP BY g.t, h.job, h.instance
 """
 
