@@ -278,8 +278,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
              .select(F.least("name", "centre").alias("a"), F.greatest("name", "centre").alias("b")).distinct())
     close = (stars.join(_side(sketches, "a", "size", "sketch"), "a").join(_side(sketches, "b", "size", "sketch"), "b")
              .where(_may_link(percent)).select("a", "b"))
-    links = _verified(close, sets, percent)
-    roots = component_roots(links)
+    roots = component_roots(_verified(close, sets, percent))
     placed = materialize(shared.join(roots, F.col("name") == F.col("node"), "left")
                          .select("value", "name", F.coalesce("root", "name").alias("root")), "placed-blocks")
     mixed = materialize(placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high"))
@@ -289,7 +288,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     rest = (left.join(right, (F.col("value_a") == F.col("value_b")) & (F.col("a") < F.col("b"))
                       & (F.col("root_a") != F.col("root_b")) & _may_link(percent)).select("a", "b").distinct())
     more = _verified(rest, sets, percent)
-    roots = component_roots(links.unionByName(more))
+    roots = component_roots(roots.toDF("a", "b").unionByName(more))
     members = profiles.join(roots, F.col("name") == F.col("node"), "left").select("key", "size", F.coalesce("root", "name").alias("root"))
     least = materialize(members.where("root is not null").groupBy("root").agg(F.min("key").alias("least")), "least-keys")
     return (members.join(least, "root", "left")
