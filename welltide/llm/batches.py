@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import pickle
 from collections.abc import Iterable, Iterator
 
@@ -51,3 +52,14 @@ def unpack(data: bytes) -> tuple[np.ndarray, ...]:
 
 def batch_of(names: list[str], kinds: list[pa.DataType], columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+
+def load_tokenizer(tokenizer_file: str):
+    """The tokenizer of a ``tokenizers`` file, without truncation or padding. Spark keeps every core
+    busy with a task, where the library's own threads would only wait for each other."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from welltide.llm.batches import small_batches, texts
+from welltide.llm.batches import load_tokenizer, small_batches, texts
 from welltide.llm.wavelet import WaveletMatrix
 from welltide.sources.store import materialize
 
@@ -32,10 +32,7 @@ class WordEncoder:
     """Token ids of a lower-casing tokenizer that drops white space, through a cache of words."""
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = load_tokenizer(tokenizer_file)
         self.planes = (self.tokenizer.get_vocab_size() - 1).bit_length()
         self.dtype = np.uint16 if self.planes <= 16 else np.uint32
         self.by_word = {}
