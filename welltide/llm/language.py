@@ -7,6 +7,7 @@ back to its character n-grams: the longest length of which any n-gram is known d
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -29,41 +30,45 @@ def grams(word: str, n: int) -> list[str]:
     return [marked[i:i + n] for i in range(len(marked) - n + 1)]
 
 
-class Frequencies:
-    """Log of the smoothed share that each entry has in each language."""
-
-    def __init__(self, entries: list[str], counts: np.ndarray):
-        smoothed = counts + 0.5
-        self.row = {e: i for i, e in enumerate(entries)}
-        self.log = np.log(smoothed / smoothed.sum(axis=0)).astype(np.float32)
-
-    def __getitem__(self, entries: list[str]) -> np.ndarray:
-        """Rows of the known ones among ``entries``."""
-        return self.log[[r for e in entries if (r := self.row.get(e)) is not None]]
+def log_shares(counts: np.ndarray) -> np.ndarray:
+    """Log of the smoothed share that each row has in each column."""
+    smoothed = counts + 0.5
+    return np.log(smoothed / smoothed.sum(axis=0)).astype(np.float32)
 
 
 class LanguageModel:
-    """Frequencies by language of words, and of the n-grams of those words for each length."""
+    """Log frequencies by language of words, and of the n-grams of those words among all of the
+    same length."""
 
     def __init__(self, languages: list[str], words: list[str], counts: np.ndarray):
         self.languages = languages
-        self.words = Frequencies(words, counts)
-        self.grams = []
+        self.words, self.word_logs = {w: i for i, w in enumerate(words)}, log_shares(counts)
+        self.grams, logs = {}, []
         for n in range(1, LONGEST + 1):
-            of_word = [grams(w, n) for w in words]
-            row = {g: i for i, g in enumerate(sorted(set().union(*of_word)))}
-            table = np.zeros((len(row), len(languages)))
-            np.add.at(table, np.array([row[g] for gs in of_word for g in gs], int),
-                      np.repeat(counts, [len(gs) for gs in of_word], axis=0))
-            self.grams.append(Frequencies(list(row), table))
-
-    def score_word(self, word: str) -> np.ndarray:
-        if len(found := self.words[[word]]):
-            return found[0]
-        for n in range(LONGEST, 0, -1):
-            if len(found := self.grams[n - 1][grams(word, n)]):
-                return found.mean(axis=0)
-        return np.zeros(len(self.languages), np.float32)
+            first, rows, sizes = len(self.grams), array("i"), []
+            for w in words:
+                found = grams(w, n)
+                rows.extend(self.grams.setdefault(g, len(self.grams)) for g in found)
+                sizes.append(len(found))
+            rows = np.array(rows, np.int64) - first
+            table = np.zeros((len(self.grams) - first, len(languages)))
+            for i in range(len(languages)):
+                table[:, i] = np.bincount(rows, np.repeat(counts[:, i], sizes), len(table))
+            logs.append(log_shares(table))
+        self.gram_logs = np.concatenate(logs)
+
+    def score_unseen(self, words: list[str]) -> np.ndarray:
+        """Scores by language of words that the model doesn't know: the mean of their longest known
+        n-grams. The mark of a word's start is an n-gram that every model knows."""
+        rows, sizes, look_up = [], [], self.grams.get
+        for word in words:
+            for n in range(LONGEST, 0, -1):
+                if found := [r for g in grams(word, n) if (r := look_up(g)) is not None]:
+                    break
+            rows += found
+            sizes.append(len(found))
+        starts = np.cumsum([0, *sizes[:-1]])
+        return np.add.reduceat(self.gram_logs[rows], starts) / np.array(sizes, np.float32)[:, None]
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
@@ -92,12 +97,14 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
     counts = (chosen.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
               .mapInArrow(count, "lang string, word string, n long")
               .groupBy("word", "lang").agg(F.sum("n").alias("n"))
-              .groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"),
-                                   F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "word").limit(max_words).collect())
-    languages = sorted({x for r in counts for x in r.by_lang})
-    table = np.array([[r.by_lang.get(x, 0) for x in languages] for r in counts], float)
-    return LanguageModel(languages, [r.word for r in counts], table.reshape(len(counts), len(languages)))
+              .groupBy("word").agg(F.collect_list(F.struct("lang", "n")).alias("by_lang"), F.sum("n").alias("total"))
+              .orderBy(F.desc("total"), "word").limit(max_words).select("word", F.inline("by_lang")).toArrow())
+    word, language = (counts.column(c).combine_chunks().dictionary_encode() for c in ("word", "lang"))
+    languages = sorted(language.dictionary.to_pylist())
+    column = np.array([languages.index(x) for x in language.dictionary.to_pylist()], int)
+    table = np.zeros((len(word.dictionary), len(languages)))
+    table[word.indices.to_numpy(), column[language.indices.to_numpy()]] = counts.column("n").to_numpy()
+    return LanguageModel(languages, word.dictionary.to_pylist(), table)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -111,22 +118,24 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared.value
-        row_of, table = {}, np.zeros((CACHED_WORDS, len(fitted.languages)), np.float32)
+        row_of, width = dict(fitted.words), len(fitted.languages)
+        table = np.concatenate([fitted.word_logs, np.zeros((CACHED_WORDS, width), np.float32)])
         for batch in small_batches(batches):
             names, scores = [], []
-            for t in texts(batch, "text"):
-                words = LETTERS.findall(t.lower())
-                if not words or not fitted.languages:
+            found = [LETTERS.findall(t.lower()) if width else [] for t in texts(batch, "text")]
+            unseen = list(set().union(*found).difference(row_of))
+            if len(row_of) + len(unseen) > len(table):
+                row_of = dict(fitted.words)
+                unseen = list(set().union(*found).difference(row_of))
+                table = np.resize(table, (max(len(table), len(row_of) + len(unseen)), width))
+            if unseen:
+                table[len(row_of):len(row_of) + len(unseen)] = fitted.score_unseen(unseen)
+                row_of.update(zip(unseen, range(len(row_of), len(row_of) + len(unseen))))
+            for words in found:
+                if not words:
                     names.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
-                unseen = set(words).difference(row_of)
-                if len(row_of) + len(unseen) > len(table):
-                    row_of, unseen = {}, set(words)
-                    table = np.resize(table, (max(len(table), len(unseen)), table.shape[1]))
-                for w in unseen:
-                    table[len(row_of)] = fitted.score_word(w)
-                    row_of[w] = len(row_of)
                 total = table[np.fromiter(map(row_of.__getitem__, words), np.int64, len(words))].sum(0, dtype=np.float64)
                 names.append(fitted.languages[best := int(total.argmax())])
                 scores.append(float(1 / np.exp(total - total[best]).sum()))
