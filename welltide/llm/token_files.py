@@ -24,8 +24,9 @@ from welltide.sources.store import materialize
 SHARD_SCHEMA = ("part int, shard int, doc_ids array<bigint>, lengths array<int>, n_tokens bigint, "
                 "tokens binary")
 CACHED_WORDS = 600_000
-# A comma or full stop that ends a word is always a token unit of its own.
-LAST_MARK = re.compile(rb"(?<=[a-z])([,.])(?=\s)")
+JOINED_WORDS, BETWEEN = 64, "\x01"
+# Punctuation after the last letter of a word, apostrophes aside, is always a token unit of its own.
+LAST_MARKS = re.compile(rb"(?<=[a-z])([!-&(-/:-@\[-`{-~]+)(?=\s)")
 
 
 class WordEncoder:
@@ -35,21 +36,34 @@ class WordEncoder:
         self.tokenizer = load_tokenizer(tokenizer_file)
         self.planes = (self.tokenizer.get_vocab_size() - 1).bit_length()
         self.dtype = np.uint16 if self.planes <= 16 else np.uint32
+        self.between, = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
         self.by_word = {}
 
     def _encode(self, parts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in found]
 
+    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """Packed token ids of every word. Words go through the tokenizer joined by a mark that
+        none of them holds, since each call costs more than a word."""
+        width = np.dtype(self.dtype).itemsize
+        for ids in self._encode([f" {BETWEEN} ".encode().join(words[i:i + JOINED_WORDS]).decode()
+                                 for i in range(0, len(words), JOINED_WORDS)]):
+            start = 0
+            for at in (np.flatnonzero(np.frombuffer(ids, self.dtype) == self.between) * width).tolist():
+                yield ids[start:at]
+                start = at + width
+            yield ids[start:]
+
     def encode(self, batch: list[str]) -> list[bytes]:
         """Packed token ids of every text."""
         if len(self.by_word) > CACHED_WORDS:
             self.by_word.clear()
         # Special tokens are matched before lower-casing, so texts that may hold one are kept whole.
-        words = [None if "<|" in t else LAST_MARK.sub(rb" \1", t.encode().lower()).split()
+        words = [None if "<|" in t or BETWEEN in t else LAST_MARKS.sub(rb" \1", t.encode().lower()).split()
                  for t in batch]
         unseen = list(set().union(*filter(None, words)).difference(self.by_word))
-        self.by_word.update(zip(unseen, self._encode([w.decode() for w in unseen])))
+        self.by_word.update(zip(unseen, self._encode_words(unseen)))
         look_up = self.by_word.__getitem__
         return [self._encode([t])[0] if ws is None else b"".join(map(look_up, ws))
                 for t, ws in zip(batch, words)]
