@@ -1,6 +1,9 @@
 """Streams over files added in steps, stopped and restarted, against the batch result."""
 
+import datetime as dt
+
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import SAMPLE_SCHEMA, data_dir, sample
@@ -43,6 +46,30 @@ def test_forecast_stream_resumes_without_loss_or_repeats(spark, tmp_path):
     assert rejects.count() == rejects.select("request_id").distinct().count()
 
 
+@pytest.mark.parametrize("run, windows, after_s", [
+    (sj.stream_request_metrics, sj.request_metric_windows, 75), (sj.stream_kpis, sj.kpi_windows, 390)])
+def test_request_streams_resume_where_they_stopped(spark, tmp_path, run, windows, after_s):
+    base = data_dir("sf0.001")
+    log, routes = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("request_log", "routes"))
+    first, last = log.agg(F.min("ts"), F.max("ts")).first()
+    middle = F.lit(first + (last - first) / 2)
+    # A made-up scrape of the metrics endpoint closes the last windows and is not counted itself.
+    beat = log.limit(1).select(*[F.lit(v).cast(log.schema[c].dataType).alias(c) for c, v in {
+        **dict.fromkeys(log.columns), "ts": last + dt.timedelta(seconds=after_s), "scope_type": "http",
+        "method": "GET", "path": "/metrics", "status": 200}.items()])
+    out = str(tmp_path / "out")
+    counts = []
+    for name, part in (("a", log.where(F.col("ts") < middle)), ("b", log.where(F.col("ts") >= middle)), ("c", beat)):
+        part.coalesce(1).write.parquet(f"{tmp_path}/in/{name}")
+        stream = spark.readStream.schema(log.schema).option("recursiveFileLookup", "true").parquet(f"{tmp_path}/in")
+        run(stream, routes, out, f"{tmp_path}/checkpoint")
+        counts.append(spark.read.parquet(out).count())
+    want = windows(log, routes)
+    assert 0 < counts[0] < counts[1] < counts[2] == want.count()
+    text = lambda df: sorted(str([round(v, 6) if isinstance(v, float) else v for v in r]) for r in df.collect())
+    assert text(spark.read.parquet(out).select(*want.columns)) == text(want)
+
+
 def test_alert_stream_matches_batch_rule_with_out_of_order_rows(spark, tmp_path):
     # Made-up scrape results: two targets, each down for a while, one of them goes silent.
     rows = []
