@@ -70,7 +70,7 @@ def test_request_streams_resume_where_they_stopped(spark, tmp_path, run, windows
     assert text(spark.read.parquet(out).select(*want.columns)) == text(want)
 
 
-def test_alert_stream_matches_batch_rule_with_out_of_order_rows(spark, tmp_path):
+def test_alert_stream_resumes_and_matches_batch_rule_with_out_of_order_rows(spark, tmp_path):
     # Made-up scrape results: two targets, each down for a while, one of them goes silent.
     rows = []
     for t in range(0, 1200, 15):
@@ -84,17 +84,17 @@ def test_alert_stream_matches_batch_rule_with_out_of_order_rows(spark, tmp_path)
     pdf = df.toPandas()
     late = pdf[(pdf.ts >= pdf.ts.min() + __import__("pandas").Timedelta(seconds=580))]
     early = pdf.drop(late.index)
-    # Rows of one file arrive in reverse order, and a copy of some rows comes again later.
-    for i, part in enumerate([early.iloc[::-1], late.iloc[::-1], early.iloc[-10:]]):
-        spark.createDataFrame(part, SAMPLE_SCHEMA).coalesce(1).write.parquet(
-            str(folder / f"part{i}"))
+    out = str(tmp_path / "out")
     beat = spark.createDataFrame([sample("up", 1185.2 + 60, 1.0, job="heartbeat",
                                          instance="heartbeat")], SAMPLE_SCHEMA)
-    beat.coalesce(1).write.parquet(str(folder / "part9"))
-    out = str(tmp_path / "out")
-    stream = (spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1)
-              .option("recursiveFileLookup", "true").parquet(str(folder)))
-    sa.stream_alert_states(stream, out, f"{out}/checkpoint")
+    # Rows of one file arrive in reverse order, and a copy of some rows comes again later. The
+    # stream stops after every file and resumes from its checkpoint.
+    parts = [spark.createDataFrame(p, SAMPLE_SCHEMA) for p in (early.iloc[::-1], late.iloc[::-1], early.iloc[-10:])]
+    for i, part in enumerate([*parts, beat]):
+        part.coalesce(1).write.parquet(str(folder / f"part{i}"))
+        stream = (spark.readStream.schema(df.schema).option("recursiveFileLookup", "true")
+                  .parquet(str(folder)))
+        sa.stream_alert_states(stream, out, f"{out}/checkpoint")
     got = spark.read.parquet(out)
     cols = ["alertname", "job", "instance", "eval_ts", "value", "active_at", "state"]
     want = want.select(*cols)
