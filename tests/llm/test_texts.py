@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -174,7 +175,7 @@ def test_language_model_counts_and_sums_to_one(spark, docs):
     got = sorted(round(r.base_score, 6) for r in found if r.doc_id != 8)
     assert got == sorted(round(float(base(t)), 6) for _, t in short)
     assert {r.train_tokens for r in found} == {total}
-    model, words, pairs = katz.train(docs.select("text", (F.col("doc_id") != 9).alias("train")).fillna(False), 8)
+    model, words, pairs, _ = katz.train(docs.select("text", (F.col("doc_id") != 9).alias("train")).fillna(False), 8)
     size, after = len(model.words) + 1, {}
     for r in pairs.collect():
         after.setdefault(r.key // size, {})[r.key % size] = r.n
@@ -185,3 +186,29 @@ def test_language_model_counts_and_sums_to_one(spark, docs):
         for b, n in seen_after.items():
             p[b] *= 10 ** model.pair_gain(np.array([a * size + b]), np.array([n]))[0]
         assert p.sum() == pytest.approx(1)
+
+
+@pytest.mark.parametrize("vocabulary", [300_000, 3, 0])
+def test_language_model_uses_every_pair_whatever_a_task_holds(spark, monkeypatch, vocabulary):
+    from pyspark.sql import functions as F
+    monkeypatch.setattr(katz, "VOCABULARY", vocabulary)
+    monkeypatch.setattr(katz, "FREQUENT_PAIRS", vocabulary)
+    train, held = ["a b c a b", "a c once more", "b a b", "", "c b a d"], ["a c once", "once a unseen more", "unseen b", "d a b"]
+    runs = [[None, *t.split(), ""] for t in train]
+    words = Counter(w for r in runs for w in r[1:])
+    pairs = Counter(p for r in runs for p in zip(r, r[1:]))
+    contexts, total = Counter(w for r in runs for w in r[:-1]), sum(words.values())
+    kept = lambda counts, n: n * (katz.discounts(Counter(counts.values()))[n] if n <= katz.TOP_DISCOUNTED else 1)
+    unseen = 1 - sum(kept(words, n) for n in words.values()) / (total + 1)
+    alone = lambda w: kept(words, words[w]) / (total + 1) if w in words else unseen
+
+    def after(a, b):
+        if (a, b) in pairs:
+            return kept(pairs, pairs[a, b]) / (contexts[a] + 1)
+        seen = [(w, n) for (x, w), n in pairs.items() if x == a]
+        return alone(b) * (1 - sum(kept(pairs, n) for _, n in seen) / (contexts[a] + 1)) / (1 - sum(alone(w) for w, _ in seen))
+
+    docs = spark.createDataFrame(list(enumerate(train + held)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in katz.score_texts(docs, F.col("doc_id") < len(train)).collect()}
+    for i, t in enumerate(train + held):
+        assert found[i] == pytest.approx(sum(np.log10(after(*p)) for p in zip([None, *t.split()], [*t.split(), ""])))

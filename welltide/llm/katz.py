@@ -4,11 +4,10 @@ A word after a word it was seen with gets its discounted share of that context;
 the context's backoff weight times its share of the whole corpus. The discounts are Good-Turing's,
 and the backoff weights make the probabilities of every context sum to exactly one.
 
-Word counts cover every word. Word pairs are kept for words of the vocabulary (the most frequent
-``VOCABULARY`` words) and from ``MIN_PAIR`` occurrences on; what is not kept backs off. Counts are
-tables partitioned by key. To score texts, the most frequent words and pairs are looked up in the
-task itself, all others are sent to the partition that holds their counts, which answers with one
-sum per text.
+Every word and every pair counts, however rare. Counts are tables partitioned by key. To score texts,
+the most frequent words and pairs are looked up in the task itself, all others are sent to the
+partition that holds them, which answers with one sum per text. ``VOCABULARY`` and
+``FREQUENT_PAIRS`` bound what a task holds and don't change the scores.
 """
 
 from __future__ import annotations
@@ -22,13 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from welltide.llm.batches import batch_of, pack, raw_texts, small_batches, unpack
-from welltide.llm.words import hash_words, mix
+from welltide.llm.words import WORD_BASE, hash_words, mix
 from welltide.sources.store import materialize
 
-VOCABULARY, FREQUENT_PAIRS, MIN_PAIR = 300_000, 500_000, 2
+VOCABULARY, FREQUENT_PAIRS = 300_000, 500_000
 TOP_DISCOUNTED = 5  # counts above this are taken as they are
 BLOCK_TOKENS, BUCKET_BYTES = 2_000_000, 16 << 20
 END = np.uint64(0x454E44)  # stands for the end of a text
+START = np.uint64(0x5354415254)  # stands before the first word of a text
 SUMS = "doc bigint, copies bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 SUM_NAMES = ["doc", "copies", "n_tokens", "n_known", "base_score", "score"]
 SUM_KINDS = [pa.int64()] * 4 + [pa.float64()] * 2
@@ -109,6 +109,19 @@ def _pairs(words: np.ndarray, counts: np.ndarray, vocabulary: np.ndarray) -> tup
     return here, before, np.where((here >= 0) & (before >= 0), before * (len(vocabulary) + 1) + here, -1)
 
 
+def _scarce(words: np.ndarray, counts: np.ndarray, here: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens that are outside the vocabulary or come after such a word: their places, the hashes of
+    the words before them, and their own."""
+    first = np.append(START, words[:-1])
+    first[np.cumsum(counts) - counts] = START
+    at = np.flatnonzero((here < 0) | (before < 0))
+    return at, first[at], words[at]
+
+
+def _pair_keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return mix(a * np.uint64(WORD_BASE) + b)
+
+
 def _by_bucket(bucket: np.ndarray, columns: list[np.ndarray], *shared: np.ndarray) -> pa.RecordBatch:
     """Columns dealt out by bucket; the first is ascending within each and sent as differences."""
     order = np.lexsort((columns[0], bucket))
@@ -159,14 +172,14 @@ def _count(docs: DataFrame, buckets: int, keys_of) -> DataFrame:
     return docs.where("train").select("text").mapInArrow(emit, "bucket bigint, data binary").groupBy("bucket")
 
 
-def _cutoff(times: dict[int, int], most: int, least: int = 1) -> int:
+def _cutoff(times: dict[int, int], most: int) -> int:
     """The lowest count at or above which there are no more than ``most`` entries."""
     total = 0
-    for n in sorted((n for n in times if n >= least), reverse=True):
+    for n in sorted(times, reverse=True):
         total += times[n]
         if total > most:
             return n + 1
-    return least
+    return 1
 
 
 def _times(table: DataFrame) -> dict[int, int]:
@@ -175,59 +188,116 @@ def _times(table: DataFrame) -> dict[int, int]:
     return {r.n: r.times for r in rows}
 
 
-def train(docs: DataFrame, buckets: int) -> tuple[Model, DataFrame, DataFrame]:
-    """The model of the rows with ``train``, and the full tables of word and pair counts
-    (``bucket``, ``key``, ``n``)."""
+def train(docs: DataFrame, buckets: int) -> tuple[Model, DataFrame, DataFrame, DataFrame]:
+    """The model of the rows with ``train``, the counts of all words and of all pairs within the
+    vocabulary (``bucket``, ``key``, ``n``), and what the other pairs and contexts add to a score
+    (``bucket``, ``key``, ``value``)."""
 
-    def word_rows(table: pa.Table) -> pa.Table:
+    def total_rows(table: pa.Table) -> pa.Table:
         keys, counts = _totals(table)
         return pa.table({"bucket": pa.array([table.column("bucket")[0].as_py()] * len(keys), pa.int64()),
                          "key": keys.view(np.int64), "n": counts})
 
-    words = materialize(_count(docs, buckets, lambda w, _: w).applyInArrow(word_rows, "bucket bigint, key bigint, n bigint"), "word-counts")
+    words = materialize(_count(docs, buckets, lambda w, _: w).applyInArrow(total_rows, "bucket bigint, key bigint, n bigint"), "word-counts")
     totals, times = words.agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).first(), _times(words)
     tokens, keep = totals.n or 0, discounts(times)
     least = _cutoff(times, VOCABULARY)
     top = words.where(F.col("n") >= least).select("key", "n").toArrow()
     order = np.argsort(hashes := top.column("key").to_numpy().view(np.uint64))
     vocabulary, counts = hashes[order], top.column("n").to_numpy()[order]
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    word_counts, size = np.append(counts, docs.where("train").count()), len(vocabulary) + 1
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, word_counts))
 
     def pairs_of(found: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        pair = _pairs(found, sizes, shared.value)[2]
+        pair = _pairs(found, sizes, shared.value[0])[2]
         return pair[pair >= 0].astype(np.uint64)
 
-    def pair_rows(table: pa.Table) -> pa.Table:
-        keys, n = _totals(table)
-        once, kept = np.bincount(np.minimum(n, MIN_PAIR))[1:MIN_PAIR], n >= MIN_PAIR
-        # Pairs that are not kept are only counted, as a key below zero for each number of times.
-        keys, n = np.append(keys[kept].view(np.int64), -1 - np.arange(len(once))), np.append(n[kept], once)
-        return pa.table({"bucket": pa.array([table.column("bucket")[0].as_py()] * len(keys), pa.int64()), "key": keys, "n": n})
-
-    found = materialize(_count(docs, buckets, pairs_of).applyInArrow(pair_rows, "bucket bigint, key bigint, n bigint"), "pair-counts")
-    pairs, size = found.where("key >= 0"), len(vocabulary) + 1
-    pair_times = _times(pairs)
-    few = {-r.key: r.n for r in found.where("key < 0").groupBy("key").agg(F.sum("n").alias("n")).collect()}
-    keep_pair = discounts(pair_times | few)
-    word_counts = np.append(counts, docs.where("train").count())
+    pairs = materialize(_count(docs, buckets, pairs_of).applyInArrow(total_rows, "bucket bigint, key bigint, n bigint"), "pair-counts")
+    scarce = _scarce_pairs(docs, words.where(F.col("n") < least), shared)
+    pair_times, scarce_times = _times(pairs), _times(scarce)
+    keep_pair = discounts({n: pair_times.get(n, 0) + scarce_times.get(n, 0) for n in {*pair_times, *scarce_times}})
     known = 1 - _kept_mass(words, keep, tokens)
     model = Model(tokens, totals.distinct, keep, keep_pair, known, vocabulary, word_counts, np.zeros(size), np.zeros(0, np.int64), np.zeros(0, np.int64))
 
     def weigh(batches: Iterator[pa.RecordBatch], light=docs.sparkSession.sparkContext.broadcast(model)) -> Iterator[pa.RecordBatch]:
-        m = light.value
+        m, seen, share = light.value, np.zeros(size), np.zeros(size)
         for batch in batches:
             key, n = (batch.column(c).to_numpy() for c in ("key", "n"))
-            yield batch_of(["a", "seen", "share"], [pa.int64(), pa.float64(), pa.float64()],
-                           [key // size, m.kept(n, m.keep_pair), 10 ** m.word(m.counts[key % size])])
-
-    sums = (pairs.select("key", "n").mapInArrow(weigh, "a bigint, seen double, share double").groupBy("a")
-            .agg(F.sum("seen").alias("seen"), F.sum("share").alias("share")).toArrow())
-    a, seen, share = (sums.column(c).to_numpy() for c in ("a", "seen", "share"))
-    model.backoff[a] = np.log10((1 - seen / (word_counts[a] + 1)) / (1 - share))
-    often = pairs.where(F.col("n") >= _cutoff(pair_times, FREQUENT_PAIRS, MIN_PAIR)).select("key", "n").toArrow()
+            seen += np.bincount(key // size, m.kept(n, m.keep_pair), size)
+            share += np.bincount(key // size, 10 ** m.word(m.counts[key % size]), size)
+        a = np.flatnonzero(seen)
+        yield batch_of(["a", "seen", "share"], [pa.int64(), pa.float64(), pa.float64()], [a, seen[a], share[a]])
+
+    contexts = materialize(scarce.groupBy("a", "n_a").agg(
+        F.sum("n").alias("total"), F.sum(discounted(F.col("n"), keep_pair)).alias("seen"),
+        F.sum(discounted(F.col("n_b"), keep) / (tokens + 1)).alias("share")), "scarce-contexts")
+    sums = pairs.select("key", "n").mapInArrow(weigh, "a bigint, seen double, share double").groupBy("a").agg(F.sum("seen").alias("seen"), F.sum("share").alias("share"))
+    seen, share = np.zeros(size), np.zeros(size)
+    for table, place in ((sums.toArrow(), lambda a: a),
+                         (contexts.where("n_a > 0").select("a", "seen", "share").toArrow(), lambda a: _context(vocabulary, a))):
+        a = place(table.column("a").to_numpy())
+        seen[a] += table.column("seen").to_numpy()
+        share[a] += table.column("share").to_numpy()
+    model.backoff = np.log10((1 - seen / (word_counts + 1)) / (1 - share))
+    often = pairs.where(F.col("n") >= _cutoff(pair_times, FREQUENT_PAIRS)).select("key", "n").toArrow()
     order = np.argsort(keys := often.column("key").to_numpy())
     model.pairs, model.pair_counts = keys[order], often.column("n").to_numpy()[order]
-    return model, words, pairs
+    return model, words, pairs, _scarce_values(scarce, contexts, model, buckets)
+
+
+def _context(vocabulary: np.ndarray, a: np.ndarray) -> np.ndarray:
+    """Places of contexts by their hashes; the start of a text comes after the vocabulary."""
+    a = a.view(np.uint64)
+    return np.where(a == START, len(vocabulary), _find(vocabulary, a))
+
+
+def _scarce_pairs(docs: DataFrame, rare: DataFrame, shared) -> DataFrame:
+    """Counts ``n`` of the pairs with a word outside the vocabulary: hashes ``a`` and ``b`` of the words,
+    ``n_b`` of the second one's count, and in ``n_a`` the first one's, or 0 outside the vocabulary."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, totals = shared.value
+        for batch in small_batches(batches):
+            found, counts = _tokens(raw_texts(batch, "text"))
+            here, before, _ = _pairs(found, counts, vocabulary)
+            at, a, b = _scarce(found, counts, here, before)
+            n_a, n_b = (np.where(x[at] >= 0, totals[x[at]], 0) for x in (before, here))
+            yield batch_of(["a", "b", "n_a", "n_b"], [pa.int64()] * 4, [a.view(np.int64), b.view(np.int64), n_a, n_b])
+
+    found = (docs.where("train").select("text").mapInArrow(emit, "a bigint, b bigint, n_a bigint, n_b bigint")
+             .groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("n")))
+    rare = rare.select(F.col("key").alias("rare"), F.col("n").alias("n_rare"))
+    return materialize(found.join(rare, _only_if(F.col("n_b") == 0, "b", "rare"), "left")
+                       .select("a", "b", "n", "n_a", F.coalesce("n_rare", "n_b").alias("n_b")), "scarce-pairs")
+
+
+def _only_if(needed: Column, word: str, key: str) -> Column:
+    """Join condition for a word's row where it is ``needed``; other pairs, which may share a very
+    frequent word, are spread over all partitions."""
+    return (F.when(needed, F.col(word)).otherwise(F.xxhash64("a", "b")) == F.col(key)) & needed
+
+
+def _scarce_values(scarce: DataFrame, contexts: DataFrame, model: Model, buckets: int) -> DataFrame:
+    """Log10 weights of the contexts outside the vocabulary, and gains of the scarce pairs."""
+    shared = scarce.sparkSession.sparkContext.broadcast(model)
+    weights = contexts.where("n_a = 0").select(
+        F.col("a").alias("context"), "total", F.log10((1 - F.col("seen") / (F.col("total") + 1)) / (1 - F.col("share"))).alias("weight"))
+
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = shared.value
+        for batch in batches:
+            a, b, n, n_b, total, weight = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("a", "b", "n", "n_b", "total", "weight"))
+            weight = np.where(np.isnan(weight), m.backoff[_context(m.words, a)], weight)
+            pair = n > 0
+            key = np.where(pair, _pair_keys(a.view(np.uint64), b.view(np.uint64)), a.view(np.uint64))
+            gain = np.log10(m.kept(np.maximum(n, 1), m.keep_pair) / (total + 1)) - weight - m.word(n_b)
+            yield batch_of(["bucket", "key", "value"], [pa.int64(), pa.int64(), pa.float64()],
+                           [_bucket(key, buckets), key.view(np.int64), np.where(pair, gain, weight)])
+
+    pairs = (scarce.join(weights, _only_if(F.col("n_a") == 0, "a", "context"), "left")
+             .select("a", "b", "n", "n_b", F.coalesce("total", "n_a").alias("total"), F.coalesce("weight", F.lit(float("nan"))).alias("weight")))
+    alone = weights.select(F.col("context").alias("a"), *[F.lit(0).cast("long").alias(c) for c in ("b", "n", "n_b")], "total", "weight")
+    return pairs.unionByName(alone).mapInArrow(values, "bucket bigint, key bigint, value double")
 
 
 def _kept_mass(words: DataFrame, keep: np.ndarray, tokens: int) -> float:
@@ -250,7 +320,7 @@ def score_texts(docs: DataFrame, train_on: Column, key: str = "doc_id", text: st
                        F.xxhash64(F.col(f"`{key}`"), F.col(f"`{text}`"), F.coalesce(F.col(f"`{text}`"), F.lit(""))).alias("doc"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(8, size // BUCKET_BYTES)
-    model, words, pairs = train(rows, buckets)
+    model, words, pairs, values = train(rows, buckets)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,11 +345,14 @@ def score_texts(docs: DataFrame, train_on: Column, key: str = "doc_id", text: st
             add = lambda x: np.bincount(doc, x, len(counts))
             names = batch.column("doc").to_numpy()
             sums = [names, np.ones(len(counts), int), counts, add(known).astype(int), add(np.where(known, m.base(n), 0.0)), add(score)]
-            yield batch_of(["bucket", "data"], [pa.int64(), pa.binary()], [[2 * buckets + int(names[0]) % buckets], [pack(tuple(sums))]])
+            yield batch_of(["bucket", "data"], [pa.int64(), pa.binary()], [[3 * buckets + int(names[0]) % buckets], [pack(tuple(sums))]])
             open_ = (pair >= 0) & (at < 0)
-            asked.append((np.concatenate([_bucket(found[~known], buckets), buckets + _bucket(pair[open_], buckets)]),
-                          np.concatenate([found[~known], pair[open_].astype(np.uint64)]),
-                          np.concatenate([doc[~known], doc[open_]]) + n_docs))
+            place, a, b = _scarce(found, counts, here, before)
+            alone = before[place] < 0  # the weight of the context isn't in the model either
+            wanted = [found[~known], pair[open_].astype(np.uint64), np.concatenate([_pair_keys(a, b), a[alone]])]
+            asked.append((np.concatenate([kind * buckets + _bucket(keys, buckets) for kind, keys in enumerate(wanted)]),
+                          np.concatenate(wanted),
+                          np.concatenate([doc[~known], doc[open_], doc[place], doc[place[alone]]]) + n_docs))
             docs_.append(names)
             n_docs, total = n_docs + len(counts), total + len(asked[-1][0])
             if total >= BLOCK_TOKENS:
@@ -293,9 +366,9 @@ def score_texts(docs: DataFrame, train_on: Column, key: str = "doc_id", text: st
         if requests.num_rows:
             bucket = requests.column("bucket")[0].as_py()
             order = np.argsort(keys := table.column("key").to_numpy().view(np.uint64))
-            keys, counts = keys[order], table.column("n").to_numpy()[order]
+            keys, counts, values_ = keys[order], table.column("n").to_numpy()[order], table.column("value").to_numpy()[order]
             for data in requests.column("data").to_pylist():
-                if bucket >= 2 * buckets:
+                if bucket >= 3 * buckets:
                     out.append(unpack(data))
                     continue
                 found, doc, names = _open(data)
@@ -307,14 +380,19 @@ def score_texts(docs: DataFrame, train_on: Column, key: str = "doc_id", text: st
                     sums = [names, zero, zero, add(n > 0).astype(int), add(m.base(n)), add(m.word(n))]
                 else:
                     gain = np.zeros(len(found))
-                    gain[n > 0] = m.pair_gain(found[n > 0].astype(np.int64), n[n > 0])
+                    if bucket < 2 * buckets:
+                        gain[n > 0] = m.pair_gain(found[n > 0].astype(np.int64), n[n > 0])
+                    else:
+                        gain[at >= 0] = values_[at[at >= 0]]
                     sums, some = [names, zero, zero, zero, zero * 0.0, add(gain)], add(gain) != 0
                 out.append([s[some] for s in sums])
         columns = [np.concatenate(c) for c in zip(*out)] if out else [[]] * 6
         return pa.Table.from_batches([batch_of(SUM_NAMES, SUM_KINDS, columns)])
 
-    rare = (words.where(F.col("n") < (int(model.counts[:-1].min()) if len(model.words) else 0))
-            .unionByName(pairs.withColumn("bucket", F.col("bucket") + buckets)))
+    rare = (words.where(F.col("n") < int(model.counts[:-1].min()) if len(model.words) else F.lit(True))
+            .unionByName(pairs.withColumn("bucket", F.col("bucket") + buckets)).withColumn("value", F.lit(0.0))
+            .unionByName(values.select(F.col("bucket") + 2 * buckets, "key", F.lit(0).cast("long").alias("n"), "value")
+                         .toDF("bucket", "key", "n", "value")))
     sums = (rows.select("doc", "text").mapInArrow(ask, "bucket bigint, data binary").groupBy("bucket")
             .cogroup(rare.groupBy("bucket")).applyInArrow(answer, SUMS)
             .groupBy("doc").agg(*[F.sum(c).alias(c) for c in SUM_NAMES[1:]]))
