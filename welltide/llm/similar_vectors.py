@@ -2,8 +2,9 @@
 
 Vectors are compared within their label. Each label is cut into shards with a graph each, and every
 vector searches every shard of its label. Before a search counts, some of its queries are also
-answered by comparison with the whole shard; the beams are widened until none of those links is
-missed. Each link found is verified by its cosine in double precision.
+answered by comparison with the whole shard. If one of their links or nearest nodes was missed, all
+queries are answered that way, as are those with more links than a beam holds: for a shard's size
+that costs less than wider beams. Each link found is verified by its cosine in double precision.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from welltide.llm.components import component_roots
 from welltide.llm.hnsw import Graph
 from welltide.sources.store import materialize
 
-SHARD_VECTORS, FIRST_BEAM, AUDITED, QUERIES = 4096, 32, 64, 512
+SHARD_VECTORS, BEAM, AUDITED, NEAREST, QUERIES = 4096, 32, 64, 4, 512
 NO_KEY = np.iinfo(np.int64).max
 
 
@@ -42,37 +43,36 @@ def find_links(graph: Graph, vectors: np.ndarray, queries: np.ndarray, least: fl
                recall: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of query and node with a cosine of ``least`` or more."""
     unit, asked = _unit(vectors), _unit(queries)
-    audit = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-    near = np.argwhere(asked[audit] @ unit.T >= least - 1e-5)
-    true = near[cosines(queries[audit[near[:, 0]]], vectors[near[:, 1]]) >= least]
-    beam, open_, out = FIRST_BEAM, np.arange(len(queries)), []
-    true = set(zip(audit[true[:, 0]].tolist(), true[:, 1].tolist()))
-    while len(open_):
-        found, full = [], []
-        for at in range(0, len(open_), QUERIES):
-            who = open_[at:at + QUERIES]
-            sims, ids = graph.search(unit, asked[who], min(beam, len(vectors)))
+    found, full, nearest, out, open_ = [], [], [], [], np.arange(len(queries))
+    if BEAM < len(vectors):
+        for at in range(0, len(queries), QUERIES):
+            sims, ids = graph.search(unit, asked[at:at + QUERIES], BEAM)
             q, k = np.nonzero((sims >= least - 1e-5) & (ids >= 0))
             node = ids[q, k]
-            good = cosines(queries[who[q]], vectors[node]) >= least
-            found.append(np.stack([who[q[good]], node[good]]))
-            full.append(who[(sims[:, -1] >= least - 1e-5) & (ids[:, -1] >= 0)])
-        found, full = np.concatenate(found, axis=1), np.concatenate(full)
-        hit = len(true & set(zip(*found.tolist())))
-        wanted = sum(q in set(open_.tolist()) for q, _ in true) if len(open_) < len(queries) else len(true)
-        if beam >= len(vectors):  # the beam holds the whole shard; what a search can't reach is compared
-            if hit < recall * wanted:
-                found = np.concatenate([_compare(unit, asked, vectors, queries, open_[a:a + QUERIES], least) for a in range(0, len(open_), QUERIES)], axis=1)
-            out.append(found)
-            break
-        if hit >= recall * (wanted - sum(q in set(full.tolist()) for q, _ in true)):
-            # Queries whose whole beam is linked may have more links and go on alone.
-            out.append(found[:, ~np.isin(found[0], full)])
-            open_ = full
-        beam *= 4
+            good = cosines(queries[at + q], vectors[node]) >= least
+            found.append(np.stack([at + q[good], node[good]]))
+            full.append((sims[:, -1] >= least - 1e-5) & (ids[:, -1] >= 0))
+            nearest.append(sims[:, :NEAREST])
+        found, full, nearest = np.concatenate(found, axis=1), np.concatenate(full), np.concatenate(nearest)
+        # Queries whose whole beam is linked may have more links, so only the others are settled.
+        settled = np.flatnonzero(~full)
+        audit = settled[np.unique(np.linspace(0, len(settled) - 1, AUDITED).astype(int))] if len(settled) else settled
+        if len(audit) and _recall(unit, asked, vectors, queries, audit, least, found, nearest[audit]) >= recall:
+            out.append(found[:, ~full[found[0]]])
+            open_ = np.flatnonzero(full)
+    out += [_compare(unit, asked, vectors, queries, open_[a:a + QUERIES], least) for a in range(0, len(open_), QUERIES)]
     return tuple(np.concatenate(out, axis=1)) if out else (np.zeros(0, int), np.zeros(0, int))
 
 
+def _recall(unit, asked, vectors, queries, who, least, found, nearest) -> float:
+    """Share of the links and of the nearest nodes, linked or not, that the search of some queries
+    has found."""
+    links = len(_compare(unit, asked, vectors, queries, who, least)[0])
+    sims = -np.sort(-(asked[who] @ unit.T), axis=1)[:, :NEAREST]
+    hits = np.isin(found[0], who).sum() + (nearest >= sims - 1e-5).sum()
+    return hits / (links + sims.size)
+
+
 def _compare(unit, asked, vectors, queries, who, least) -> np.ndarray:
     q, node = np.nonzero(asked[who] @ unit.T >= least - 1e-5)
     good = cosines(queries[who[q]], vectors[node]) >= least
