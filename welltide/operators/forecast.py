@@ -69,7 +69,8 @@ def validate_well_requests(requests: DataFrame) -> DataFrame:
                     F.when(status == OK, d).alias("date_query_d")))
 
 
-def _prod(i: Column, base: float, slope: float) -> Column:
+def daily_prod(i: Column, base: float = BASE_PROD, slope: float = SLOPE_PROD) -> Column:
+    """Forecast of the day ``i`` days after a request's start."""
     return F.bround(F.lit(base) + F.lit(slope) * i, 2)
 
 
@@ -94,7 +95,7 @@ def linear_forecast(validated: DataFrame, base: float = BASE_PROD,
                     slope: float = SLOPE_PROD) -> DataFrame:
     """Daily straight-line forecast rows: ``request_id``, ``id_well``, ``date``, ``prod``."""
     return date_spine(validated).select("request_id", "id_well", "date",
-                                        _prod(F.col("i"), base, slope).alias("prod"))
+                                        daily_prod(F.col("i"), base, slope).alias("prod"))
 
 
 def forecast_documents(validated: DataFrame, base: float = BASE_PROD,
@@ -109,7 +110,7 @@ def forecast_documents(validated: DataFrame, base: float = BASE_PROD,
     points = F.transform(
         F.sequence(F.lit(0), days),
         lambda i: F.struct(F.date_add(F.col("date_start_d"), i).alias("date"),
-                           _prod(i, base, slope).alias("prod")))
+                           daily_prod(i, base, slope).alias("prod")))
     docs = accepted.select("request_id", "id_well", points.alias("data"))
     return docs.withColumn("json", F.to_json(F.struct("id_well", "data")))
 

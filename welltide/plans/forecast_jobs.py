@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welltide.operators import forecast as fc
+from welltide.operators import forecast_versions as fv
 from welltide.session import new_run_dir
-from welltide.sources.store import write_table
+from welltide.sources.store import materialize, path_exists, write_table
 from welltide.sources.tables import read_table
 
 # The catalogue side of the well list is split into join buckets of about this many wells.
@@ -93,6 +94,44 @@ def well_list_batch(spark: SparkSession, base: str, out: str | None = None) -> D
     return spark.read.parquet(f"{out}/wells")
 
 
+def forecast_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly totals of the current production forecast: the whole portfolio, assets, fields, wells."""
+    validated = fc.validate_forecast_requests(read_table(spark, base, "forecast_requests"))
+    return fv.rollup(fv.current_forecasts(validated), read_table(spark, base, "wells"))
+
+
+def update_forecast_history(spark: SparkSession, requests: DataFrame, store: str) -> None:
+    """Take forecast requests into the history at ``store``.
+
+    The store holds the accepted requests and the table ``history`` by calendar month. Months that a
+    new request touches are worked out again from all their requests, so one that arrives late, even
+    with an earlier time, ends up where it belongs; other months stay as they are. Requests count as
+    taken in only when the history is written, so an update that failed can simply run again.
+    """
+    accepted = fc.validate_forecast_requests(requests).where(F.col("status") == fc.OK).select(
+        "request_id", "id_well", "received_at", "status", "date_start_d", "date_end_d")
+    known = spark.read.parquet(f"{store}/requests") if path_exists(spark, f"{store}/requests") else None
+    if known is not None:
+        accepted = accepted.join(known, "request_id", "left_anti")
+    new = materialize(accepted, "new-forecast-requests")
+    months = [r.month for r in fv.month_pieces(new).select("month").distinct().collect()]
+    if months:
+        both = new if known is None else known.unionByName(new)
+        pieces = fv.month_pieces(spread(both)).where(F.col("month").isin(months))
+        versions = fv.forecast_versions(pieces).hint("rebalance", "month")  # few files a month
+        write_table(versions, f"{store}/history", ["month"])
+    new.write.mode("append").parquet(f"{store}/requests")
+
+
+def forecast_history(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Every version of each well's forecast for a day, with the period in which it was current, kept
+    up to date at ``store``."""
+    store = store or new_run_dir(spark, "forecast_history")
+    update_forecast_history(spark, read_table(spark, base, "forecast_requests"), store)
+    columns = "id_well string, date date, prod double, request_id bigint, valid_from timestamp, valid_to timestamp"
+    return spark.read.schema(f"{columns}, month date").parquet(f"{store}/history").drop("month")
+
+
 def forecast_stream(spark: SparkSession, base: str, out: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the streaming forecast job over the request files of ``base`` until they are all

@@ -51,3 +51,38 @@ WELL_LIST_SQL = f"""
 WITH {_WELL_VALIDATED}
 SELECT s.request_id, w.id_well FROM s, wells w WHERE s.status = 200
 """
+
+_CURRENT = f"""
+WITH {_VALIDATED},
+ok AS (SELECT request_id, id_well, received_at, ds, de FROM v WHERE status = 200),
+pts AS (SELECT request_id, id_well, received_at, ds, unnest(generate_series(0, de - ds)) AS i FROM ok),
+days AS (SELECT request_id, id_well, received_at, CAST(ds + CAST(i AS INTEGER) AS DATE) AS date,
+                round(100.0 + 2.5 * i, 2) AS prod FROM pts)
+"""
+
+FORECAST_TOTALS_SQL = f"""
+{_CURRENT},
+cur AS (SELECT * FROM days
+        QUALIFY row_number() OVER (PARTITION BY id_well, date ORDER BY received_at DESC, request_id DESC) = 1),
+j AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, w.asset, w.field, cur.id_well, prod
+      FROM cur LEFT JOIN wells w ON w.id_well = cur.id_well)
+SELECT 'total' AS level, month, NULL AS asset, NULL AS field, NULL AS id_well,
+       count(DISTINCT id_well) AS wells, count(*) AS well_days, sum(prod) AS prod FROM j GROUP BY month
+UNION ALL
+SELECT 'asset', month, asset, NULL, NULL, count(DISTINCT id_well), count(*), sum(prod) FROM j GROUP BY month, asset
+UNION ALL
+SELECT 'field', month, asset, field, NULL, count(DISTINCT id_well), count(*), sum(prod) FROM j GROUP BY month, asset, field
+UNION ALL
+SELECT 'well', month, asset, field, id_well, 1, count(*), sum(prod) FROM j GROUP BY month, asset, field, id_well
+"""
+
+FORECAST_VERSIONS_SQL = f"""
+{_CURRENT},
+one AS (SELECT * FROM days
+        QUALIFY row_number() OVER (PARTITION BY id_well, date, received_at ORDER BY request_id DESC) = 1),
+changed AS (SELECT * FROM one
+            QUALIFY prod IS DISTINCT FROM lag(prod) OVER (PARTITION BY id_well, date ORDER BY received_at))
+SELECT id_well, date, prod, request_id, make_timestamp(epoch_us(received_at)) AS valid_from,
+       make_timestamp(epoch_us(lead(received_at) OVER (PARTITION BY id_well, date ORDER BY received_at))) AS valid_to
+FROM changed
+"""
