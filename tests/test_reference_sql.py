@@ -9,6 +9,8 @@ from welltide.plans import forecast_jobs as fj
 from welltide.plans import forecast_sql as fsql
 from welltide.plans import monitoring_jobs as mj
 from welltide.plans import monitoring_sql as msql
+from welltide.plans import report_jobs as pj
+from welltide.plans import report_sql as psql
 from welltide.plans import request_jobs as rj
 from welltide.plans import request_sql as rsql
 from welltide.testing import mismatch
@@ -17,6 +19,8 @@ CASES = [
     (fj.validate_forecast_requests, fsql.FORECAST_REQUEST_STATUS_SQL),
     (fj.forecast_batch, fsql.FORECAST_POINTS_SQL),
     (fj.forecast_stream, fsql.FORECAST_POINTS_SQL),
+    (fj.forecast_rollup, fsql.FORECAST_TOTALS_SQL),
+    (fj.forecast_history, fsql.FORECAST_VERSIONS_SQL),
     (fj.validate_well_requests, fsql.WELL_REQUEST_STATUS_SQL),
     (fj.well_list_batch, fsql.WELL_LIST_SQL),
     (rj.normalize_request_log, rsql.NORMALIZED_REQUESTS_SQL),
@@ -24,6 +28,11 @@ CASES = [
     (rj.count_errors, rsql.ERRORS_PER_MINUTE_SQL),
     (rj.latency_histogram, rsql.LATENCY_HISTOGRAM_SQL),
     (rj.request_metrics_batch, rsql.CUMULATIVE_REQUEST_SAMPLES_SQL),
+    (rj.well_usage, psql.WELL_CALLS_SQL),
+    (pj.slo_report, psql.OBJECTIVES_SQL),
+    (pj.incident_report, psql.INCIDENTS_SQL),
+    (mj.samples_rollup, msql.HOURLY_VALUES_SQL),
+    (mj.label_cardinality, msql.LABEL_VALUES_SQL),
     (mj.eval_grid, msql.EVAL_GRID_SQL),
     (mj.select_series, msql.SERVER_ERROR_COUNTERS_SQL),
     (mj.instant, msql.UP_INSTANT_SQL),
@@ -71,6 +80,7 @@ CASES = [
     (aj.alert_service_down_or_silent, asql.SERVICE_DOWN_OR_SILENT_SQL),
     (aj.kpi_dashboard, asql.DASHBOARD_PANELS_SQL),
     (aj.alert_evaluation, asql.ALERT_HISTORY_SQL),
+    (aj.stream_rule_states, asql.ALERT_HISTORY_SQL),
     (aj.route_alerts, asql.ROUTED_ALERTS_SQL),
     (aj.render_annotations, asql.ANNOTATED_ALERTS_SQL),
     (aj.humanize, asql.HUMANIZED_VALUES_SQL),

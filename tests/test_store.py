@@ -54,3 +54,18 @@ def test_ingest_rerun_changes_nothing(spark, tmp_path):
     samples = lines.where(~F.col("line").startswith("#") & (F.trim("line") != "")) \
         .select("instance", "ts", "line").distinct().count()
     assert len(first) + quarantine.count() <= samples
+
+
+def test_retention_leaves_the_files_of_kept_days(spark, tmp_path):
+    store, days = tmp_path / "store", [0, 1, 2, 3]
+    df = spark.createDataFrame([sample("up", d * 86_400 + t, 1.0) for d in days for t in (0, 50_000)], SAMPLE_SCHEMA)
+    merge_into_store(spark, df, str(store), KEY)
+    files = lambda: {p.name: sorted(f.name for f in p.glob("*.parquet")) for p in store.glob("dt=*")}
+    before = files()
+    apply_retention(spark, str(store), keep_days=2)
+    after = files()
+    changed = {d for d in before if before[d] != after[d]}
+    assert changed == {"dt=2026-03-02", "dt=2026-03-03"}
+    assert sorted(r.ts.day for r in read_store(spark, str(store)).collect()) == [3, 4, 4, 5, 5]
+    apply_retention(spark, str(store), keep_days=2)
+    assert files() == after

@@ -7,6 +7,7 @@ stays bounded), skips its own metrics endpoint, and counts a request that sent n
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,18 +29,56 @@ MAX_BROADCAST_ROUTES = 100_000
 LOG_KEYS = ["instance", "method", "endpoint", "status_code"]
 
 
+def path_of(path: Column) -> Column:
+    """The part of a logged path before its first ``?``."""
+    return F.substring_index(path, "?", 1)
+
+
+def _shape(segments: Column) -> Column:
+    """``0`` for every fixed segment of a template, ``1`` for a name in braces."""
+    return F.array_join(F.transform(segments, lambda s: s.rlike(r"^\{[^{}]+\}$").cast("int").cast("string")), "")
+
+
+def _open_segments(segments: Column, shape: str) -> Column:
+    """The segments as one text with those left out that ``shape`` leaves open; NULL if their number
+    differs or an open one is empty."""
+    parts = [F.lit("{}") if kind == "1" else F.get(segments, F.lit(i)) for i, kind in enumerate(shape)]
+    filled = [F.get(segments, F.lit(i)) != "" for i, kind in enumerate(shape) if kind == "1"]
+    return F.when(reduce(Column.__and__, filled, F.size(segments) == len(shape)), F.concat_ws("/", *parts))
+
+
 def resolve_endpoint(log: DataFrame, routes: DataFrame) -> DataFrame:
-    """Adds ``endpoint``: the route template equal to the path before its first ``?``.
+    """Adds ``endpoint``: the route template that matches the path before its first ``?``.
+
+    Fixed segments must be equal (case, trailing slash and encoding all matter), and a name in
+    braces such as ``{id}`` matches any text but the empty one. Of several templates, the one wins
+    that has fixed text where they first differ, then the smaller one. A missing path or no match
+    gives ``<unmatched>``.
 
-    Matching is exact (case, trailing slash and encoding all matter); a missing path or no match
-    gives ``<unmatched>``. A broadcast left join against the (configuration-sized) route table.
+    Templates with parameters at the same places have one shape. A path is looked up by a broadcast
+    left join against the (configuration-sized) route table: once as a whole, and once for each
+    shape with parameters.
     """
-    templates = broadcast_if_small(routes.select(F.col("template").alias("_route")).distinct(),
-                                   MAX_BROADCAST_ROUTES)
-    keyed = log.withColumn("_route_key", F.substring_index(F.col("path"), "?", 1))
-    joined = keyed.join(templates, keyed["_route_key"] == templates["_route"], "left")
-    return (joined.withColumn("endpoint", F.coalesce(F.col("_route"), F.lit(UNMATCHED)))
-            .drop("_route_key", "_route"))
+    segments = F.split("template", "/")
+    templates = routes.select("template", _shape(segments).alias("shape")).distinct()
+    shapes = sorted(r.shape for r in templates.where(F.col("shape").contains("1")).select("shape").distinct().collect())
+    known = broadcast_if_small(templates.where(~F.col("shape").contains("1")).select(F.col("template").alias("_key0"), F.col("template").alias("_route0")),
+                               MAX_BROADCAST_ROUTES)
+    found = log.withColumn("_key0", path_of(F.col("path"))).join(known, "_key0", "left")
+    for n, shape in enumerate(shapes, 1):
+        one = templates.where(F.col("shape") == shape).groupBy(_open_segments(segments, shape).alias(f"_key{n}")).agg(F.min("template").alias(f"_route{n}"))
+        found = (found.withColumn(f"_key{n}", _open_segments(F.split("_key0", "/"), shape))
+                 .join(broadcast_if_small(one, MAX_BROADCAST_ROUTES), f"_key{n}", "left"))
+    names = range(len(shapes) + 1)
+    return found.select(*log.columns, F.coalesce(*[F.col(f"_route{n}") for n in names], F.lit(UNMATCHED)).alias("endpoint"))
+
+
+def countable_requests(log: DataFrame, routes: DataFrame) -> DataFrame:
+    """Distinct log rows of scope HTTP with their ``endpoint`` and ``status_code``, without scrapes of
+    the metrics page. A missing status counts as 500."""
+    http = log.where(F.col("scope_type") == "http").dropDuplicates()
+    return (resolve_endpoint(http, routes).where(F.col("endpoint") != METRICS_PATH)
+            .withColumn("status_code", F.coalesce(F.col("status"), F.lit(500)).cast("string")))
 
 
 def normalize_requests(log: DataFrame, routes: DataFrame) -> DataFrame:
@@ -49,12 +88,7 @@ def normalize_requests(log: DataFrame, routes: DataFrame) -> DataFrame:
     (equal in every column) count once. Returns ``ts``, ``instance``, ``method``, ``endpoint``,
     ``status_code``, ``latency_s``.
     """
-    http = log.where(F.col("scope_type") == "http").dropDuplicates()
-    resolved = resolve_endpoint(http, routes).where(F.col("endpoint") != METRICS_PATH)
-    return resolved.select(
-        "ts", "instance", "method", "endpoint",
-        F.coalesce(F.col("status"), F.lit(500)).cast("string").alias("status_code"),
-        "latency_s")
+    return countable_requests(log, routes).select("ts", "instance", "method", "endpoint", "status_code", "latency_s")
 
 
 def minute_of(ts: Column) -> Column:

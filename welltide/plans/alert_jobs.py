@@ -14,9 +14,11 @@ from welltide.operators.annotations import render_annotations as render_annotati
 from welltide.operators import notifications as nt
 from welltide.operators.vectors import reduce_series
 from welltide.plans import kpis, rules
+from welltide.plans.alert_history import evaluate_into, read_alerts
 from welltide.plans.monitoring_jobs import samples_and_grid
 from welltide.session import new_run_dir
 from welltide.sources.store import materialize, write_table
+from welltide.sources.tables import read_table
 
 ALERT_TABLE_COLUMNS = ["rule"] + rules.ALERT_COLUMNS
 
@@ -47,13 +49,12 @@ kpi_memory_percent = _kpi("kpi_memory_percent")
 def _rule(name):
     def job(spark: SparkSession, base: str, out: str | None = None,
             start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
-        samples, grid = samples_and_grid(spark, base, start, end)
-        path = f"{out or new_run_dir(spark, name)}/alerts/rule={name}"
-        write_table(rules.evaluate_rule(rules.RULES_BY_NAME[name], samples, grid), path)
-        return spark.read.parquet(path)
+        out = out or new_run_dir(spark, name)
+        evaluate_into(read_table(spark, base, "samples"), out, [name], start, end)
+        return read_alerts(spark, out).where(F.col("rule") == name).drop("rule")
     job.__name__ = name
-    job.__doc__ = (f"Alert states of rule {name}, added to the table ``alerts`` in ``out``, which is "
-                   "partitioned by rule; running the rule again replaces its rows.")
+    job.__doc__ = (f"Alert states of rule {name}, added to the table ``alerts`` in ``out``. The next run "
+                   "goes on where this one ended; with ``start`` the times from there on are replaced.")
     return job
 
 
@@ -127,11 +128,23 @@ def evaluated_alerts(spark: SparkSession, base: str, names: tuple[str, ...] | No
     return rules.evaluate_rules(samples, grid, chosen).select(*ALERT_TABLE_COLUMNS)
 
 
-def alert_evaluation(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Evaluate all rules and write one alert-state history table; returns it."""
+def alert_evaluation(spark: SparkSession, base: str, out: str | None = None,
+                     start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+    """Evaluate all rules into the alert-state history in ``out``, from where it ends; returns it."""
     out = out or new_run_dir(spark, "alert_evaluation")
-    write_table(evaluated_alerts(spark, base), f"{out}/alerts")
-    return spark.read.parquet(f"{out}/alerts")
+    evaluate_into(read_table(spark, base, "samples"), out, list(rules.RULES_BY_NAME), start, end)
+    return read_alerts(spark, out)
+
+
+def stream_rule_states(spark: SparkSession, base: str, out: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Evaluate all rules over the samples as they arrive, until all files of ``base`` are processed
+    (going on from ``out``'s checkpoint if it exists); returns the alert-state history."""
+    from welltide.streaming.jobs import table_stream
+    from welltide.streaming.rule_states import stream_rule_states as run
+    out = out or new_run_dir(spark, "stream_rule_states")
+    run(table_stream(spark, base, "samples", max_files_per_trigger), out, f"{out}/checkpoint")
+    return read_alerts(spark, out)
 
 
 def route_alerts(spark: SparkSession, base: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from welltide.functions.bands import MEMORY_STEPS, SERVICE_STATUS_STEPS, threshold_band
 from welltide.functions.timegrid import US, Grid, floor_div, grid_over, grid_times, micros, utc_literal
+from welltide.operators import rollup
 from welltide.operators import series as ts_ops
 from welltide.operators import targets as targets_op
 from welltide.operators import vectors as vec
@@ -20,7 +21,8 @@ from welltide.operators.alerts import no_data as no_data_op
 from welltide.plans import kpis
 from welltide.session import new_run_dir
 from welltide.sources import exposition as expo
-from welltide.sources.store import apply_retention, merge_into_store, read_store, write_table
+from welltide.sources.store import (DAY_COLUMN, apply_retention, merge_into_store, path_exists, read_store,
+                                    replace_rows, utc_day, write_table)
 from welltide.sources.tables import read_table
 
 EVAL_STEP_S = 30
@@ -243,6 +245,30 @@ def samples_retention(spark: SparkSession, base: str, store: str | None = None,
     return read_store(spark, store).select(*SAMPLE_COLUMNS)
 
 
+def update_rollup(samples: DataFrame, store: str) -> None:
+    """Take ``samples`` into the table of hourly values at ``store``. Hours without samples stay as they
+    are, and so does an hour that was stored with more samples than are left."""
+    spark = samples.sparkSession
+    hours = rollup.hourly_values(samples).withColumn(DAY_COLUMN, utc_day(F.col("hour")))
+    days = [r[0] for r in samples.select(utc_day(F.col("ts"))).distinct().collect()]
+    touched = F.col(DAY_COLUMN).isin(days)
+    if path_exists(spark, store):
+        hours = rollup.fuller_hours(hours.unionByName(spark.read.schema(hours.schema).parquet(store).where(touched)))
+    replace_rows(hours, store, touched, [DAY_COLUMN])
+
+
+def samples_rollup(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Hourly values of every series, kept at ``store`` for longer than the samples."""
+    store = store or f"{new_run_dir(spark, 'samples_rollup')}/hours"
+    update_rollup(read_table(spark, base, "samples"), store)
+    return rollup.with_increase(read_store(spark, store))
+
+
+def label_cardinality(spark: SparkSession, base: str, limit: int = 100) -> DataFrame:
+    """How many values each metric label takes, and whether it stays under the limit."""
+    return rollup.label_values(read_table(spark, base, "samples"), limit)
+
+
 def exposition_render(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Metric text of every snapshot, written as text with one file per target and UTC hour.
 

@@ -304,3 +304,27 @@ SELECT instance, make_timestamp(epoch_us(ts)), '# HELP ' || family || ' ' || fam
 UNION ALL
 SELECT instance, make_timestamp(epoch_us(ts)), '# TYPE ' || family || ' ' || type FROM fam
 """
+
+_SERIES = "metric, job, instance, method, endpoint, status_code, cpu, mode, le"
+
+HOURLY_VALUES_SQL = f"""
+WITH one AS (SELECT {_SERIES}, epoch_us(ts) AS us, any_value(value) AS value FROM samples
+             WHERE CAST(value AS VARCHAR) <> 'nan' GROUP BY ALL),  -- isnan() trusts file statistics without NaN
+g AS (SELECT *, make_timestamp(us // 3600000000 * 3600000000) AS hour,
+             lag(value) OVER (PARTITION BY {_SERIES} ORDER BY us) AS before FROM one)
+SELECT {_SERIES}, hour, count(*) AS n,
+       min(value) AS min, max(value) AS max, avg(value) AS mean, arg_max(value, us) AS last,
+       CASE WHEN regexp_full_match(metric, '.*_(total|bucket|sum|count)') THEN
+         sum(CASE WHEN before IS NULL THEN 0 WHEN value < before THEN value ELSE value - before END)
+       END AS increase
+FROM g GROUP BY {_SERIES}, hour
+"""
+
+LABEL_VALUES_SQL = f"""
+WITH s AS (SELECT DISTINCT {_SERIES} FROM samples),
+l AS ({" UNION ALL ".join(f"SELECT metric, '{c}' AS label, CAST({c} AS VARCHAR) AS v FROM s"
+                          for c in _SERIES.split(', ')[1:])})
+SELECT metric, label, count(DISTINCT v) AS label_values, count(*) AS series,
+       count(DISTINCT v) < 100 AS within_limit
+FROM l WHERE v <> '' GROUP BY metric, label
+"""

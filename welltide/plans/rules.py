@@ -122,20 +122,23 @@ RULES = (
 RULES_BY_NAME = {r.name: r for r in RULES}
 
 
-def evaluate_rule(rule: AlertRule, samples: DataFrame, grid: Grid) -> DataFrame:
-    """Alert-state rows of one rule: ``ALERT_COLUMNS``."""
-    states = alert_states(rule.condition(samples, grid), LABELS, grid, rule.hold_s)
+def evaluate_rule(rule: AlertRule, samples: DataFrame, grid: Grid, open_runs: DataFrame | None = None) -> DataFrame:
+    """Alert-state rows of one rule: ``ALERT_COLUMNS``. ``open_runs`` holds the ``rule``, labels and
+    ``active_at`` of alerts that were active just before the grid."""
+    if open_runs is not None:
+        open_runs = open_runs.where(F.col("rule") == rule.name)
+    states = alert_states(rule.condition(samples, grid), LABELS, grid, rule.hold_s, open_runs)
     return states.select(F.lit(rule.alertname).alias("alertname"), "job", "instance",
                          F.lit(rule.severity).alias("severity"),
                          F.lit(rule.component).alias("component"),
                          "eval_ts", "value", "active_at", "state")
 
 
-def evaluate_rules(samples: DataFrame, grid: Grid, rules: tuple[AlertRule, ...] = RULES
-                   ) -> DataFrame:
+def evaluate_rules(samples: DataFrame, grid: Grid, rules: tuple[AlertRule, ...] = RULES,
+                   open_runs: DataFrame | None = None) -> DataFrame:
     """The union of all rules' alert states, tagged with the rule name in ``rule``."""
     out = None
     for rule in rules:
-        part = evaluate_rule(rule, samples, grid).select(F.lit(rule.name).alias("rule"), "*")
+        part = evaluate_rule(rule, samples, grid, open_runs).select(F.lit(rule.name).alias("rule"), "*")
         out = part if out is None else out.unionByName(part)
     return out

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,20 +80,43 @@ def retain(samples: DataFrame, as_of: Column, keep_days: int = 15,
     return samples.where((F.col(ts_column) >= cutoff) & (F.col(ts_column) <= as_of))
 
 
+def replace_rows(rows: DataFrame, store: str, replaced: Column, partition_by: Sequence[str]) -> None:
+    """Put ``rows`` in the place of the stored rows for which ``replaced`` holds.
+
+    Only partitions that hold such rows or get new ones are written, from materialized rows; the files
+    of all others stay untouched. A partition of which nothing is left becomes an empty file. Every
+    partition is complete before and after, so a run that was stopped can simply run again.
+    """
+    spark, keys = rows.sparkSession, list(partition_by)
+    if not path_exists(spark, store):
+        write_table(rows, store, keys)
+        return
+    rows, replaced = materialize(rows, "store-new"), F.coalesce(replaced, F.lit(False))
+    current = spark.read.schema(rows.schema).parquet(store)
+    partitions = lambda df: {tuple(r) for r in df.select(*keys).distinct().collect()}
+    touched = partitions(current.where(replaced)) | partitions(rows)
+    if not touched:
+        return
+    inside = reduce(Column.__or__, [reduce(Column.__and__, [F.col(k) == v for k, v in zip(keys, t)]) for t in touched])
+    merged = materialize(current.where(inside & ~replaced).unionByName(rows), "store-merged")
+    write_table(merged, store, keys)
+    for emptied in touched - partitions(merged):
+        folder = "/".join(f"{k}={v}" for k, v in zip(keys, emptied))
+        write_table(merged.limit(0).drop(*keys), f"{store}/{folder}")
+
+
 def apply_retention(spark: SparkSession, store: str, as_of: Column | None = None,
                     keep_days: int = 15, ts_column: str = "ts") -> None:
     """Keep only rows with ``as_of - keep_days <= ts <= as_of`` in the store.
 
-    ``as_of`` defaults to the latest time in the store. The kept rows are materialized and the
-    store is rewritten from them, which removes the older days.
+    ``as_of`` defaults to the latest time in the store. Older days are emptied as a whole, and only the
+    day in which the kept time begins (or ends) is written again.
     """
     current = spark.read.parquet(store)
     if as_of is None:
-        as_of = current.select(F.max(ts_column)).scalar()
-    first = utc_day(as_of - F.expr(f"INTERVAL {int(keep_days)} DAYS"))
-    current = current.where(F.col(DAY_COLUMN).between(first, utc_day(as_of)))
-    kept = materialize(retain(current, as_of, keep_days, ts_column), "store-retention")
-    write_table(kept, store, [DAY_COLUMN], mode="overwrite", partitions="static")
+        as_of = F.timestamp_micros(F.lit(current.select(F.max(F.unix_micros(ts_column))).first()[0]))
+    first = as_of - F.expr(f"INTERVAL {int(keep_days)} DAYS")
+    replace_rows(current.limit(0), store, ~F.col(ts_column).between(first, as_of), [DAY_COLUMN])
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
