@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,9 @@ from pyspark.sql import functions as F
 from welltide.session import new_run_dir
 
 DAY_COLUMN = "dt"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Folders of materialized tables, for as long as their DataFrames are in use.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def utc_day(ts: Column) -> Column:
@@ -35,13 +40,37 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.parquet(path)
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Within this block, the shuffle files of a query go as soon as it has ended, not when the driver
+    happens to collect garbage. For queries that run once."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as a parquet table in a fresh folder of the checkpoint folder, and read
     back: later steps start from files instead of lineage (a lost executor recomputes nothing
     before it), and unlike an eager ``checkpoint()`` the plan runs only once."""
     path = f"{new_run_dir(df.sparkSession, name)}/table"
-    write_table(df, path)
-    return df.sparkSession.read.parquet(path)
+    with shuffles_removed(df.sparkSession):
+        write_table(df, path)
+    table = df.sparkSession.read.parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` has written in this run, once nothing reads them any more."""
+    for table in tables:
+        path = _written.pop(table, None)
+        if path is not None:
+            hpath = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def _key_match(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
