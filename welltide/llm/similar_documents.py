@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from welltide.llm.batches import batch_of, list_column, pack, raw_texts, small_batches, unpack
 from welltide.llm.components import component_roots
 from welltide.llm.words import hash_windows, hash_words, mix, window_starts
-from welltide.sources.store import materialize
+from welltide.sources.store import discard, materialize
 
 SKETCH_WORDS = 16  # longs of parity bits per set
 BLOCK_KEYS = 500_000  # block values of one task that are compared before the exchange
@@ -274,11 +274,13 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     ranked = materialize(shared.join(company, "name"), "ranked-blocks")
     centres = materialize(ranked.groupBy("value").agg(F.max(F.struct("company", "name")).alias("top"))
                           .select("value", F.col("top.name").alias("centre")), "block-centres")
+    discard(ranked, company, sizes)
     stars = (shared.join(centres, "value").where("name != centre")
              .select(F.least("name", "centre").alias("a"), F.greatest("name", "centre").alias("b")).distinct())
     close = (stars.join(_side(sketches, "a", "size", "sketch"), "a").join(_side(sketches, "b", "size", "sketch"), "b")
              .where(_may_link(percent)).select("a", "b"))
     roots = component_roots(_verified(close, sets, percent))
+    discard(centres)
     placed = materialize(shared.join(roots, F.col("name") == F.col("node"), "left")
                          .select("value", "name", F.coalesce("root", "name").alias("root")), "placed-blocks")
     mixed = materialize(placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high"))
@@ -288,6 +290,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     rest = (left.join(right, (F.col("value_a") == F.col("value_b")) & (F.col("a") < F.col("b"))
                       & (F.col("root_a") != F.col("root_b")) & _may_link(percent)).select("a", "b").distinct())
     more = _verified(rest, sets, percent)
+    discard(open_, mixed, placed, shared, sets, sketches)
     roots = component_roots(roots.toDF("a", "b").unionByName(more))
     members = profiles.join(roots, F.col("name") == F.col("node"), "left").select("key", "size", F.coalesce("root", "name").alias("root"))
     least = materialize(members.where("root is not null").groupBy("root").agg(F.min("key").alias("least")), "least-keys")
