@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from tests.conftest import SAMPLE_SCHEMA, sample
+from welltide.functions.format import exposition_number
 from welltide.sources import exposition as expo
 
 
@@ -50,3 +51,12 @@ def test_render_then_parse_round_trip(spark):
         0.30000000000000004)
     assert len(back) == len(rows)
     assert parsed.where(F.col("value").isNull()).count() == 0
+
+
+def test_numbers_print_in_their_shortest_exact_form(spark):
+    cases = {2e23: "2e+23", -0.0: "-0.0", 0.1: "0.1", 1e16: "1e+16", 0.30000000000000004: "0.30000000000000004", -2.5e-7: "-2.5e-07",
+             5e-324: "5e-324", 1.7976931348623157e308: "1.7976931348623157e+308", 123456789012345.6: "123456789012345.6", 2.0e-3: "0.002",
+             9007199254740993.0: "9007199254740992.0", float("-inf"): "-Inf"}
+    df = spark.createDataFrame([(v, t) for v, t in cases.items()] + [(None, None), (float("nan"), "NaN")], "v double, t string")
+    found = df.select("t", exposition_number(F.col("v")).alias("got")).collect()
+    assert [r.got for r in found] == [r.t for r in found]

@@ -96,9 +96,21 @@ def exposition_number(value: Column) -> Column:
     return let(value, _exposition_number)
 
 
+def _shortest(size: Column) -> Column:
+    """Text of a number that isn't negative, with the fewest digits that read back exactly. Spark's own
+    text sometimes has more; then 15 or 16 digits do, or one for the very smallest numbers."""
+    text = size.cast("string")
+    fewer = [F.format_string(f"%.{n}E", size) for n in (0, 14, 15)]
+    return F.when((F.length(text) > 16) | ((size > 0) & (size < 1e-320)), F.coalesce(*[F.when(t.cast("double") == size, t) for t in fewer], text)).otherwise(text)
+
+
 def _exposition_number(value: Column) -> Column:
-    text = F.abs(value).cast("string")
-    sign = F.when(value < 0, F.lit("-")).otherwise(F.lit(""))
+    return let(F.when(F.isnan(value) | F.abs(value).isin(float("inf")), 0.0).otherwise(F.abs(value)),
+               lambda size: let(_shortest(size), lambda text: _with_text(value, text)))
+
+
+def _with_text(value: Column, text: Column) -> Column:
+    sign = F.when(value.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit(""))
     parts = F.split(text, "E")
     exp = parts.getItem(1).cast("int")
     digits = F.regexp_replace(F.regexp_replace(parts.getItem(0), r"\.", ""), r"(?<=.)0+$", "")
@@ -114,7 +126,7 @@ def _exposition_number(value: Column) -> Column:
     scientific = F.concat(F.substr(digits, F.lit(1), F.lit(1)),
                           F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(F.lit("")),
                           F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-                          F.lpad(F.abs(exp).cast("string"), 2, "0"))
+                          F.when(F.abs(exp) < 10, F.lit("0")).otherwise(F.lit("")), F.abs(exp).cast("string"))
     body = (F.when(~text.contains("E"), text)
             .when((exp >= -4) & (exp < 16), plain)
             .otherwise(scientific))

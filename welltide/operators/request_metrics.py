@@ -150,20 +150,22 @@ def _slot_of(ts: Column, step_us: int) -> Column:
     return ceil_div(micros(ts), step_us)
 
 
-def slot_increments(requests: DataFrame, step_s: int = 15,
-                    bounds: Sequence[float] = LATENCY_BOUNDS) -> DataFrame:
-    """Per-slot increments of every request series, in long form.
+def slot_counts(requests: DataFrame, step_s: int = 15, bounds: Sequence[float] = LATENCY_BOUNDS) -> DataFrame:
+    """Requests, bucket counts and latency sum per ``LOG_KEYS`` and slot."""
+    return (requests.withColumn("slot", _slot_of(F.col("ts"), int(step_s * US)))
+            .groupBy(*LOG_KEYS, "slot")
+            .agg(F.count(F.lit(1)).alias("n"), *bucket_counts(F.col("latency_s"), bounds),
+                 F.sum("latency_s").alias("lat_sum")))
+
+
+def slot_increments(by_status: DataFrame, bounds: Sequence[float] = LATENCY_BOUNDS) -> DataFrame:
+    """Per-slot increments of every request series, in long form, from ``slot_counts``.
 
     Returns ``metric``, ``instance``, ``method``, ``endpoint``, ``status_code``, ``le``, ``slot``,
     ``inc``: requests and errors by status, and buckets, sum and count by endpoint. All histogram
     series of an endpoint get a row in every slot that has a request, so they start together.
     """
-    step_us = int(step_s * US)
     les = list(bounds) + [INF]
-    by_status = (requests.withColumn("slot", _slot_of(F.col("ts"), step_us))
-                 .groupBy("instance", "method", "endpoint", "status_code", "slot")
-                 .agg(F.count(F.lit(1)).alias("n"), *bucket_counts(F.col("latency_s"), bounds),
-                      F.sum("latency_s").alias("lat_sum")))
     counters = by_status.select(
         "instance", "method", "endpoint", "status_code", "slot",
         F.explode(F.array(

@@ -251,15 +251,17 @@ def counter_total(samples: DataFrame, metric: str, endpoints: Sequence[str]) ->
     """Total of counter ``metric`` per endpoint in each snapshot (distinct ``instance, ts``),
     0 where the snapshot has none, and the change since the instance's previous snapshot.
 
-    Rows are partitioned by snapshot once; removing copies and the per-snapshot totals (one
-    conditional sum per endpoint) reuse that partitioning. The change is a lag over each
-    instance's snapshots. Returns ``instance``, ``ts``, ``endpoint``, ``total``, ``change``.
+    Rows of other series only tell that there was a snapshot, so they are blanked and collapse before
+    the shuffle, together with copies. The change is a lag over each instance's snapshots. Returns
+    ``instance``, ``ts``, ``endpoint``, ``total``, ``change``.
     """
-    by_snapshot = samples.repartition("instance", "ts").dropDuplicates(SERIES_LABELS + ["ts"])
-    counter = F.col("metric") == metric
-    totals = by_snapshot.groupBy("instance", "ts").agg(*[
-        F.coalesce(F.sum(F.when(counter & (F.col("endpoint") == e), F.col("value"))),
-                   F.lit(0.0)).alias(f"_e{i}") for i, e in enumerate(endpoints)])
+    counted = (F.col("metric") == metric) & F.col("endpoint").isin(*endpoints)
+    others = [c for c in SERIES_LABELS + ["value"] if c != "instance"]
+    kept = (samples.select("instance", "ts", *[F.when(counted, F.col(c)).alias(c) for c in others])
+            .dropDuplicates(SERIES_LABELS + ["ts"]))
+    totals = kept.groupBy("instance", "ts").agg(*[
+        F.coalesce(F.sum(F.when(F.col("endpoint") == e, F.col("value"))), F.lit(0.0)).alias(f"_e{i}")
+        for i, e in enumerate(endpoints)])
     long = totals.select("instance", "ts", F.explode(F.array(*[
         F.struct(F.lit(e).alias("endpoint"), F.col(f"_e{i}").alias("total"))
         for i, e in enumerate(endpoints)])).alias("_t")).select(

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from welltide.functions.timegrid import US, ceil_div, micros
 from welltide.functions.urls import query_parameter
 from welltide.operators import request_metrics as rm
 from welltide.session import new_run_dir
-from welltide.sources.store import utc_day, write_table
+from welltide.sources.store import materialize, utc_day, write_table
 from welltide.sources.tables import read_table
 
 SCRAPE_INTERVAL_S = 15
@@ -38,10 +37,11 @@ def latency_histogram(spark: SparkSession, base: str) -> DataFrame:
 
 
 def request_metric_samples(requests: DataFrame, step_s: int = SCRAPE_INTERVAL_S) -> DataFrame:
-    """Cumulative counter and histogram samples at every scrape slot, per instance."""
-    step_us = step_s * US
-    last_slot = requests.select(ceil_div(F.max(micros("ts")), step_us)).scalar()
-    samples = rm.cumulative_samples(rm.slot_increments(requests, step_s), last_slot, step_s)
+    """Cumulative counter and histogram samples at every scrape slot, per instance. The log is read
+    once, into a table of counts per slot, which gives the last slot and both kinds of series."""
+    counts = materialize(rm.slot_counts(requests, step_s), "request-slots")
+    last_slot = F.lit(counts.agg(F.max("slot")).first()[0]).cast("long")
+    samples = rm.cumulative_samples(rm.slot_increments(counts), last_slot, step_s)
     return samples.select("metric", "instance",
                           F.coalesce(F.col("method"), F.lit("")).alias("method"),
                           "endpoint", "status_code", "le", "ts", "value")

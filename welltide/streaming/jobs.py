@@ -108,14 +108,20 @@ def kpi_windows(log: DataFrame, routes: DataFrame, width: str = "5 minutes",
                 delay: str = WATERMARK_DELAY,
                 bounds: Sequence[float] = rm.LATENCY_BOUNDS) -> DataFrame:
     """Throughput, error ratio and latency quantiles per sliding window, overall (endpoint '')
-    and per endpoint. Each request is counted under both keys by one explode, so a single
-    windowed aggregate serves both."""
+    and per endpoint.
+
+    Requests are counted in slots as wide as a slide first. Only those counts are repeated, for the
+    windows that hold them and for the overall key.
+    """
     requests = _http_requests(log, routes, delay)
-    keyed = requests.withColumn("key", F.explode(F.array(F.lit(""), F.col("endpoint"))))
     five = F.col("status_code").startswith("5")
-    agg = (keyed.groupBy(F.window("ts", width, slide).alias("w"), "key")
-           .agg(F.count(F.lit(1)).alias("n"), F.count_if(five).alias("n5"),
-                *rm.bucket_counts(F.col("latency_s"), bounds)))
+    slots = (requests.groupBy(F.window("ts", slide).alias("slot"), "endpoint")
+             .agg(F.count(F.lit(1)).alias("n"), F.count_if(five).alias("n5"),
+                  *rm.bucket_counts(F.col("latency_s"), bounds)))
+    counts = ["n", "n5", *[f"_b{i}" for i in range(len(bounds) + 1)]]
+    keyed = slots.select("slot", *counts, F.explode(F.array(F.lit(""), F.col("endpoint"))).alias("key"))
+    agg = (keyed.groupBy(F.window(F.window_time("slot"), width, slide).alias("w"), "key")
+           .agg(*[F.sum(c).alias(c) for c in counts]))
     les = list(bounds) + [rm.INF]
     buckets = F.array(*[F.struct(F.lit(float(le)).alias("le"),
                                  F.col(f"_b{i}").cast("double").alias("value"))
