@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from welltide.llm.batches import batch_of, pack, raw_texts, small_batches, unpack
 from welltide.llm.words import WORD_BASE, hash_words, mix
-from welltide.sources.store import materialize
+from welltide.sources.store import discard, materialize
 
 VOCABULARY, FREQUENT_PAIRS = 300_000, 500_000
 TOP_DISCOUNTED = 5  # counts above this are taken as they are
 BLOCK_TOKENS, BUCKET_BYTES = 2_000_000, 16 << 20
 END = np.uint64(0x454E44)  # stands for the end of a text
 START = np.uint64(0x5354415254)  # stands before the first word of a text
+PACKED = "bucket bigint, data binary"
 SUMS = "doc bigint, copies bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 SUM_NAMES = ["doc", "copies", "n_tokens", "n_known", "base_score", "score"]
 SUM_KINDS = [pa.int64()] * 4 + [pa.float64()] * 2
@@ -169,7 +170,7 @@ def _count(docs: DataFrame, buckets: int, keys_of) -> DataFrame:
             keys, counts = np.unique(np.concatenate(found), return_counts=True)
             yield _by_bucket(_bucket(keys, buckets), [keys, counts.astype(np.int32)])
 
-    return docs.where("train").select("text").mapInArrow(emit, "bucket bigint, data binary").groupBy("bucket")
+    return docs.where("train").select("text").mapInArrow(emit, PACKED).groupBy("bucket")
 
 
 def _cutoff(times: dict[int, int], most: int) -> int:
@@ -190,8 +191,8 @@ def _times(table: DataFrame) -> dict[int, int]:
 
 def train(docs: DataFrame, buckets: int) -> tuple[Model, DataFrame, DataFrame, DataFrame]:
     """The model of the rows with ``train``, the counts of all words and of all pairs within the
-    vocabulary (``bucket``, ``key``, ``n``), and what the other pairs and contexts add to a score
-    (``bucket``, ``key``, ``value``)."""
+    vocabulary (``bucket``, ``key``, ``n``), and what the other pairs and contexts add to a score, in
+    packed blocks."""
 
     def total_rows(table: pa.Table) -> pa.Table:
         keys, counts = _totals(table)
@@ -291,13 +292,27 @@ def _scarce_values(scarce: DataFrame, contexts: DataFrame, model: Model, buckets
             pair = n > 0
             key = np.where(pair, _pair_keys(a.view(np.uint64), b.view(np.uint64)), a.view(np.uint64))
             gain = np.log10(m.kept(np.maximum(n, 1), m.keep_pair) / (total + 1)) - weight - m.word(n_b)
-            yield batch_of(["bucket", "key", "value"], [pa.int64(), pa.int64(), pa.float64()],
-                           [_bucket(key, buckets), key.view(np.int64), np.where(pair, gain, weight)])
+            if len(key):
+                yield _by_bucket(2 * buckets + _bucket(key, buckets), [key.astype(np.uint64), np.zeros(len(key), np.int8), np.where(pair, gain, weight)])
 
     pairs = (scarce.join(weights, _only_if(F.col("n_a") == 0, "a", "context"), "left")
              .select("a", "b", "n", "n_b", F.coalesce("total", "n_a").alias("total"), F.coalesce("weight", F.lit(float("nan"))).alias("weight")))
     alone = weights.select(F.col("context").alias("a"), *[F.lit(0).cast("long").alias(c) for c in ("b", "n", "n_b")], "total", "weight")
-    return pairs.unionByName(alone).mapInArrow(values, "bucket bigint, key bigint, value double")
+    packed = materialize(pairs.unionByName(alone).mapInArrow(values, PACKED), "scarce-values")
+    discard(scarce, contexts)
+    return packed
+
+
+def _packed(table: DataFrame, kind: int, buckets: int) -> DataFrame:
+    """Counts as packed blocks, for the exchange that brings them to the requests of one ``kind``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bucket, key, n = (batch.column(c).to_numpy() for c in ("bucket", "key", "n"))
+            if len(key):
+                yield _by_bucket(kind * buckets + bucket, [key.view(np.uint64), n, np.zeros(len(key), np.int8)])
+
+    return table.select("bucket", "key", "n").mapInArrow(run, PACKED)
 
 
 def _kept_mass(words: DataFrame, keep: np.ndarray, tokens: int) -> float:
@@ -365,8 +380,10 @@ def score_texts(docs: DataFrame, train_on: Column, key: str = "doc_id", text: st
         m, out = shared.value, []
         if requests.num_rows:
             bucket = requests.column("bucket")[0].as_py()
-            order = np.argsort(keys := table.column("key").to_numpy().view(np.uint64))
-            keys, counts, values_ = keys[order], table.column("n").to_numpy()[order], table.column("value").to_numpy()[order]
+            blocks = [_open(data) for data in table.column("data").to_pylist()] or [[np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0)]]
+            keys, counts, values_ = (np.concatenate(x) for x in zip(*blocks))
+            order = np.argsort(keys)
+            keys, counts, values_ = keys[order], counts[order], values_[order]
             for data in requests.column("data").to_pylist():
                 if bucket >= 3 * buckets:
                     out.append(unpack(data))
@@ -389,14 +406,13 @@ def score_texts(docs: DataFrame, train_on: Column, key: str = "doc_id", text: st
         columns = [np.concatenate(c) for c in zip(*out)] if out else [[]] * 6
         return pa.Table.from_batches([batch_of(SUM_NAMES, SUM_KINDS, columns)])
 
-    rare = (words.where(F.col("n") < int(model.counts[:-1].min()) if len(model.words) else F.lit(True))
-            .unionByName(pairs.withColumn("bucket", F.col("bucket") + buckets)).withColumn("value", F.lit(0.0))
-            .unionByName(values.select(F.col("bucket") + 2 * buckets, "key", F.lit(0).cast("long").alias("n"), "value")
-                         .toDF("bucket", "key", "n", "value")))
-    sums = (rows.select("doc", "text").mapInArrow(ask, "bucket bigint, data binary").groupBy("bucket")
+    seldom = words.where(F.col("n") < int(model.counts[:-1].min()) if len(model.words) else F.lit(True))
+    rare = _packed(seldom, 0, buckets).unionByName(_packed(pairs, 1, buckets)).unionByName(values)
+    sums = (rows.select("doc", "text").mapInArrow(ask, PACKED).groupBy("bucket")
             .cogroup(rare.groupBy("bucket")).applyInArrow(answer, SUMS)
             .groupBy("doc").agg(*[F.sum(c).alias(c) for c in SUM_NAMES[1:]]))
     sums = materialize(sums.select("doc", *[(F.col(c) / F.col("copies")).alias(c) for c in SUM_NAMES[2:]]), "text-scores")
+    discard(words, pairs, values)
     return (rows.select("key", "train", "doc").join(sums, "doc")
             .select(F.col("key").alias(key), "train", F.col("n_tokens").cast("long").alias("n_tokens"),
                     F.col("n_known").cast("long").alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
