@@ -47,10 +47,11 @@ def edit_distance(pattern: str, text: str) -> tuple[int, int]:
 
 
 class PassageFinder:
-    """Search structure for a bounded list of items."""
+    """Search structure for a bounded list of items. One with fewer than ``min_chars`` characters must
+    occur unchanged and as whole words, so it is searched with the spaces around it."""
 
-    def __init__(self, items: list[tuple[int, str]], edit_share: float):
-        self.items = [(i, t, int(edit_share * len(t))) for i, t in items]
+    def __init__(self, items: list[tuple[int, str]], edit_share: float, min_chars: int):
+        self.items = [(i, t, int(edit_share * len(t))) if len(t) >= min_chars else (i, f" {t} ", 0) for i, t in items]
         self.pieces = ahocorasick.Automaton()
         places: dict[str, list[tuple[int, int]]] = {}
         for at, (_, t, k) in enumerate(self.items):
@@ -64,7 +65,7 @@ class PassageFinder:
 
     def find(self, text: str) -> dict[int, tuple[int, int]]:
         """For each item found in ``text``, by its place in the list: distance and end."""
-        found, tried = {}, set()
+        found, tried, text = {}, set(), f" {text} "
         for end, places in self.pieces.iter(text) if self.items else ():
             for at, offset in places:
                 _, item, k = self.items[at]
@@ -76,7 +77,7 @@ class PassageFinder:
                 low = max(0, start // (k + 1) * (k + 1) - k)
                 distance, stop = edit_distance(item, text[low:start + len(item) + 2 * k + 1])
                 if distance <= k and distance < found.get(at, (k + 1,))[0]:
-                    found[at] = distance, low + stop
+                    found[at] = distance, low + stop - 1 - item.endswith(" ")
         return found
 
 
@@ -86,8 +87,9 @@ def find_passages(docs: DataFrame, items: DataFrame, edit_share: float = 0.06, m
     """One row per document and item found in it: ``doc_id``, ``item_id``, ``distance`` (edits),
     ``match_end`` (in the text's plain form) and ``item_chars``.
 
-    ``edit_share`` of an item's plain length may differ. Items whose plain form has fewer than
-    ``min_chars`` characters, null ones among them, would match by chance and are not searched.
+    ``edit_share`` of an item's plain length may differ. An item with fewer than ``min_chars``
+    characters would match by chance then, and must occur word by word. Items without words, null
+    ones among them, match nothing.
     The items go to every task in blocks of about ``block_chars`` characters, each searched in a
     pass of its own, so any number of items works. Null and empty texts match nothing.
     """
@@ -99,13 +101,13 @@ def find_passages(docs: DataFrame, items: DataFrame, edit_share: float = 0.06, m
     out = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
-        wanted = sorted({(r.id, p) for r in rows if len(p := plain(r.text)) >= min_chars}, key=str)
+        wanted = sorted({(r.id, p) for r in rows if (p := plain(r.text))}, key=str)
         shared = spark.sparkContext.broadcast(wanted)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            finder = PassageFinder(shared.value, edit_share)
+            finder = PassageFinder(shared.value, edit_share, min_chars)
             for batch in small_batches(batches):
-                found = [(doc, finder.items[at][0], distance, end, len(finder.items[at][1]))
+                found = [(doc, finder.items[at][0], distance, end, len(finder.items[at][1].strip()))
                          for doc, t in zip(batch.column("doc_id").to_pylist(), texts(batch, "text"))
                          for at, (distance, end) in finder.find(plain(t)).items()]
                 columns = zip(*found) if found else [[]] * 5

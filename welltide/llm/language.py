@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from welltide.llm.batches import small_batches, texts
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# Signs such as superscript digits and fractions, which regular expressions take for parts of words.
+NUMERALS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha())
+LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
 LONGEST = 5
 CACHED_WORDS = 400_000
 UNDETERMINED = "und"
@@ -72,17 +74,19 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-          max_docs: int = 20_000, max_words: int = 100_000) -> LanguageModel:
+          docs_per_language: int = 500) -> LanguageModel:
     """Fit a model on rows with a text and a language.
 
-    A classifier needs few rows, so at most about ``max_docs`` are read, chosen by a hash of
-    ``key``, and the ``max_words`` most frequent words are kept. Both bounds also limit the size of
-    the model, which every task receives.
+    A classifier needs few rows, so about ``docs_per_language`` of every language are read, chosen by
+    a hash of ``key``; a rarer language keeps all its rows. This also limits the size of the model,
+    which every task receives with all its words.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    total = rows.select(F.lit(1)).count()
-    buckets = 1 << 20
-    chosen = rows.where(F.pmod(F.xxhash64(key), F.lit(buckets)) < buckets * min(1.0, max_docs / max(total, 1)))
+    totals = [(r[0], r.n) for r in rows.groupBy(F.col(lang).cast("string")).agg(F.count("*").alias("n")).collect()]
+    buckets, chosen = 1 << 20, rows
+    if totals:
+        shares = F.create_map(*[F.lit(x) for name, n in totals for x in (name, int(buckets * min(1.0, docs_per_language / n)))])
+        chosen = rows.where(F.pmod(F.xxhash64(key), F.lit(buckets)) < F.element_at(shares, F.col(lang).cast("string")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = Counter()
@@ -97,8 +101,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
     counts = (chosen.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
               .mapInArrow(count, "lang string, word string, n long")
               .groupBy("word", "lang").agg(F.sum("n").alias("n"))
-              .groupBy("word").agg(F.collect_list(F.struct("lang", "n")).alias("by_lang"), F.sum("n").alias("total"))
-              .orderBy(F.desc("total"), "word").limit(max_words).select("word", F.inline("by_lang")).toArrow())
+              .toArrow())
     word, language = (counts.column(c).combine_chunks().dictionary_encode() for c in ("word", "lang"))
     languages = sorted(language.dictionary.to_pylist())
     column = np.array([languages.index(x) for x in language.dictionary.to_pylist()], int)

@@ -21,9 +21,11 @@ from welltide.llm.components import component_roots
 from welltide.llm.words import hash_windows, hash_words, mix, window_starts
 from welltide.sources.store import discard, materialize
 
+LEAST_PERCENT = 70  # below, the sets of a band may differ in more shingles than the smallest has
 SKETCH_WORDS = 16  # longs of parity bits per set
 BLOCK_KEYS = 500_000  # block values of one task that are compared before the exchange
 BUCKET_DOCS = 4_096
+FILTER_BITS = 1 << 26  # of the filter for candidate texts, 8 MB in every task
 NO_KEY = np.iinfo(np.int64).max
 
 
@@ -60,6 +62,8 @@ class Bands:
     number of blocks that leaves one untouched."""
 
     def __init__(self, percent: int):
+        if not LEAST_PERCENT <= percent <= 100:
+            raise ValueError(f"percent must lie between {LEAST_PERCENT} and 100")
         top = [1]
         while top[-1] < 1 << 40:
             top.append(max(top[-1] + 1, top[-1] * 5 // 4))
@@ -78,12 +82,15 @@ class Bands:
         return int(np.ceil(blocks[good[0] if len(good) else -1]))
 
     def of(self, size: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Texts and their bands: each set's own, and the next one if that can hold a larger set
-        similar to it."""
+        """Texts and their bands: each set's own, and those above it that can hold a larger set similar
+        to it."""
         own = np.searchsorted(self.top, size)
-        near = 100 * size >= self.percent * (self.top[own] + 1)
-        texts = np.concatenate([np.arange(len(size)), np.flatnonzero(near)])
-        band = np.concatenate([own, own[near] + 1])
+        texts, band, above = [np.arange(len(size))], [own], 1
+        while len(near := np.flatnonzero(100 * size >= self.percent * (self.top[own + above - 1] + 1))):
+            texts.append(near)
+            band.append(own[near] + above)
+            above += 1
+        texts, band = np.concatenate(texts), np.concatenate(band)
         some = (self.differ[band] > 0) & (size[texts] > 0)
         return texts[some], band[some]
 
@@ -221,6 +228,19 @@ def _may_link(percent: int) -> Column:
             & ((100 + percent) * distance <= (100 - percent) * (F.col("size_a") + F.col("size_b"))))
 
 
+def _filter_bit(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+
+def _filter_of(keys: DataFrame) -> np.ndarray:
+    """One bit for every key, in bytes. The size is fixed; with more keys, more other texts pass."""
+    found = (keys.select(_filter_bit("key").alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits")).toArrow())
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+    return table.view(np.uint8)
+
+
 def _side(table: DataFrame, n: str, *columns: str) -> DataFrame:
     """A table of sets as side ``n`` of a pair."""
     return table.select(F.col("name").alias(n), *[F.col(c).alias(f"{c}_{n}") for c in columns])
@@ -240,7 +260,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     """``key``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
     Two documents link if their sets of ``width``-word shingles (ASCII letters lower-cased) have at
-    least ``percent`` of their union in common; ``component_id`` is the least key that links lead
+    least ``percent`` (70 to 100) of their union in common; ``component_id`` is the least key that links lead
     to. No link is missed. Texts without words link with nothing; a null key counts as larger than
     any other; rows with equal sets are one node of the graph, so copies cost nothing further.
 
@@ -256,16 +276,21 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     sketches = materialize(profiles.join(nodes, "name").groupBy("name")
                            .agg(F.min("key").alias("key"), F.first("size").alias("size"), F.first("sketch").alias("sketch")), "set-sketches")
 
+    candidates = docs.sparkSession.sparkContext.broadcast(_filter_of(sketches.select("key")))
+
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = candidates.value
         for batch in small_batches(batches):
+            bit = batch.column("bit").to_numpy()
+            batch = batch.filter(pa.array((wanted[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)))
             shingles, owner = shingle_sets(raw_texts(batch, "text"), width)
             size, name = set_names(shingles, owner, batch.num_rows)
             column = list_column(pa.array(shingles.view(np.int64)), np.concatenate([[0], np.cumsum(size)]))
             yield pa.RecordBatch.from_arrays([pa.array(name), column], ["name", "shingles"])
 
-    # A key may stand for several texts, so the sets are matched by name once more.
-    sets = materialize(rows.join(sketches.select("key").distinct(), "key", "left_semi").select("text")
-                       .mapInArrow(sets_of, "name bigint, shingles array<bigint>")
+    # The filter keeps nearly all other texts from being hashed and exchanged; what still passes, or
+    # shares its key with a candidate, goes when the sets are matched by name.
+    sets = materialize(rows.select("text", _filter_bit("key").alias("bit")).mapInArrow(sets_of, "name bigint, shingles array<bigint>")
                        .join(nodes, "name", "left_semi").dropDuplicates(["name"]), "shingle-sets")
     # An original shares more blocks with its altered copies than they share with each other, so the
     # set with the most company is the one to compare the others with.

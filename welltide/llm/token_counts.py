@@ -108,10 +108,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, text: str = "
      .write.mode("append").parquet(cache))
     # Two runs at a time may both have added a text; one row each keeps the join below exact.
     counts = materialize(spark.read.parquet(cache).where(F.col("version") == version)
-                         .groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")), "token-counts")
+                         .groupBy(F.col("digest").alias("_digest")).agg(F.max("n_tokens").alias("n_tokens")), "token-counts")
     kept = [c for c in docs.columns if c not in (text, "n_bytes", "n_tokens")]
     keyed = docs.select(*[F.col(f"`{c}`") for c in kept],
                         F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
                         text_digest(F.col(text)).alias("_digest"))
-    return (keyed.join(counts, F.col("_digest") == F.col("digest"), "left")
+    return (keyed.join(counts, "_digest", "left")
             .select(*[F.col(f"`{c}`") for c in kept], "n_bytes", "n_tokens"))
