@@ -21,6 +21,7 @@ CASES = [
     (fj.forecast_stream, fsql.FORECAST_POINTS_SQL),
     (fj.forecast_rollup, fsql.FORECAST_TOTALS_SQL),
     (fj.forecast_history, fsql.FORECAST_VERSIONS_SQL),
+    (fj.forecast_scenarios, fsql.FORECAST_SCENARIOS_SQL),
     (fj.validate_well_requests, fsql.WELL_REQUEST_STATUS_SQL),
     (fj.well_list_batch, fsql.WELL_LIST_SQL),
     (rj.normalize_request_log, rsql.NORMALIZED_REQUESTS_SQL),

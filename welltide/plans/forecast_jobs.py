@@ -6,11 +6,15 @@ tables below a fresh folder under the session's checkpoint folder (or ``out``).
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welltide.operators import forecast as fc
 from welltide.operators import forecast_versions as fv
+from welltide.operators.scenarios import Step, compare_scenarios, downtime, has_status, later_start
 from welltide.session import new_run_dir
 from welltide.sources.store import materialize, path_exists, write_table
 from welltide.sources.tables import read_table
@@ -100,6 +104,19 @@ def forecast_rollup(spark: SparkSession, base: str) -> DataFrame:
     return fv.rollup(fv.current_forecasts(validated), read_table(spark, base, "wells"))
 
 
+def planning_scenarios() -> dict[str, list[Step]]:
+    """Wells that are shut in start a month later; an asset is closed for maintenance; both."""
+    late = later_start(30, has_status("shut-in"))
+    closed = downtime(dt.date(2026, 6, 1), dt.date(2026, 6, 14), F.col("asset") == "ASSET-05")
+    return {"late_start": [late], "downtime": [closed], "both": [late, closed]}
+
+
+def forecast_scenarios(spark: SparkSession, base: str, scenarios: Mapping[str, Sequence[Step]] | None = None) -> DataFrame:
+    """How each scenario would change the current forecast, by asset and month."""
+    validated = fc.validate_forecast_requests(read_table(spark, base, "forecast_requests"))
+    return compare_scenarios(fv.current_forecasts(validated), read_table(spark, base, "wells"), scenarios or planning_scenarios())
+
+
 def update_forecast_history(spark: SparkSession, requests: DataFrame, store: str) -> None:
     """Take forecast requests into the history at ``store``.
 

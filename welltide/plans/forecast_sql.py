@@ -86,3 +86,20 @@ SELECT id_well, date, prod, request_id, make_timestamp(epoch_us(received_at)) AS
        make_timestamp(epoch_us(lead(received_at) OVER (PARTITION BY id_well, date ORDER BY received_at))) AS valid_to
 FROM changed
 """
+
+FORECAST_SCENARIOS_SQL = f"""
+{_CURRENT},
+cur AS (SELECT * FROM days
+        QUALIFY row_number() OVER (PARTITION BY id_well, date ORDER BY received_at DESC, request_id DESC) = 1),
+b AS (SELECT date, prod, asset, coalesce(lower(trim(status)) = 'shut-in', FALSE) AS shut
+      FROM cur LEFT JOIN wells w ON w.id_well = cur.id_well),
+s AS (SELECT unnest(['late_start', 'downtime', 'both']) AS scenario),
+m AS (SELECT scenario, asset, prod,
+             CASE WHEN shut AND scenario <> 'downtime' THEN CAST(date + 30 AS DATE) ELSE date END AS date FROM b, s),
+c AS (SELECT scenario, asset, date, CASE WHEN scenario <> 'late_start' AND asset = 'ASSET-05'
+               AND date BETWEEN DATE '2026-06-01' AND DATE '2026-06-14' THEN 0 ELSE prod END AS prod FROM m),
+u AS (SELECT scenario, asset, CAST(date_trunc('month', date) AS DATE) AS month, prod AS b, 0 AS s FROM b, s
+      UNION ALL SELECT scenario, asset, CAST(date_trunc('month', date) AS DATE), 0, prod FROM c)
+SELECT scenario, asset, month, sum(b) AS base_prod, sum(s) AS scenario_prod, sum(s) - sum(b) AS change
+FROM u GROUP BY scenario, asset, month
+"""

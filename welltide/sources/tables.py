@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TABLES = ("wells", "routes", "targets", "forecast_requests", "well_requests", "request_log",
-          "scrapes", "samples", "exposition_lines")
-
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` from the folder ``base``."""

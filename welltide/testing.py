@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from pathlib import Path
 
 import pandas as pd
 
-from welltide.sources.tables import TABLES
 
-
-def duckdb_result(base: str, sql: str, tables: tuple[str, ...] = TABLES) -> pd.DataFrame:
-    """Run ``sql`` in DuckDB with each table of ``base`` registered as a view of its name."""
+def duckdb_result(base: str, sql: str) -> pd.DataFrame:
+    """Run ``sql`` in DuckDB with each table file of ``base`` registered as a view of its name."""
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in tables:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base}/{name}.parquet')")
+    for path in sorted(Path(base).glob("*.parquet")):
+        if path.is_file():
+            con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
 
 
