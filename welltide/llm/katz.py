@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +31,9 @@ BLOCK_TOKENS, BUCKET_BYTES = 2_000_000, 16 << 20
 END = np.uint64(0x454E44)  # stands for the end of a text
 START = np.uint64(0x5354415254)  # stands before the first word of a text
 PACKED = "bucket bigint, data binary"
-SUMS = "doc bigint, copies bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-SUM_NAMES = ["doc", "copies", "n_tokens", "n_known", "base_score", "score"]
-SUM_KINDS = [pa.int64()] * 4 + [pa.float64()] * 2
+SUMS = "doc bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+SUM_NAMES = ["doc", "n_tokens", "n_known", "base_score", "score"]
+SUM_KINDS = [pa.int64()] * 3 + [pa.float64()] * 2
 
 
 def discounts(times: dict[int, int]) -> np.ndarray:
@@ -339,14 +340,16 @@ def score_texts(docs: DataFrame, train_on: Column, key: str = "doc_id", text: st
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over what the model itself holds, and requests for the rest."""
-        m, docs_, asked, total, n_docs = shared.value, [], [], 0, 0
+        """Blocks of texts: their sums over what the model itself holds, and requests for the rest."""
+        m, sums, asked, total, n_docs, sent = shared.value, [], [], 0, 0, 0
 
         def send() -> Iterator[pa.RecordBatch]:
-            names = np.concatenate(docs_)
+            block = TaskContext.get().partitionId() << 20 | sent
+            own = (np.array([block]), *(np.concatenate(x) for x in zip(*sums)))
+            yield batch_of(["bucket", "data"], [pa.int64(), pa.binary()], [[3 * buckets + block % buckets], [pack(own)]])
             bucket, found, doc = (np.concatenate(x) for x in zip(*asked))
             if len(found):
-                yield _by_bucket(bucket, [found, doc.astype(np.int32)], names)
+                yield _by_bucket(bucket, [found, doc.astype(np.int32)], np.array([block, n_docs]))
 
         for batch in small_batches(batches):
             found, counts = _tokens(raw_texts(batch, "text"))
@@ -358,9 +361,7 @@ def score_texts(docs: DataFrame, train_on: Column, key: str = "doc_id", text: st
             if len(m.pairs):
                 score += np.where(at >= 0, m.pair_gain(np.maximum(pair, 0), m.pair_counts[at]), 0.0)
             add = lambda x: np.bincount(doc, x, len(counts))
-            names = batch.column("doc").to_numpy()
-            sums = [names, np.ones(len(counts), int), counts, add(known).astype(int), add(np.where(known, m.base(n), 0.0)), add(score)]
-            yield batch_of(["bucket", "data"], [pa.int64(), pa.binary()], [[3 * buckets + int(names[0]) % buckets], [pack(tuple(sums))]])
+            sums.append((batch.column("doc").to_numpy(), counts, add(known).astype(int), add(np.where(known, m.base(n), 0.0)), add(score)))
             open_ = (pair >= 0) & (at < 0)
             place, a, b = _scarce(found, counts, here, before)
             alone = before[place] < 0  # the weight of the context isn't in the model either
@@ -368,15 +369,15 @@ def score_texts(docs: DataFrame, train_on: Column, key: str = "doc_id", text: st
             asked.append((np.concatenate([kind * buckets + _bucket(keys, buckets) for kind, keys in enumerate(wanted)]),
                           np.concatenate(wanted),
                           np.concatenate([doc[~known], doc[open_], doc[place], doc[place[alone]]]) + n_docs))
-            docs_.append(names)
             n_docs, total = n_docs + len(counts), total + len(asked[-1][0])
             if total >= BLOCK_TOKENS:
                 yield from send()
-                docs_, asked, total, n_docs = [], [], 0, 0
+                sums, asked, total, n_docs, sent = [], [], 0, 0, sent + 1
         if asked:
             yield from send()
 
     def answer(requests: pa.Table, table: pa.Table) -> pa.Table:
+        """Sums over one bucket's entries for the texts of every block that has asked for some."""
         m, out = shared.value, []
         if requests.num_rows:
             bucket = requests.column("bucket")[0].as_py()
@@ -386,32 +387,42 @@ def score_texts(docs: DataFrame, train_on: Column, key: str = "doc_id", text: st
             keys, counts, values_ = keys[order], counts[order], values_[order]
             for data in requests.column("data").to_pylist():
                 if bucket >= 3 * buckets:
-                    out.append(unpack(data))
+                    out.append((int(unpack(data)[0][0]), data))
                     continue
-                found, doc, names = _open(data)
+                found, doc, (block, n_docs) = _open(data)
                 at = _find(keys, found)
                 n = np.where(at >= 0, counts[at], 0) if len(keys) else np.zeros(len(found), int)
-                add = lambda x: np.bincount(doc, x, len(names))
-                zero, some = np.zeros(len(names), int), np.bincount(doc, minlength=len(names)) > 0
+                some = np.flatnonzero(np.bincount(doc, minlength=n_docs))
+                add = lambda x: np.bincount(doc, x, n_docs)[some]
                 if bucket < buckets:
-                    sums = [names, zero, zero, add(n > 0).astype(int), add(m.base(n)), add(m.word(n))]
+                    part = (add(m.word(n)), add(n > 0).astype(int), add(m.base(n)))
                 else:
                     gain = np.zeros(len(found))
                     if bucket < 2 * buckets:
                         gain[n > 0] = m.pair_gain(found[n > 0].astype(np.int64), n[n > 0])
                     else:
                         gain[at >= 0] = values_[at[at >= 0]]
-                    sums, some = [names, zero, zero, zero, zero * 0.0, add(gain)], add(gain) != 0
-                out.append([s[some] for s in sums])
-        columns = [np.concatenate(c) for c in zip(*out)] if out else [[]] * 6
-        return pa.Table.from_batches([batch_of(SUM_NAMES, SUM_KINDS, columns)])
+                    part = (add(gain),)
+                out.append((int(block), pack((some.astype(np.int32), *part))))
+        return pa.Table.from_batches([batch_of(["block", "data"], [pa.int64(), pa.binary()], zip(*out) if out else [[]] * 2)])
+
+    def total_block(table: pa.Table) -> pa.Table:
+        """All sums of one block added up, a row per text."""
+        own, *parts = sorted((unpack(data) for data in table.column("data").to_pylist()), key=len, reverse=True)
+        names, n_tokens, known, base, score = (np.array(x) for x in own[1:])
+        for some, gain, *more in parts:
+            score[some] += gain
+            if more:
+                known[some] += more[0]
+                base[some] += more[1]
+        return pa.Table.from_batches([batch_of(SUM_NAMES, SUM_KINDS, [names, n_tokens, known, base, score])])
 
     seldom = words.where(F.col("n") < int(model.counts[:-1].min()) if len(model.words) else F.lit(True))
     rare = _packed(seldom, 0, buckets).unionByName(_packed(pairs, 1, buckets)).unionByName(values)
     sums = (rows.select("doc", "text").mapInArrow(ask, PACKED).groupBy("bucket")
-            .cogroup(rare.groupBy("bucket")).applyInArrow(answer, SUMS)
-            .groupBy("doc").agg(*[F.sum(c).alias(c) for c in SUM_NAMES[1:]]))
-    sums = materialize(sums.select("doc", *[(F.col(c) / F.col("copies")).alias(c) for c in SUM_NAMES[2:]]), "text-scores")
+            .cogroup(rare.groupBy("bucket")).applyInArrow(answer, "block bigint, data binary")
+            .groupBy("block").applyInArrow(total_block, SUMS).dropDuplicates(["doc"]))  # repeated rows have equal sums
+    sums = materialize(sums, "text-scores")
     discard(words, pairs, values)
     return (rows.select("key", "train", "doc").join(sums, "doc")
             .select(F.col("key").alias(key), "train", F.col("n_tokens").cast("long").alias("n_tokens"),
