@@ -18,14 +18,21 @@ from pyspark.sql import functions as F
 
 from welltide.llm.batches import small_batches, texts
 
-# Signs such as superscript digits and fractions, which regular expressions take for parts of words.
-NUMERALS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha())
-LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
+WORDS = re.compile(r"[^\W\d_]+")
 LONGEST = 5
 CACHED_WORDS = 400_000
 UNDETERMINED = "und"
 
 
+def letter_words(text: str) -> list[str]:
+    """Lower-case runs of letters. The pattern also takes signs such as ² and ½ for parts of words; they
+    are rare, so only then the words are cut at them."""
+    found = WORDS.findall(text.lower())
+    if all(map(str.isalpha, found)):
+        return found
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
+
+
 def grams(word: str, n: int) -> list[str]:
     """Character n-grams of a word with its two ends marked."""
     marked = f"<{word}>"
@@ -92,7 +99,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
         found = Counter()
         for batch in small_batches(batches):
             for language, t in zip(batch.column("lang").to_pylist(), texts(batch, "text")):
-                found.update((language, w) for w in LETTERS.findall(t.lower()))
+                found.update((language, w) for w in letter_words(t))
         languages, words = zip(*found) if found else ((), ())
         yield pa.RecordBatch.from_arrays(
             [pa.array(languages, pa.string()), pa.array(words, pa.string()), pa.array(found.values(), pa.int64())],
@@ -125,7 +132,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
         table = np.concatenate([fitted.word_logs, np.zeros((CACHED_WORDS, width), np.float32)])
         for batch in small_batches(batches):
             names, scores = [], []
-            found = [LETTERS.findall(t.lower()) if width else [] for t in texts(batch, "text")]
+            found = [letter_words(t) if width else [] for t in texts(batch, "text")]
             unseen = list(set().union(*found).difference(row_of))
             if len(row_of) + len(unseen) > len(table):
                 row_of = dict(fitted.words)
