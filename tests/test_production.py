@@ -30,7 +30,8 @@ def test_forecast_continues_the_line_and_rejects_bad_readings(spark, tmp_path):
 
 def test_accuracy_uses_only_earlier_months(spark):
     rows = [(1, day(1, 30), 10.0), (1, day(1, 31), 12.0), (1, day(2, 1), 14.0), (1, day(2, 2), 20.0), (1, day(3, 1), 0.0), (2, day(2, 1), 5.0)]
-    found = {(r.id_well, r.month): (r.days, r.mape, r.baseline_mape) for r in monthly_accuracy(daily_volumes(spark.createDataFrame(rows, SCHEMA))).collect()}
+    daily = daily_volumes(spark.createDataFrame(rows, SCHEMA))
+    found = {(r.id_well, r.month): (r.days, r.mape, r.baseline_mape) for r in monthly_accuracy(daily).collect()}
     assert found == {k: pytest.approx((2, (0 + 20) / 2, (200 / 14 + 40) / 2)) for k in ((1, day(2, 1)), (None, day(2, 1)))}
 
 

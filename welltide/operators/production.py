@@ -81,7 +81,8 @@ def monthly_accuracy(daily: DataFrame) -> DataFrame:
     known = months.select("id_well", "month", *[F.sum(c).over(earlier).alias(c) for c in SUMS], F.last("last_volume").over(earlier).alias("baseline"))
     compared = daily.where("volume > 0").join(_lines(known.where("n is not null")), ["id_well", "month"])
     error = lambda guess: F.sum(F.abs(F.col("volume") - guess) / F.col("volume") * 100)
-    wells = compared.groupBy("id_well", "month").agg(F.count("*").alias("days"), error(_on_line(F.col("date"))).alias("errors"), error(F.col("baseline")).alias("baseline_errors"))
+    wells = compared.groupBy("id_well", "month").agg(
+        F.count("*").alias("days"), error(_on_line(F.col("date"))).alias("errors"), error(F.col("baseline")).alias("baseline_errors"))
     everyone = wells.groupBy("month").agg(*[F.sum(c).alias(c) for c in ("days", "errors", "baseline_errors")])
     both = wells.unionByName(everyone.withColumn("id_well", F.lit(None).cast(wells.schema["id_well"].dataType)))
     return both.select("id_well", "month", "days", (F.col("errors") / F.col("days")).alias("mape"), (F.col("baseline_errors") / F.col("days")).alias("baseline_mape"))
