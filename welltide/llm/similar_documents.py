@@ -25,6 +25,7 @@ LEAST_PERCENT = 70  # below, the sets of a band may differ in more shingles than
 SKETCH_WORDS = 16  # longs of parity bits per set
 BLOCK_KEYS = 500_000  # block values of one task that are compared before the exchange
 BUCKET_DOCS = 4_096
+PASSES = 3  # in which pairs of sets are compared
 FILTER_BITS = 1 << 26  # of the filter for candidate texts, 8 MB in every task
 NO_KEY = np.iinfo(np.int64).max
 
@@ -247,12 +248,22 @@ def _side(table: DataFrame, n: str, *columns: str) -> DataFrame:
 
 
 def _verified(close: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of set names whose similarity reaches ``percent``."""
-    both = (close.join(_side(sets, "a", "shingles"), "a").join(_side(sets, "b", "shingles"), "b")
-            .select("a", "b", F.size(F.array_intersect("shingles_a", "shingles_b")).alias("common"),
-                    (F.size("shingles_a") + F.size("shingles_b")).alias("sizes")))
-    return materialize(both.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common")))
-                       .select("a", "b"), "similar-sets")
+    """The pairs ``a``, ``b`` of set names whose similarity reaches ``percent``.
+
+    Sets travel to their partners, which takes more room than anything else here, so the pairs are
+    compared in a few passes whose shuffle files go one after the other.
+    """
+    close, found = materialize(close, "close-sets"), None
+    for turn in range(PASSES):
+        part = close.where(F.pmod(F.xxhash64("a", "b"), F.lit(PASSES)) == turn)
+        both = (part.join(_side(sets, "a", "shingles"), "a").join(_side(sets, "b", "shingles"), "b")
+                .select("a", "b", F.size(F.array_intersect("shingles_a", "shingles_b")).alias("common"),
+                        (F.size("shingles_a") + F.size("shingles_b")).alias("sizes")))
+        similar = materialize(both.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common")))
+                              .select("a", "b"), "similar-sets")
+        found = similar if found is None else found.unionByName(similar)
+    discard(close)
+    return found
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id",
