@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import SAMPLE_SCHEMA, data_dir, sample
 from tests.test_series import grid_for
 from welltide.operators import forecast as fc
+from welltide.plans import forecast_jobs as fj
 from welltide.plans import rules
 from welltide.streaming import alert_states as sa
 from welltide.streaming import jobs as sj
@@ -46,6 +47,15 @@ def test_forecast_stream_resumes_without_loss_or_repeats(spark, tmp_path):
     assert rejects.count() == rejects.select("request_id").distinct().count()
 
 
+def test_forecast_stream_reads_a_table_kept_as_a_folder_of_files(spark, tmp_path):
+    base = data_dir("sf0.001")
+    requests = spark.read.parquet(f"{base}/forecast_requests.parquet")
+    requests.repartition(3).write.parquet(f"{tmp_path}/in/forecast_requests.parquet")
+    got = fj.forecast_stream(spark, f"{tmp_path}/in", str(tmp_path / "out"))
+    want = fc.linear_forecast(fc.validate_forecast_requests(requests))
+    assert rows_of(got.select(*want.columns)) == rows_of(want)
+
+
 @pytest.mark.parametrize("run, windows, after_s", [
     (sj.stream_request_metrics, sj.request_metric_windows, 75), (sj.stream_kpis, sj.kpi_windows, 390)])
 def test_request_streams_resume_where_they_stopped(spark, tmp_path, run, windows, after_s):

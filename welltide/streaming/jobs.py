@@ -16,15 +16,15 @@ WATERMARK_DELAY = "1 minute"
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None, schema=None) -> DataFrame:
-    """The parquet files of table ``name`` in ``folder`` (``name.parquet``, ``name-*.parquet``)
-    read as a stream; files added later are picked up by later micro-batches."""
-    pattern = f"{name}*.parquet"
+    """Table ``name`` in ``folder`` read as a stream. ``name.parquet`` and ``name-*.parquet`` may each
+    be a file or a folder of files; files added later are picked up by later micro-batches."""
+    path = f"{folder.rstrip('/')}/{{{name},{name}-*}}.parquet"
     if schema is None:
-        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+        schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def folder_stream(spark: SparkSession, path: str, schema) -> DataFrame:
