@@ -76,3 +76,13 @@ def test_token_counts_accept_a_column_named_digest(spark, tmp_path):
     docs = spark.createDataFrame([(1, "one two", "x")], "doc_id long, text string, digest string")
     found = token_counts.count_tokens(docs, tokenizer("byte_bpe_50k.json"), str(tmp_path / "cache")).first()
     assert found.asDict() == {"doc_id": 1, "digest": "x", "n_bytes": 7, "n_tokens": 2}
+
+
+def test_sets_go_to_their_partners_once(spark, monkeypatch):
+    written, write = [], similar_documents.materialize
+    monkeypatch.setattr(similar_documents, "materialize", lambda df, name: written.append(name) or write(df, name))
+    words = [f"w{n}" for n in range(60)]  # made-up texts: the second differs from the first in its last word
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:-1], "other"])), (3, "a text like no other one here")]
+    found = similar_documents.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 3}
+    assert written.count("similar-sets") == 2  # once for the best partners, once for what is left

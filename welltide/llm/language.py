@@ -129,7 +129,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared.value
         row_of, width = dict(fitted.words), len(fitted.languages)
-        table = np.concatenate([fitted.word_logs, np.zeros((CACHED_WORDS, width), np.float32)])
+        table = np.zeros((len(row_of) + CACHED_WORDS, width), np.float32)  # takes memory as it fills
+        table[:len(row_of)] = fitted.word_logs
         for batch in small_batches(batches):
             names, scores = [], []
             found = [letter_words(t) if width else [] for t in texts(batch, "text")]

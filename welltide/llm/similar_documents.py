@@ -25,7 +25,6 @@ LEAST_PERCENT = 70  # below, the sets of a band may differ in more shingles than
 SKETCH_WORDS = 16  # longs of parity bits per set
 BLOCK_KEYS = 500_000  # block values of one task that are compared before the exchange
 BUCKET_DOCS = 4_096
-PASSES = 3  # in which pairs of sets are compared
 FILTER_BITS = 1 << 26  # of the filter for candidate texts, 8 MB in every task
 NO_KEY = np.iinfo(np.int64).max
 
@@ -247,23 +246,44 @@ def _side(table: DataFrame, n: str, *columns: str) -> DataFrame:
     return table.select(F.col("name").alias(n), *[F.col(c).alias(f"{c}_{n}") for c in columns])
 
 
-def _verified(close: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _sets_of(names: DataFrame, rows: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
+    """``name`` and ``shingles`` of the named sets, made from the texts again.
+
+    A filter keeps nearly all other texts from being hashed and exchanged; what still passes, or
+    shares its key with a wanted text, goes when the sets are matched by name.
+    """
+    wanted = rows.sparkSession.sparkContext.broadcast(_filter_of(sketches.join(names, "name").select("key")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = wanted.value
+        for batch in small_batches(batches):
+            bit = batch.column("bit").to_numpy()
+            batch = batch.filter(pa.array((bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)))
+            shingles, owner = shingle_sets(raw_texts(batch, "text"), width)
+            size, name = set_names(shingles, owner, batch.num_rows)
+            column = list_column(pa.array(shingles.view(np.int64)), np.concatenate([[0], np.cumsum(size)]))
+            yield pa.RecordBatch.from_arrays([pa.array(name), column], ["name", "shingles"])
+
+    return (rows.select("text", _filter_bit("key").alias("bit")).mapInArrow(run, "name bigint, shingles array<bigint>")
+            .join(names, "name", "left_semi").dropDuplicates(["name"]))
+
+
+def _verified(close: DataFrame, rows: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of set names whose similarity reaches ``percent``.
 
-    Sets travel to their partners, which takes more room than anything else here, so the pairs are
-    compared in a few passes whose shuffle files go one after the other.
+    Sets take more room than anything else here, so only those in a pair are made. They are exchanged
+    once by name, which serves both sides of the pairs, and once to their partners.
     """
-    close, found = materialize(close, "close-sets"), None
-    for turn in range(PASSES):
-        part = close.where(F.pmod(F.xxhash64("a", "b"), F.lit(PASSES)) == turn)
-        both = (part.join(_side(sets, "a", "shingles"), "a").join(_side(sets, "b", "shingles"), "b")
-                .select("a", "b", F.size(F.array_intersect("shingles_a", "shingles_b")).alias("common"),
-                        (F.size("shingles_a") + F.size("shingles_b")).alias("sizes")))
-        similar = materialize(both.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common")))
-                              .select("a", "b"), "similar-sets")
-        found = similar if found is None else found.unionByName(similar)
-    discard(close)
-    return found
+    close = materialize(close, "close-sets")
+    names = materialize(close.select(F.explode(F.array("a", "b")).alias("name")).distinct(), "close-names")
+    sets = materialize(_sets_of(names, rows, sketches, width), "shingle-sets")
+    both = (close.join(_side(sets, "a", "shingles"), "a").join(_side(sets, "b", "shingles"), "b")
+            .select("a", "b", F.size(F.array_intersect("shingles_a", "shingles_b")).alias("common"),
+                    (F.size("shingles_a") + F.size("shingles_b")).alias("sizes")))
+    similar = materialize(both.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common")))
+                          .select("a", "b"), "similar-sets")
+    discard(close, names, sets)
+    return similar
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id",
@@ -287,22 +307,6 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     sketches = materialize(profiles.join(nodes, "name").groupBy("name")
                            .agg(F.min("key").alias("key"), F.first("size").alias("size"), F.first("sketch").alias("sketch")), "set-sketches")
 
-    candidates = docs.sparkSession.sparkContext.broadcast(_filter_of(sketches.select("key")))
-
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = candidates.value
-        for batch in small_batches(batches):
-            bit = batch.column("bit").to_numpy()
-            batch = batch.filter(pa.array((wanted[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)))
-            shingles, owner = shingle_sets(raw_texts(batch, "text"), width)
-            size, name = set_names(shingles, owner, batch.num_rows)
-            column = list_column(pa.array(shingles.view(np.int64)), np.concatenate([[0], np.cumsum(size)]))
-            yield pa.RecordBatch.from_arrays([pa.array(name), column], ["name", "shingles"])
-
-    # The filter keeps nearly all other texts from being hashed and exchanged; what still passes, or
-    # shares its key with a candidate, goes when the sets are matched by name.
-    sets = materialize(rows.select("text", _filter_bit("key").alias("bit")).mapInArrow(sets_of, "name bigint, shingles array<bigint>")
-                       .join(nodes, "name", "left_semi").dropDuplicates(["name"]), "shingle-sets")
     # An original shares more blocks with its altered copies than they share with each other, so the
     # set with the most company is the one to compare the others with.
     sizes = materialize(shared.groupBy("value").agg(F.count("*").alias("sharing")), "block-sizes")
@@ -315,7 +319,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
              .select(F.least("name", "centre").alias("a"), F.greatest("name", "centre").alias("b")).distinct())
     close = (stars.join(_side(sketches, "a", "size", "sketch"), "a").join(_side(sketches, "b", "size", "sketch"), "b")
              .where(_may_link(percent)).select("a", "b"))
-    roots = component_roots(_verified(close, sets, percent))
+    roots = component_roots(_verified(close, rows, sketches, width, percent))
     discard(centres)
     placed = materialize(shared.join(roots, F.col("name") == F.col("node"), "left")
                          .select("value", "name", F.coalesce("root", "name").alias("root")), "placed-blocks")
@@ -325,8 +329,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     left, right = (_side(open_, n, "value", "root", "size", "sketch") for n in "ab")
     rest = (left.join(right, (F.col("value_a") == F.col("value_b")) & (F.col("a") < F.col("b"))
                       & (F.col("root_a") != F.col("root_b")) & _may_link(percent)).select("a", "b").distinct())
-    more = _verified(rest, sets, percent)
-    discard(open_, mixed, placed, shared, sets, sketches)
+    more = _verified(rest, rows, sketches, width, percent)
+    discard(open_, mixed, placed, shared, sketches)
     roots = component_roots(roots.toDF("a", "b").unionByName(more))
     members = profiles.join(roots, F.col("name") == F.col("node"), "left").select("key", "size", F.coalesce("root", "name").alias("root"))
     least = materialize(members.where("root is not null").groupBy("root").agg(F.min("key").alias("least")), "least-keys")
