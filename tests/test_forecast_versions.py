@@ -77,3 +77,10 @@ def test_history_ends_with_the_current_forecast(spark):
     last = fv.forecast_versions(fv.month_pieces(validated)).where("valid_to is null").select("id_well", "date", "prod")
     current = fv.current_forecasts(validated).select("id_well", "date", "prod")
     assert last.count() == current.count() == last.join(current, ["id_well", "date", "prod"]).count()
+
+
+def test_requests_are_exchanged_before_they_become_days(spark):
+    validated = fc.validate_forecast_requests(requests(spark, SAME_DAY))
+    plan = fv.forecast_versions(fv.month_pieces(validated))._jdf.queryExecution().executedPlan().toString()
+    after_days = plan[:plan.index("Generate explode(sequence(first")]
+    assert "Window" in after_days and "Exchange" not in after_days

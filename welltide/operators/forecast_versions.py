@@ -66,17 +66,30 @@ def rollup(current: DataFrame, wells: DataFrame) -> DataFrame:
     return groups.select(level.alias("level"), "month", "asset", "field", "id_well", "wells", "well_days", "prod")
 
 
+def deal_by_month(pieces: DataFrame, days_per_task: int = 1_000_000) -> DataFrame:
+    """``month_pieces`` dealt to tasks by ``month`` and ``part``, a share of the wells, so that a task
+    expands into about ``days_per_task`` days and a month has few tasks.
+
+    Pieces are exchanged here, before they become days, which take far more room.
+    """
+    days = F.sum(F.datediff("last", "first") + 1)
+    months, most = pieces.groupBy("month").agg(days.alias("days")).agg(F.count("*"), F.max("days")).first()
+    parts = max(1, -(-(most or 0) // days_per_task))
+    return (pieces.withColumn("part", F.pmod(F.xxhash64("id_well"), F.lit(parts)))
+            .repartition(max(1, months * parts), "month", "part"))
+
+
 def forecast_versions(pieces: DataFrame, base: float = BASE_PROD, slope: float = SLOPE_PROD) -> DataFrame:
     """Every forecast a day has had, from the ``month_pieces`` of requests, with the time it was current.
 
     Of requests received at the same time the greatest id counts, and one that repeats the value
     before it changes nothing. Returns ``month``, ``id_well``, ``date``, ``prod``, ``request_id``,
     ``valid_from`` and ``valid_to``, which is NULL for the current version. All steps use one
-    window per well and day.
+    window per well and day, in the tasks that ``deal_by_month`` has chosen.
     """
-    day = Window.partitionBy("month", "id_well", "date").orderBy("received_at", "request_id")
-    days = (pieces.withColumn("date", F.explode(F.sequence("first", "last")))
-            .select("month", "id_well", "date", "received_at", "request_id",
+    day = Window.partitionBy("month", "part", "id_well", "date").orderBy("received_at", "request_id")
+    days = (deal_by_month(pieces).withColumn("date", F.explode(F.sequence("first", "last")))
+            .select("month", "part", "id_well", "date", "received_at", "request_id",
                     daily_prod(F.datediff("date", "date_start"), base, slope).alias("prod")))
     counted = days.withColumn("_next", F.lead("received_at").over(day)).where("_next is null or _next != received_at")
     changed = counted.withColumn("_before", F.lag("prod").over(day)).where("_before is null or _before != prod")

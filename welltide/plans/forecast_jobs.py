@@ -135,8 +135,7 @@ def update_forecast_history(spark: SparkSession, requests: DataFrame, store: str
     if months:
         both = new if known is None else known.unionByName(new)
         pieces = fv.month_pieces(spread(both)).where(F.col("month").isin(months))
-        versions = fv.forecast_versions(pieces).hint("rebalance", "month")  # few files a month
-        write_table(versions, f"{store}/history", ["month"])
+        write_table(fv.forecast_versions(pieces), f"{store}/history", ["month"])
     new.write.mode("append").parquet(f"{store}/requests")
 
 
