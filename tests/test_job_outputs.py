@@ -27,6 +27,12 @@ def test_forecast_documents_are_json_lines(spark, tmp_path):
     assert len(lines) == found.count() and all(json.loads(x) for x in lines)
 
 
+def test_json_lines_are_compressed(spark, tmp_path):
+    found = forecast_jobs.forecast_documents(spark, data_dir("sf0.001"), out=str(tmp_path))
+    size = sum(p.stat().st_size for p in (tmp_path / "documents").glob("part-*"))
+    assert 0 < size < sum(len(r.json) for r in found.collect()) / 3
+
+
 def test_outbox_is_written(spark, tmp_path):
     found = alert_jobs.notification_digest(spark, data_dir("sf0.001"), out=str(tmp_path))
     assert spark.read.parquet(f"{tmp_path}/outbox").count() == found.count()

@@ -50,14 +50,19 @@ def validate_well_requests(spark: SparkSession, base: str) -> DataFrame:
     return v.select("request_id", "status", "date_query_d")
 
 
+def write_lines(documents: DataFrame, path: str) -> None:
+    """Documents as JSON lines, compressed, since their points repeat the same few words."""
+    documents.select("json").write.mode("overwrite").option("compression", "gzip").text(path)
+
+
 def forecast_documents(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """One forecast document per accepted request, with its JSON text, which is also written as
-    JSON lines to ``documents`` in ``out``."""
+    compressed JSON lines to ``documents`` in ``out``."""
     out = out or new_run_dir(spark, "forecast_documents")
     v = fc.validate_forecast_requests(read_table(spark, base, "forecast_requests"))
     write_table(fc.forecast_documents(v), f"{out}/table")
     documents = spark.read.parquet(f"{out}/table")
-    documents.select("json").write.mode("overwrite").text(f"{out}/documents")
+    write_lines(documents, f"{out}/documents")
     return documents
 
 
@@ -75,8 +80,7 @@ def forecast_batch(spark: SparkSession, base: str, out: str | None = None) -> Da
     validated = spread(spark.read.parquet(f"{out}/validated"))
     write_table(validated.where(F.col("status") != fc.OK), f"{out}/rejects")
     write_table(fc.linear_forecast(validated), f"{out}/forecast")
-    docs = fc.forecast_documents(validated)
-    docs.select("json").write.mode("overwrite").text(f"{out}/documents")
+    write_lines(fc.forecast_documents(validated), f"{out}/documents")
     return spark.read.parquet(f"{out}/forecast")
 
 
