@@ -1,10 +1,12 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import SAMPLE_SCHEMA, data_dir, sample
 from welltide.operators.series import SERIES_LABELS
 from welltide.plans import monitoring_jobs as mj
+from welltide.sources import store as store_module
 from welltide.sources.store import apply_retention, merge_into_store, read_store
 
 KEY = SERIES_LABELS + ["ts"]
@@ -14,6 +16,19 @@ def rows(df):
     return sorted(tuple((x is None, str(x)) for x in r) for r in df.collect())
 
 
+@pytest.fixture
+def write_settings(spark, monkeypatch):
+    """How much tasks may read and exchange, for every table written into or beside a store."""
+    seen, write = [], store_module.write_table
+
+    def recorded(*args, **kwargs):
+        seen.append({key: spark.conf.get(key) for key in store_module.SMALL_TASKS})
+        write(*args, **kwargs)
+
+    monkeypatch.setattr(store_module, "write_table", recorded)
+    return seen
+
+
 def test_merge_is_idempotent_and_update_wins(spark, tmp_path):
     store = str(tmp_path / "store")
     first = spark.createDataFrame([sample("up", 0, 1.0), sample("up", 15, 1.0),
@@ -69,3 +84,12 @@ def test_retention_leaves_the_files_of_kept_days(spark, tmp_path):
     assert sorted(r.ts.day for r in read_store(spark, str(store)).collect()) == [3, 4, 4, 5, 5]
     apply_retention(spark, str(store), keep_days=2)
     assert files() == after
+
+
+def test_merge_keeps_tasks_small(spark, tmp_path, write_settings):
+    before = {key: spark.conf.get(key) for key in store_module.SMALL_TASKS}
+    df = spark.createDataFrame([sample("up", 0, 1.0)], SAMPLE_SCHEMA)
+    for _ in range(2):
+        merge_into_store(spark, df, str(tmp_path / "store"), KEY)
+    assert write_settings == [store_module.SMALL_TASKS] * 3
+    assert {key: spark.conf.get(key) for key in before} == before
