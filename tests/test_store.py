@@ -93,3 +93,11 @@ def test_merge_keeps_tasks_small(spark, tmp_path, write_settings):
         merge_into_store(spark, df, str(tmp_path / "store"), KEY)
     assert write_settings == [store_module.SMALL_TASKS] * 3
     assert {key: spark.conf.get(key) for key in before} == before
+
+
+def test_retention_keeps_tasks_small(spark, tmp_path, write_settings):
+    df = spark.createDataFrame([sample("up", -20 * 86_400, 1.0), sample("up", 0, 1.0)], SAMPLE_SCHEMA)
+    merge_into_store(spark, df, str(tmp_path / "store"), KEY)
+    write_settings.clear()
+    apply_retention(spark, str(tmp_path / "store"))
+    assert write_settings and all(s == store_module.SMALL_TASKS for s in write_settings)
