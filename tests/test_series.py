@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import SAMPLE_SCHEMA, at, sample
 from welltide.functions.timegrid import Grid, grid_over
@@ -90,3 +91,11 @@ def test_select_series_full_match(spark):
     got = {r.status_code for r in ts_ops.select_series(df, "c", regex={"status_code": "5.."})
            .collect()}
     assert got == {"500", "503"}
+
+
+def test_tasks_follow_the_number_of_samples(spark, monkeypatch):
+    monkeypatch.setattr(ts_ops, "ROWS_PER_TASK", 10)
+    df = spark.createDataFrame([sample("c_total", 15 * i, float(i), instance=f"host-{n}")
+                                for n in range(60) for i in range(10)], SAMPLE_SCHEMA)
+    rates = ts_ops.rate(df, grid_for(df), 60)
+    assert rates.select(F.spark_partition_id()).distinct().count() > 20
