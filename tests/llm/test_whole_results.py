@@ -27,6 +27,21 @@ def test_similar_texts_of_unlike_length_link(spark, percent):
     assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(root))
 
 
+def test_texts_are_compared_in_small_batches(spark, monkeypatch):
+    setting, rows = "spark.sql.execution.arrow.maxRecordsPerBatch", {}
+    usual, write = spark.conf.get(setting), similar_documents.materialize
+
+    def watched(table, name):
+        rows[name] = int(spark.conf.get(setting))
+        return write(table, name)
+
+    monkeypatch.setattr(similar_documents, "materialize", watched)
+    docs = spark.createDataFrame([(i, " ".join(words(1, 60)[i:])) for i in range(3)], "doc_id long, text string")
+    assert {r.component_id for r in similar_documents.similar_groups(docs).collect()} == {0}
+    assert max(rows[name] for name in ("set-profiles", "shared-blocks", "shingle-sets")) <= 1000
+    assert spark.conf.get(setting) == usual
+
+
 def test_similarity_that_blocks_cannot_serve_is_rejected(spark):
     with pytest.raises(ValueError):
         similar_documents.similar_groups(spark.createDataFrame([(1, "a")], "doc_id long, text string"), percent=50)

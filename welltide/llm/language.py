@@ -124,6 +124,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     """
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     inner = [f"c{i}" for i in range(len(kept))]
+    read = inner[kept.index(text)] if text in kept else "text"  # a text goes to Python only once
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +134,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
         table[:len(row_of)] = fitted.word_logs
         for batch in small_batches(batches):
             names, scores = [], []
-            found = [letter_words(t) if width else [] for t in texts(batch, "text")]
+            found = [letter_words(t) if width else [] for t in texts(batch, read)]
             unseen = list(set().union(*found).difference(row_of))
             if len(row_of) + len(unseen) > len(table):
                 row_of = dict(fitted.words)
@@ -154,7 +155,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
                 [*(batch.column(n) for n in inner), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                 [*inner, "lang_pred", "score"])
 
-    source = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(kept, inner)], F.col(f"`{text}`").alias("text"))
+    source = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(kept, inner)],
+                         *[F.col(f"`{text}`").alias("text")] * (read == "text"))
     fields = ", ".join(f"{n} {docs.schema[c].dataType.simpleString()}" for n, c in zip(inner, kept))
     return (source.mapInArrow(predict, f"{fields}, lang_pred string, score double")
             .select(*[F.col(n).alias(c) for n, c in zip(inner, kept)], "lang_pred", "score"))

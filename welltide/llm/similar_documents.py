@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from welltide.llm.batches import batch_of, list_column, pack, raw_texts, small_batches, unpack
 from welltide.llm.components import component_roots
 from welltide.llm.words import hash_windows, hash_words, mix, window_starts
-from welltide.sources.store import discard, materialize
+from welltide.sources.store import discard, materialize, text_batches
 
 LEAST_PERCENT = 70  # below, the sets of a band may differ in more shingles than the smallest has
 SKETCH_WORDS = 16  # longs of parity bits per set
 BLOCK_KEYS = 500_000  # block values of one task that are compared before the exchange
 BUCKET_DOCS = 4_096
+MEETING_BITS = 2  # so many leading bits of block values split a bucket into parts that meet one by one
 FILTER_BITS = 1 << 26  # of the filter for candidate texts, 8 MB in every task
 NO_KEY = np.iinfo(np.int64).max
 
@@ -186,6 +187,11 @@ def _shared_blocks(docs: DataFrame, width: int, percent: int, n_docs: int) -> Da
         if found:
             yield from settle(*(np.concatenate(x) for x in zip(*found)))
 
+    def part_of(part: int, values: np.ndarray, sets: np.ndarray, steps: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, ...]:
+        here = values >> np.uint64(64 - MEETING_BITS) == part
+        names = sets[np.cumsum(steps, dtype=np.int64)[here]]
+        return values[here], names, np.unpackbits(repeated, count=len(values)).view(bool)[here]
+
     def meet(table: pa.Table) -> pa.Table:
         out, open_ = [], []
         for data in table.column("data").to_pylist():
@@ -193,10 +199,9 @@ def _shared_blocks(docs: DataFrame, width: int, percent: int, n_docs: int) -> Da
             if kind[0]:
                 out.append((values, rest[0]))
             else:
-                sets, steps, repeated = rest
-                open_.append((values, sets[np.cumsum(steps, dtype=np.int64)], np.unpackbits(repeated, count=len(values)).view(bool)))
-        if open_:
-            values, names, repeated = (np.concatenate(x) for x in zip(*open_))
+                open_.append((values, *rest))
+        for part in range(1 << MEETING_BITS) if open_ else ():
+            values, names, repeated = (np.concatenate(x) for x in zip(*(part_of(part, *found) for found in open_)))
             order = np.argsort(values)
             values, names, repeated = values[order], names[order], repeated[order]
             same = values[1:] == values[:-1]
@@ -276,7 +281,8 @@ def _verified(close: DataFrame, rows: DataFrame, sketches: DataFrame, width: int
     """
     close = materialize(close, "close-sets")
     names = materialize(close.select(F.explode(F.array("a", "b")).alias("name")).distinct(), "close-names")
-    sets = materialize(_sets_of(names, rows, sketches, width), "shingle-sets")
+    with text_batches(rows.sparkSession):
+        sets = materialize(_sets_of(names, rows, sketches, width), "shingle-sets")
     both = (close.join(_side(sets, "a", "shingles"), "a").join(_side(sets, "b", "shingles"), "b")
             .select("a", "b", F.size(F.array_intersect("shingles_a", "shingles_b")).alias("common"),
                     (F.size("shingles_a") + F.size("shingles_b")).alias("sizes")))
@@ -301,8 +307,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     their sets.
     """
     rows = docs.select(F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(int(NO_KEY))).alias("key"), F.col(f"`{text}`").alias("text"))
-    profiles = materialize(_profiles(rows, width), "set-profiles")
-    shared = materialize(_shared_blocks(rows, width, percent, profiles.count()), "shared-blocks")
+    with text_batches(docs.sparkSession):
+        profiles = materialize(_profiles(rows, width), "set-profiles")
+        shared = materialize(_shared_blocks(rows, width, percent, profiles.count()), "shared-blocks")
     nodes = shared.select("name").distinct()
     sketches = materialize(profiles.join(nodes, "name").groupBy("name")
                            .agg(F.min("key").alias("key"), F.first("size").alias("size"), F.first("sketch").alias("sketch")), "set-sketches")
