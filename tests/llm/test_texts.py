@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from welltide.llm import (benchmark_matches, katz, language, pieces, repeated_passages, similar_documents,
@@ -64,6 +65,14 @@ def test_token_shards_round_trip(spark, docs, tmp_path):
     assert crc.count() == len(ROWS)
 
 
+def test_words_of_a_column_are_encoded_together():
+    encode, texts = library("word_bpe_49k.json"), [t for _, t, _ in ROWS] + [" a, b.\x0b(C) d',", "it's. É! x<|y, z", "end."]
+    encoder = token_files.WordEncoder(tokenizer("word_bpe_49k.json"))
+    for _ in range(2):  # the second time from the cache
+        found = encoder.encode(pa.array(texts, pa.string()))
+        assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in found] == [encode(t) for t in texts]
+
+
 def test_wavelet_matrix_answers_like_the_plain_sequence():
     ids = np.random.default_rng(1).integers(0, 40, 1500).astype(np.uint16)
     for n in (0, 1, 511, 512, 513, 1500):

@@ -7,17 +7,18 @@ token ids of all of them as a wavelet matrix. So one compressed file serves trai
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from welltide.llm.batches import load_tokenizer, small_batches, texts
+from welltide.llm.batches import load_tokenizer, small_batches
 from welltide.llm.wavelet import WaveletMatrix
 from welltide.sources.store import materialize
 
@@ -25,8 +26,15 @@ SHARD_SCHEMA = ("part int, shard int, doc_ids array<bigint>, lengths array<int>,
                 "tokens binary")
 CACHED_WORDS = 600_000
 JOINED_WORDS, BETWEEN = 64, "\x01"
-# Punctuation after the last letter of a word, apostrophes aside, is always a token unit of its own.
-LAST_MARKS = re.compile(rb"(?<=[a-z])([!-&(-/:-@\[-`{-~]+)(?=\s)")
+TEXTS = 1_024  # encoded together, so that a word they share is looked up once
+MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
+
+def without_last_marks(word: bytes) -> tuple[bytes, ...]:
+    """A lower-case word and the punctuation after its last letter, which, apostrophes aside, is always
+    a token unit of its own."""
+    stem = word.rstrip(MARKS)
+    return (stem, word[len(stem):]) if stem[-1:].islower() else (word,)
 
 
 class WordEncoder:
@@ -55,18 +63,37 @@ class WordEncoder:
                 start = at + width
             yield ids[start:]
 
-    def encode(self, batch: list[str]) -> list[bytes]:
-        """Packed token ids of every text."""
+    def _word_ids(self, words: list[bytes]) -> list[bytes]:
+        """Packed token ids of every word, from the cache where it has them."""
+        found = [*map(self.by_word.get, words)]
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        parts = [without_last_marks(words[i]) for i in missing]
+        unseen = list(set(chain.from_iterable(parts)).difference(self.by_word))
+        self.by_word.update(zip(unseen, self._encode_words(unseen)))
+        for i, part in zip(missing, parts):
+            found[i] = self.by_word[words[i]] = b"".join(map(self.by_word.__getitem__, part))
+        return found
+
+    def encode(self, batch: pa.Array) -> list[bytes]:
+        """Packed token ids of every text; null counts as the empty text."""
         if len(self.by_word) > CACHED_WORDS:
             self.by_word.clear()
+        batch = pc.fill_null(batch, "")
         # Special tokens are matched before lower-casing, so texts that may hold one are kept whole.
-        words = [None if "<|" in t or BETWEEN in t else LAST_MARKS.sub(rb" \1", t.encode().lower()).split()
-                 for t in batch]
-        unseen = list(set().union(*filter(None, words)).difference(self.by_word))
-        self.by_word.update(zip(unseen, self._encode_words(unseen)))
-        look_up = self.by_word.__getitem__
-        return [self._encode([t])[0] if ws is None else b"".join(map(look_up, ws))
-                for t, ws in zip(batch, words)]
+        whole = pc.or_(pc.match_substring(batch, "<|"), pc.match_substring(batch, BETWEEN))
+        words = pc.ascii_split_whitespace(pc.ascii_lower(pc.if_else(whole, "", batch)))
+        distinct = words.flatten().dictionary_encode()
+        found = self._word_ids(distinct.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist())
+        width = np.dtype(self.dtype).itemsize
+        sizes, word = np.fromiter(map(len, found), np.int64, len(found)) // width, distinct.indices.to_numpy()
+        ends = np.cumsum(np.append(0, sizes[word]))
+        at = np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], sizes[word]) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(found), self.dtype)[at].tobytes()
+        bounds = (ends[words.offsets.to_numpy()] * width).tolist()
+        out = [ids[a:b] for a, b in zip(bounds, bounds[1:])]
+        for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)).tolist():
+            out[i], = self._encode([batch[i].as_py()])
+        return out
 
 
 @lru_cache(maxsize=2)
@@ -96,8 +123,8 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str, end_id:
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, kinds)],
                                               ["part", "shard", "doc_ids", "lengths", "n_tokens", "tokens"])
 
-        for batch in small_batches(batches):
-            for doc, ids in zip(batch.column("key").to_pylist(), encoder.encode(texts(batch, "text"))):
+        for batch in small_batches(batches, TEXTS):
+            for doc, ids in zip(batch.column("key").to_pylist(), encoder.encode(batch.column("text"))):
                 keys.append(doc)
                 found.append(ids + end)
                 size += len(found[-1]) // width

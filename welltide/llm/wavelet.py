@@ -28,9 +28,10 @@ class WaveletMatrix:
             bits = (ids & ids.dtype.type(1 << (n_planes - 1 - k))) != 0
             packed = np.packbits(bits, bitorder="little")
             planes[k, :len(packed)] = packed
-            low = ids[~bits]
+            # Places are several times faster than a mask, whose bits follow no pattern.
+            low = np.flatnonzero(~bits)
             zeros[k] = len(low)
-            ids = np.concatenate([low, ids[bits]])
+            ids = ids[np.concatenate([low, np.flatnonzero(bits)])]
         return cls(n, zeros, planes.view(np.uint64))
 
     def to_bytes(self) -> bytes:
@@ -55,8 +56,8 @@ class WaveletMatrix:
         out = np.zeros(self.n, small)
         for k in reversed(range(len(self.planes))):
             bits, before = self._bits(k), np.empty(self.n, small)
-            before[~bits] = out[:self.zeros[k]]
-            before[bits] = out[self.zeros[k]:] | small(1 << (len(self.planes) - 1 - k))
+            before[np.flatnonzero(~bits)] = out[:self.zeros[k]]
+            before[np.flatnonzero(bits)] = out[self.zeros[k]:] | small(1 << (len(self.planes) - 1 - k))
             out = before
         return out
 
